@@ -1,6 +1,7 @@
 """Compare a DataFrame with a DuckDB statement over the same Parquet tables."""
 
 import decimal
+from collections import Counter
 import glob
 import os
 
@@ -26,7 +27,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
@@ -41,6 +42,8 @@ def assert_same(df, location: str, sql: str):
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
     expected = sorted((tuple(_norm(v) for v in r) for r in got), key=repr)
     actual = rows(df)
-    missing = [r for r in expected if r not in actual][:5]
-    extra = [r for r in actual if r not in expected][:5]
-    assert actual == expected, f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}"
+    if actual != expected:
+        a, e = Counter(actual), Counter(expected)
+        missing = list((e - a).elements())[:5]
+        extra = list((a - e).elements())[:5]
+        raise AssertionError(f"{len(actual)} vs {len(expected)} rows; missing {missing}; extra {extra}")
