@@ -88,3 +88,29 @@ def search_term(term: str | None) -> str | None:
 def ilike_contains(field: Column, pattern: str) -> Column:
     """Unicode case-insensitive LIKE; NULL fields never match."""
     return F.coalesce(F.lower(field).like(pattern.lower()), F.lit(False))
+
+
+def search_pattern_col(term: Column) -> Column:
+    """``like_contains_pattern`` of a term column, lower-cased; NULL when too short.
+
+    The escape rules are applied with a fold over the term's characters, so
+    the pattern is built inside the JVM for any number of terms.
+    """
+    t = F.regexp_replace(term, r"^\s+|\s+$", "")
+    chars = F.split(t, "")
+    start = F.struct(F.lit("").alias("out"), F.lit(False).alias("esc"))
+
+    def step(acc, c):
+        special = c.isin("%", "_", "\\")
+        after_escape = F.struct(
+            F.concat(acc["out"], F.when(special, F.concat(F.lit("\\"), c)).otherwise(c)).alias("out"),
+            F.lit(False).alias("esc"))
+        opens = F.struct(acc["out"].alias("out"), F.lit(True).alias("esc"))
+        plain = F.struct(F.concat(acc["out"], c).alias("out"), F.lit(False).alias("esc"))
+        return F.when(acc["esc"], after_escape).when(c == F.lit("\\"), opens).otherwise(plain)
+
+    def finish(acc):
+        return F.when(acc["esc"], F.concat(acc["out"], F.lit("\\\\"))).otherwise(acc["out"])
+
+    body = F.aggregate(chars, start, step, finish)
+    return F.when(F.length(t) >= 2, F.lower(F.concat(F.lit("%"), body, F.lit("%"))))
