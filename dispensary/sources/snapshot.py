@@ -59,27 +59,32 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _manifests(self) -> DataFrame | None:
+    def _manifest(self, version: int | None) -> tuple[int | None, dict[str, list[str]]]:
+        """(version, table files) of a published version, the latest by default.
+
+        Manifests are a handful of rows per version; only the wanted
+        version's rows are brought back.
+        """
         try:
-            return self.spark.read.json(f"{self.root}/{MANIFEST_DIR}")
+            m = self.spark.read.json(f"{self.root}/{MANIFEST_DIR}")
         except AnalysisException:
-            return None
+            return None, {}
+        if "version" not in m.columns:
+            return None, {}
+        if version is None:
+            latest = m.agg(F.max("version")).first()[0]
+            if latest is None:
+                return None, {}
+            version = int(latest)
+        rows = m.where(F.col("version") == version).select("table_name", "paths").collect()
+        return version, {r["table_name"]: list(r["paths"]) for r in rows}
 
     def latest_version(self) -> int | None:
-        m = self._manifests()
-        if m is None or "version" not in m.columns:
-            return None
-        row = m.agg(F.max("version")).first()
-        return None if row[0] is None else int(row[0])
+        return self._manifest(None)[0]
 
     def paths(self, version: int | None = None) -> dict[str, list[str]]:
         """Files of each table in a published version (the latest by default)."""
-        m = self._manifests()
-        if m is None:
-            return {}
-        version = self.latest_version() if version is None else version
-        rows = m.where(F.col("version") == version).select("table_name", "paths").collect()
-        return {r["table_name"]: list(r["paths"]) for r in rows}
+        return self._manifest(version)[1]
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         paths = self.paths(version).get(name)
@@ -90,16 +95,18 @@ class VersionedTables:
 
     def publish(self, rewritten: dict[str, DataFrame] | None = None,
                 appended: dict[str, DataFrame] | None = None,
-                base: dict[str, list[str]] | None = None) -> int:
+                base: dict[str, list[str]] | None = None, version: int | None = None) -> int:
         """Write a new version and publish it; returns the version number.
 
         ``rewritten`` tables replace their previous files, ``appended`` ones
         add files to them; other tables of ``base`` (default: the latest
-        version) carry over unchanged.
+        version) carry over unchanged. A stream passes its micro-batch id as
+        ``version`` so that a replayed batch can see it was already published.
         """
-        latest = self.latest_version()
-        version = 1 if latest is None else latest + 1
-        current = dict(self.paths(latest)) if latest is not None else {}
+        latest, current = self._manifest(None)
+        if version is None:
+            version = 1 if latest is None else latest + 1
+        current = dict(current)
         current.update(base or {})
         data = f"{self.root}/data/v={version:08d}"
         for name, df in (rewritten or {}).items():
