@@ -24,6 +24,8 @@ from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
 ACTIONS = ("add", "update", "delete")
 MAX_LABEL_ROUNDS = 50
+# Components are folded in this many groups, each holding many components.
+FOLD_BUCKETS = 256
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -142,19 +144,25 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
     rows = change_rows.unionByName(product_rows)
 
     def fold(pdf):
+        # Many small components share one group: one pass over the rows sorted
+        # by component, products first, then changes in change order.
         import pandas as pd
-        prods = pdf[pdf["kind"] == "product"]
-        alive = {int(r.medicine_id): (r.store_id, r.barcode, bool(r.referenced))
-                 for r in prods.itertuples()}
-        holders: dict = {}
-        for mid, (_, code, _) in alive.items():
-            if code is not None and not pd.isna(code):
-                holders.setdefault(code, set()).add(mid)
-        changes = pdf[pdf["kind"] == "change"].sort_values(["changed_at", "change_id"], kind="mergesort")
+        pdf = pdf.assign(_k=(pdf["kind"] == "change").astype("int8")).sort_values(
+            ["label", "_k", "changed_at", "change_id"], kind="mergesort", na_position="first")
         out = []
-        for r in changes.itertuples():
+        label = None
+        alive: dict = {}
+        holders: dict = {}
+        for r in pdf.itertuples(index=False):
+            if r.label != label:
+                label, alive, holders = r.label, {}, {}
             code = None if r.barcode is None or pd.isna(r.barcode) else r.barcode
             mid = None if pd.isna(r.medicine_id) else int(r.medicine_id)
+            if r.kind == "product":
+                alive[mid] = (r.store_id, code, bool(r.referenced))
+                if code is not None:
+                    holders.setdefault(code, set()).add(mid)
+                continue
             reason = None
             if r.bad_action:
                 reason = "bad_action"
@@ -172,7 +180,7 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
                         holders.setdefault(code, set()).add(("new", int(r.change_id)))
                 else:
                     store, old, ref = alive[mid]
-                    if old is not None and not pd.isna(old):
+                    if old is not None:
                         holders.get(old, set()).discard(mid)
                     if r.action == "update":
                         alive[mid] = (store, code, ref)
@@ -183,7 +191,8 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
             out.append((int(r.change_id), "applied" if reason is None else "rejected", reason))
         return pd.DataFrame(out, columns=["change_id", "outcome", "reason"])
 
-    return rows.groupBy("label").applyInPandas(fold, "change_id long, outcome string, reason string")
+    buckets = rows.withColumn("bucket", F.pmod(F.xxhash64("label"), F.lit(FOLD_BUCKETS)))
+    return buckets.groupBy("bucket").applyInPandas(fold, "change_id long, outcome string, reason string")
 
 
 def apply_changes(parsed: DataFrame, outcomes: DataFrame, medicines: DataFrame,
