@@ -6,15 +6,18 @@ import pytest
 from dispensary.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = REPO + os.pathsep + os.environ.get("PYTHONPATH", "")
 
 
-def sf_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
+def data_dir(name: str) -> str:
+    return os.path.join(DATA_ROOT, name)
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "dispensary-tests", shuffle_partitions=8)
+    session = build_session("local[4]", "dispensary-tests", shuffle_partitions=8,
+                            extra={"spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     sc = session.sparkContext
     if not sc.getConf().get("spark.checkpoint.dir", None):
