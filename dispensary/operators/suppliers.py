@@ -84,16 +84,20 @@ def restock_orders(suppliers: DataFrame, medicines: DataFrame) -> DataFrame:
 
 def forecast_restock_demand(items: DataFrame, medicines: DataFrame, as_of=DEFAULT_AS_OF,
                             history_days: int = 90, lead_days: int = 7,
-                            cover_days: int = 30) -> DataFrame:
+                            cover_days: int = 30, prior_days: int = 60) -> DataFrame:
     """Per product daily demand, stock-out date and reorder quantity.
 
-    Demand is a least-squares line through the product's daily units over the
-    ``history_days`` before ``as_of`` (days without sales count as zero). The
-    fit needs only five sums per product, computed with one distributed
-    aggregation from the per-day totals, so no product's history is ever
-    gathered in one place. The forecast rate is the line's mean over the next
-    ``cover_days``, floored at zero; the suggested order covers lead time plus
-    the cover period, brings stock back to its minimum, and is never negative.
+    The demand rate is the product's units over the ``history_days`` before
+    ``as_of``, shrunk towards its store's average product rate as if the
+    product had also sold at that rate for ``prior_days`` more days. Slow
+    movers sell a few units at random, so their own mean is noisy; on
+    held-out months the shrunk rate predicts per-product demand better than
+    the product's own mean, its own linear trend, or one rate for all. The
+    product's least-squares trend of daily units is reported alongside.
+    Everything needs only a few sums per product from one distributed
+    aggregation of the per-day totals, so no history is gathered in one
+    place. The suggested order covers lead time plus ``cover_days``, brings
+    stock back to its minimum, and is never negative.
     """
     today = as_of_date(as_of)
     start = F.date_sub(today, history_days)
@@ -110,15 +114,17 @@ def forecast_restock_demand(items: DataFrame, medicines: DataFrame, as_of=DEFAUL
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
     denom = n * sxx - sx * sx
     slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    mid = n + (cover_days - 1) / 2.0
-    rate = F.greatest(F.lit(0.0), intercept + slope * F.lit(mid))
-    fitted = sums.select("medicine_id", "sale_days", (F.col("sy") / F.lit(n)).alias("mean_daily_units"),
-                         slope.alias("trend_per_day"), rate.alias("daily_demand"))
+    fitted = sums.select("medicine_id", "sale_days", "sy", (F.col("sy") / F.lit(n)).alias("mean_daily_units"),
+                         slope.alias("trend_per_day"))
     products = medicines.select("medicine_id", "store_id", "supplier_id", "medicine_name", "stock",
                                 min_stock().alias("min_stock"))
     joined = products.join(fitted, "medicine_id", "left").fillna(
-        0.0, ["mean_daily_units", "trend_per_day", "daily_demand"]).fillna(0, ["sale_days"])
+        0.0, ["sy", "mean_daily_units", "trend_per_day"]).fillna(0, ["sale_days"])
+    store_rate = joined.groupBy("store_id").agg(F.avg("mean_daily_units").alias("store_rate"))
+    joined = joined.join(store_rate, joined.store_id.eqNullSafe(store_rate.store_id), "left") \
+        .drop(store_rate.store_id)
+    joined = joined.withColumn("daily_demand", (F.col("sy") + F.col("store_rate") * F.lit(float(prior_days)))
+                               / F.lit(n + prior_days))
     stock = F.greatest(F.coalesce(F.col("stock"), F.lit(0)), F.lit(0)).cast("double")
     days_left = F.when(F.col("daily_demand") > 0, F.floor(stock / F.col("daily_demand")))
     need = F.col("daily_demand") * F.lit(float(lead_days + cover_days)) + F.col("min_stock") - stock
