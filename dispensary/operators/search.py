@@ -85,52 +85,115 @@ def search_suppliers(suppliers: DataFrame, term: str, k: int = SEARCH_HITS) -> D
     return top_k(hits.select(*cols), [F.col("id").asc()], k).select("rank", "id", "name", "phone", "city")
 
 
+def _pieces(low: Column, g: int) -> Column:
+    """All substrings of length g of a string (empty when it is shorter)."""
+    def piece(j):
+        return F.substring(low, j, g)
+    return F.when(F.length(low) >= g, F.transform(F.sequence(F.lit(1), F.length(low) - g + 1), piece)) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def _field_grams(df: DataFrame, fields: list[str]) -> DataFrame:
+    """(id, field, gram) for the distinct 2- and 3-character pieces of each lower-cased field."""
+    parts = []
+    for i, f in enumerate(fields):
+        low = F.lower(F.col(f))
+        grams = F.array_distinct(F.concat(_pieces(low, 2), _pieces(low, 3)))
+        parts.append(df.where(F.col(f).isNotNull()).select(
+            "id", F.lit(i).alias("field"), F.explode(grams).alias("gram")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other: DataFrame) -> DataFrame:
+    """(term, id) for every row of ``rows`` (id + fields) matching a term in any field.
+
+    Literal terms (no wildcard or escape) probe an n-gram index of the rows:
+    a field containing the term contains its first two or three characters,
+    so an equi-join on that piece finds every candidate, and the LIKE test
+    confirms it. Other terms (wildcards) meet the rows in a broadcast
+    nested-loop join; their number is bounded by the caller.
+    """
+    index = _field_grams(rows, fields)
+    probes = index.join(literal.withColumnRenamed("probe", "gram"), "gram").select("term", "pattern", "id") \
+        .distinct().join(rows, "id")
+    arr = F.array(*fields)
+    hit = F.exists(arr, lambda f: F.like(F.lower(f), F.col("pattern")))
+    found = probes.where(hit).select("term", "id")
+    wild = rows.join(F.broadcast(other), hit).select("term", "id")
+    return found.unionByName(wild)
+
+
 def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
                   customers: DataFrame, suppliers: DataFrame, k: int = SEARCH_HITS) -> DataFrame:
     """Many search terms at once against all four entities, k hits per term and entity.
 
-    Each term's pattern is built once; the terms then meet every entity in a
-    broadcast nested-loop join whose build side is the term list. The number
-    of terms is counted first and the list is processed in passes of at most
-    ``MAX_TERMS_PER_PASS`` so the broadcast stays bounded. The top-k per
-    (term, entity) is a partial window limit, so a term matching everything
-    ships k rows per task.
+    Each term's pattern is built once in the JVM. Literal terms are matched
+    through an n-gram equi-join (see ``_term_matches``); terms with wildcards
+    are counted and matched in passes of at most ``MAX_TERMS_PER_PASS`` so
+    their broadcast stays bounded. Invoices match on their number or on the
+    buyer's name: names are matched once per customer and the hits then
+    joined to that customer's invoices, instead of testing every invoice.
+    The top-k per (term, entity) is a partial window limit, so a term that
+    matches everything ships k rows per task.
     """
-    patterns = terms.select("term").distinct().withColumn("pattern", search_pattern_col(F.col("term"))) \
-        .where(F.col("pattern").isNotNull())
-    entities = [
-        ("product", medicines.select(F.col("medicine_id").alias("id"),
-                                     F.col("medicine_name").alias("label"),
-                                     F.array("medicine_name", "barcode", "category").alias("fields"),
-                                     F.col("medicine_id").alias("o1"), F.lit(0).alias("o2"))),
-        ("invoice", invoice_search_rows(invoices, customers).select(
-            F.col("invoice_id").alias("id"),
-            label_or(F.col("customer_name"), "Walk-in").alias("label"),
-            F.array("invoice_text", "customer_name").alias("fields"),
-            F.col("sale_date").alias("o1"), F.col("invoice_id").alias("o2"))),
-        ("customer", customers.select(F.col("customer_id").alias("id"),
-                                      F.col("customer_name").alias("label"),
-                                      F.array("customer_name", "phone").alias("fields"),
-                                      F.col("customer_id").alias("o1"), F.lit(0).alias("o2"))),
-        ("supplier", suppliers.select(F.col("supplier_id").alias("id"),
-                                      F.col("supplier_name").alias("label"),
-                                      F.array("supplier_name", "phone").alias("fields"),
-                                      F.col("supplier_id").alias("o1"), F.lit(0).alias("o2"))),
-    ]
-    n_terms = patterns.count()
-    passes = max(1, -(-n_terms // MAX_TERMS_PER_PASS))
+    trimmed = F.lower(F.regexp_replace(F.col("term"), r"^\s+|\s+$", ""))
+    patterns = terms.select("term").distinct() \
+        .withColumn("pattern", search_pattern_col(F.col("term"))).where(F.col("pattern").isNotNull()) \
+        .withColumn("literal", ~trimmed.rlike(r"[%_\\]")) \
+        .withColumn("digits", trimmed.rlike(r"^[0-9%_\\]*$")) \
+        .withColumn("probe", F.substring(trimmed, 1, 3))
+    literal = patterns.where("literal").select("term", "pattern", "probe")
+    wild_all = patterns.where(~F.col("literal")).select("term", "pattern")
+    n_wild = wild_all.count()
+    passes = max(1, -(-n_wild // MAX_TERMS_PER_PASS))
+    wild_parts = [wild_all] if passes == 1 else [
+        wild_all.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p) for p in range(passes)]
+
+    def matches(rows, fields):
+        found = [_term_matches(rows, fields, literal if i == 0 else literal.where(F.lit(False)), w)
+                 for i, w in enumerate(wild_parts)]
+        out = found[0]
+        for f in found[1:]:
+            out = out.unionByName(f)
+        return out
+
+    product_rows = medicines.select(F.col("medicine_id").alias("id"), "medicine_name", "barcode", "category")
+    customer_rows = customers.select(F.col("customer_id").alias("id"), "customer_name", "phone")
+    supplier_rows = suppliers.select(F.col("supplier_id").alias("id"), "supplier_name", "phone")
     results = []
-    for part in range(passes):
-        chunk = patterns if passes == 1 else patterns.where(
-            F.pmod(F.xxhash64("term"), F.lit(passes)) == part)
-        chunk = F.broadcast(chunk)
-        for entity, rows in entities:
-            matched = rows.join(chunk, F.exists("fields", lambda f: F.like(F.lower(f), F.col("pattern"))))
-            order = ([F.col("o1").desc_nulls_first(), F.col("o2").desc()] if entity == "invoice"
-                     else [F.col("o1").asc()])
-            ranked = top_k_per_group(matched, ["term"], order, k)
-            results.append(ranked.select("term", F.lit(entity).alias("entity"),
-                                         F.col("rank").cast("int").alias("rank"), "id", "label"))
+
+    def ranked(entity, hits, order, label_rows):
+        top = top_k_per_group(hits, ["term"], order, k)
+        return top.join(label_rows, "id").select("term", F.lit(entity).alias("entity"),
+                                                  F.col("rank").cast("int").alias("rank"), "id", "label")
+
+    prod = matches(product_rows, ["medicine_name", "barcode", "category"])
+    results.append(ranked("product", prod, [F.col("id").asc()],
+                          product_rows.select("id", F.col("medicine_name").alias("label"))))
+    cust = matches(customer_rows, ["customer_name", "phone"])
+    results.append(ranked("customer", cust, [F.col("id").asc()],
+                          customer_rows.select("id", F.col("customer_name").alias("label"))))
+    supp = matches(supplier_rows, ["supplier_name", "phone"])
+    results.append(ranked("supplier", supp, [F.col("id").asc()],
+                          supplier_rows.select("id", F.col("supplier_name").alias("label"))))
+
+    # Invoices: by buyer name (matched per customer) or by number (digit-capable terms only).
+    by_name = matches(customer_rows.select("id", "customer_name"), ["customer_name"]) \
+        .withColumnRenamed("id", "customer_id") \
+        .join(invoices.select("invoice_id", "customer_id"), "customer_id").select("term", F.col("invoice_id").alias("id"))
+    numbers = invoices.select(F.col("invoice_id").alias("id"), F.col("invoice_id").cast("string").alias("invoice_text"))
+    digit_terms = patterns.where("digits").select("term", "pattern")
+    by_number = numbers.join(F.broadcast(digit_terms), F.like(F.col("invoice_text"), F.col("pattern"))) \
+        .select("term", "id")
+    inv_rows = invoice_search_rows(invoices, customers).select(
+        F.col("invoice_id").alias("id"), "sale_date",
+        label_or(F.col("customer_name"), "Walk-in").alias("label"))
+    inv_hits = by_name.unionByName(by_number).distinct().join(inv_rows.select("id", "sale_date"), "id")
+    results.append(ranked("invoice", inv_hits, [F.col("sale_date").desc_nulls_first(), F.col("id").desc()],
+                          inv_rows.select("id", "label")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -190,16 +253,26 @@ def _grams(text: Column) -> Column:
     return F.array_distinct(F.concat(*parts))
 
 
+def _code_grams(code: Column) -> Column:
+    """The GRAM-long pieces of a code, or the whole code when it is shorter."""
+    low = F.lower(code)
+    return F.when(F.length(low) >= GRAM, _pieces(low, GRAM)).otherwise(F.array(low))
+
+
 def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDATES) -> DataFrame:
     """Resolve typed or scanned codes to sellable products of the same store.
 
     A scan lists the first k matches by name (ids of products whose name or
     barcode contains the code, ignoring case) and resolves when it has exactly
-    one match whose barcode equals the code. Matching is an equi-join on
-    (store, n-gram): every catalogue row is indexed by the distinct short
-    substrings of its name and barcode, and each code looks up one of its own
-    (its first characters), so no store's rows meet every code of the store;
-    the substring test then confirms each candidate.
+    one match whose barcode equals the code.
+
+    Matching is an equi-join on (store, n-gram): every catalogue row is
+    indexed by the distinct short substrings of its name and barcode, and
+    each code looks up the one of its own pieces that is rarest in its store
+    (barcodes share long prefixes, so the first piece would match the whole
+    store). A code with a piece absent from its store matches nothing. The
+    substring test then confirms each candidate. An empty code matches the
+    whole store and is answered from a per-store summary instead.
     """
     catalog = sellable_catalog(medicines).select(
         "store_id", "medicine_id", "medicine_name", "barcode")
@@ -208,17 +281,20 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
                                _grams(F.col("medicine_name")),
                                F.coalesce(_grams(F.col("barcode")), F.array().cast("array<string>")))))
                            .alias("gram"))
-    probes = scans.select("scan_id", "store_id", "code",
-                          F.substring(F.lower(F.col("code")), 1, GRAM).alias("gram"))
-    candidates = probes.where(F.length("code") > 0).join(index, ["store_id", "gram"]) \
+    freq = index.groupBy("store_id", "gram").agg(F.count(F.lit(1)).alias("df"))
+    coded = scans.where(F.length("code") > 0)
+    pieces = coded.select("scan_id", "store_id", F.explode(F.array_distinct(_code_grams(F.col("code"))))
+                          .alias("gram"))
+    chosen = pieces.join(freq, ["store_id", "gram"], "left").groupBy("scan_id").agg(
+        F.min_by("gram", F.coalesce(F.col("df"), F.lit(0))).alias("gram"),
+        F.min(F.coalesce(F.col("df"), F.lit(0))).alias("df"))
+    probes = coded.select("scan_id", "store_id", "code").join(
+        chosen.where(F.col("df") > 0).select("scan_id", "gram"), "scan_id")
+    candidates = probes.join(index, ["store_id", "gram"]) \
         .select("scan_id", "code", "medicine_id").join(catalog.drop("store_id"), "medicine_id")
     matches = candidates.where(literal_contains_col(F.col("medicine_name"), F.col("code"))
                                | F.coalesce(literal_contains_col(F.col("barcode"), F.col("code")),
                                             F.lit(False)))
-    # Codes of zero length match every row of their store; they take the store join.
-    blank = scans.where(F.length("code") == 0).select("scan_id", "store_id", "code") \
-        .join(catalog, "store_id").select("scan_id", "code", "medicine_id", "medicine_name", "barcode")
-    matches = matches.unionByName(blank)
     per_scan = matches.groupBy("scan_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.when(F.lower(F.col("barcode")) == F.lower(F.col("code")), F.col("medicine_id")),
@@ -228,7 +304,18 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
     lists = top.groupBy("scan_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "medicine_id"))),
                     lambda r: r["medicine_id"]).alias("candidates"))
-    out = scans.select("scan_id").join(lists, "scan_id", "left").join(per_scan, "scan_id", "left")
+    # Empty codes: every product of the store matches.
+    store_top = top_k_per_group(catalog, ["store_id"], [F.col("medicine_name").asc(),
+                                                        F.col("medicine_id").asc()], k) \
+        .groupBy("store_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "medicine_id"))),
+                                             lambda r: r["medicine_id"]).alias("candidates"))
+    store_size = catalog.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first(F.when(F.col("barcode") == "", F.col("medicine_id")), ignorenulls=True).alias("exact"))
+    blank = scans.where(F.length("code") == 0).select("scan_id", "store_id") \
+        .join(store_top, "store_id").join(store_size, "store_id").select("scan_id", "candidates", "n", "exact")
+    coded_out = lists.join(per_scan, "scan_id")
+    out = scans.select("scan_id").join(coded_out.unionByName(blank), "scan_id", "left")
     return out.select(
         "scan_id",
         F.coalesce(F.col("candidates"), F.array().cast("array<bigint>")).alias("candidates"),

@@ -138,10 +138,17 @@ def forecast_restock_demand(items: DataFrame, medicines: DataFrame, as_of=DEFAUL
         F.greatest(F.lit(0), F.ceil(need)).cast("long").alias("reorder_quantity"))
 
 
-def supplier_restock_plan(forecast: DataFrame) -> DataFrame:
-    """Suggested order per supplier: products to reorder and total units."""
+def supplier_restock_plan(forecast: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Suggested order per supplier: products to reorder, total units and the first predicted stock-out.
+
+    Suppliers with nothing to reorder are absent; products naming an unknown
+    supplier are grouped under their supplier id with a NULL name.
+    """
     to_order = forecast.where(F.col("supplier_id").isNotNull() & (F.col("reorder_quantity") > 0))
-    return to_order.groupBy("supplier_id").agg(
+    plan = to_order.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("products"),
-        F.sum("reorder_quantity").alias("units"),
+        F.sum("reorder_quantity").cast("long").alias("units"),
         F.min("stockout_date").alias("first_stockout"))
+    names = suppliers.select("supplier_id", "supplier_name", "store_id")
+    return plan.join(names, "supplier_id", "left").select(
+        "supplier_id", "store_id", "supplier_name", "products", "units", "first_stockout")

@@ -32,6 +32,12 @@ def forecast_restock_demand(spark: SparkSession, location: str, as_of=DEFAULT_AS
     return suppliers.forecast_restock_demand(t.invoice_items, t.medicines, as_of)
 
 
+def supplier_restock_plan(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = load_tables(spark, location)
+    forecast = suppliers.forecast_restock_demand(t.invoice_items, t.medicines, as_of)
+    return suppliers.supplier_restock_plan(forecast, t.suppliers)
+
+
 def customer_directory(spark: SparkSession, location: str) -> DataFrame:
     return customers.customer_directory(load_tables(spark, location).customers)
 

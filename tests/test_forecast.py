@@ -53,3 +53,14 @@ def test_held_out_demand_beats_flat_guesses(spark):
     assert err.model < err.zero
     assert err.model < err.own_mean
     assert err.model < err.same_for_all
+
+
+def test_restock_plan_sums_the_forecast(spark):
+    t = load_tables(spark, data_dir("odd"))
+    fc = suppliers.forecast_restock_demand(t.invoice_items, t.medicines, AS_OF)
+    plan = suppliers.supplier_restock_plan(fc, t.suppliers)
+    want = fc.where("supplier_id IS NOT NULL AND reorder_quantity > 0").agg(
+        F.count(F.lit(1)), F.sum("reorder_quantity")).first()
+    got = plan.agg(F.sum("products"), F.sum("units")).first()
+    assert tuple(got) == tuple(want)
+    assert plan.select("supplier_id").distinct().count() == plan.count()
