@@ -47,24 +47,45 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
                      F.lit(column).alias("column_name"), F.col(key).cast("string").alias("key_value"))
 
 
+def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
+    """Missing required values and over-long text, found in one scan of the table."""
+    checks = []
+    for col in REQUIRED.get(table, []):
+        checks.append(F.when(F.col(col).isNull(), F.struct(F.lit("not_null").alias("rule"),
+                                                           F.lit(col).alias("column_name"))))
+    for col in TABLE_SCHEMAS[table].fieldNames():
+        limit = LENGTH_OVERRIDES.get((table, col), LENGTH_LIMITS.get(col))
+        if limit is not None:
+            checks.append(F.when(F.length(col) > limit, F.struct(F.lit("length").alias("rule"),
+                                                               F.lit(col).alias("column_name"))))
+    if not checks:
+        return None
+    key = TABLE_KEYS[table]
+    broken = df.select(key, F.array_compact(F.array(*checks)).alias("v")).where(F.size("v") > 0)
+    return broken.select(F.lit(table).alias("table_name"), F.explode("v").alias("x"),
+                         F.col(key).cast("string").alias("key_value")) \
+        .select("table_name", "x.rule", "x.column_name", "key_value")
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every row breaking the canonical schema, once per (table, rule, column, key)."""
+    """Every row breaking the canonical schema, once per (table, rule, column, key).
+
+    Row-local rules share one scan per table; keys, unique values and foreign
+    keys each need one aggregation or anti-join.
+    """
     parts = []
     for table in CHECKED_TABLES:
         df = tables[table]
         key = TABLE_KEYS[table]
         repeated = df.groupBy(key).count().where(F.col("count") > 1)
         parts.append(_violations(repeated, table, "primary_key", key))
-        for col in REQUIRED.get(table, []):
-            parts.append(_violations(df.where(F.col(col).isNull()), table, "not_null", col))
         for col in UNIQUE.get(table, []):
             shared = df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
             rows = df.join(shared.select(col), col, "left_semi")
             parts.append(_violations(rows, table, "unique", col))
-        for col in TABLE_SCHEMAS[table].fieldNames():
-            limit = LENGTH_OVERRIDES.get((table, col), LENGTH_LIMITS.get(col))
-            if limit is not None:
-                parts.append(_violations(df.where(F.length(col) > limit), table, "length", col))
+        row_level = _row_rules(df, table)
+        if row_level is not None:
+            parts.append(row_level)
     for table, col, target, target_key in FOREIGN_KEYS:
         df = tables[table]
         keys = tables[target].select(F.col(target_key).alias(col)).distinct()
