@@ -18,12 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dispensary.functions.graph import components
 from dispensary.functions.ids import assign_ids
 from dispensary.sources.snapshot import checkpoint_cut
 from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
 ACTIONS = ("add", "update", "delete")
-MAX_LABEL_ROUNDS = 50
 # Components are folded in this many groups, each holding many components.
 FOLD_BUCKETS = 256
 
@@ -97,24 +97,6 @@ def parse_changes(changes: DataFrame) -> DataFrame:
         .alias("batch_number"))
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """Connected components of an undirected graph (node, label = smallest node reached)."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_LABEL_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "b"), "b") \
-            .groupBy("a").agg(F.min("label").alias("seen"))
-        new = labels.join(spread.withColumnRenamed("a", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("seen", "label")).alias("label"))
-        new = checkpoint_cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: DataFrame) -> DataFrame:
     """Outcome of every distinct change: applied, or rejected with the first reason."""
     touched_ids = parsed.where(F.col("medicine_id").isNotNull()).select("medicine_id").distinct()
@@ -130,7 +112,7 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
              .unionByName(parsed.where(F.col("barcode").isNotNull()).select(cnode.alias("a"), bnode.alias("b")))
              .unionByName(involved.where(F.col("barcode").isNotNull()).select(pnode.alias("a"), bnode.alias("b")))
              .unionByName(involved.select(pnode.alias("a"), pnode.alias("b"))))
-    labels = _components(edges)
+    labels = components(edges, checkpoint_cut)
     change_rows = parsed.withColumn("node", cnode).join(labels, "node").select(
         "label", F.lit("change").alias("kind"), "change_id", "changed_at", "action", "medicine_id",
         "store_id", "barcode", "bad_action", "bad_value", F.lit(False).alias("referenced"))
