@@ -105,15 +105,17 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
     codes = parsed.where(F.col("barcode").isNotNull()).select("barcode") \
         .unionByName(touched.where(F.col("barcode").isNotNull()).select("barcode")).distinct()
     involved = touched.unionByName(products.join(codes, "barcode", "left_semi")).distinct()
+    # A change stands for its product (an add for the product it creates); products
+    # meet through the barcodes they hold or are given, so the graph has product
+    # and barcode nodes only, which keeps its paths, and the label rounds, short.
     pnode = F.concat(F.lit("p:"), F.col("medicine_id").cast("string"))
     bnode = F.concat(F.lit("b:"), F.col("barcode"))
     cnode = F.concat(F.lit("c:"), F.col("change_id").cast("string"))
-    edges = (parsed.select(cnode.alias("a"), F.coalesce(pnode, cnode).alias("b"))
-             .unionByName(parsed.where(F.col("barcode").isNotNull()).select(cnode.alias("a"), bnode.alias("b")))
-             .unionByName(involved.where(F.col("barcode").isNotNull()).select(pnode.alias("a"), bnode.alias("b")))
-             .unionByName(involved.select(pnode.alias("a"), pnode.alias("b"))))
+    subject = F.coalesce(pnode, cnode)
+    edges = (parsed.select(subject.alias("a"), F.coalesce(bnode, subject).alias("b"))
+             .unionByName(involved.select(pnode.alias("a"), F.coalesce(bnode, pnode).alias("b"))))
     labels = components(edges, checkpoint_cut)
-    change_rows = parsed.withColumn("node", cnode).join(labels, "node").select(
+    change_rows = parsed.withColumn("node", subject).join(labels, "node").select(
         "label", F.lit("change").alias("kind"), "change_id", "changed_at", "action", "medicine_id",
         "store_id", "barcode", "bad_action", "bad_value", F.lit(False).alias("referenced"))
     refs = referenced_ids.select("medicine_id").distinct().withColumn("referenced", F.lit(True))
