@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.graph import components
-from dispensary.functions.ids import assign_ids
+from dispensary.functions.ids import assign_ids_in_order
 from dispensary.sources.snapshot import checkpoint_cut
 from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
@@ -185,7 +185,7 @@ def apply_changes(parsed: DataFrame, outcomes: DataFrame, medicines: DataFrame,
 
     Deletes drop the product, the last applied update of a product sets its
     eight editable columns, and each applied add becomes a new product with a
-    new id above ``next_id``.
+    new id above ``next_id``, numbered in change order.
     """
     applied = parsed.join(outcomes.where(F.col("outcome") == "applied").select("change_id"),
                           "change_id", "left_semi")
@@ -199,7 +199,8 @@ def apply_changes(parsed: DataFrame, outcomes: DataFrame, medicines: DataFrame,
     updated = kept.select(*[
         F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
         if c in editable else F.col(c) for c in medicines.columns])
-    adds = assign_ids(applied.where(F.col("action") == "add"), ["change_id"], F.lit(next_id), "new_id")
+    adds = assign_ids_in_order(applied.where(F.col("action") == "add"), "changed_at", ["change_id"],
+                               F.lit(next_id), "new_id")
     added = adds.select(F.col("new_id").alias("medicine_id"), "medicine_name", "category", "price", "stock",
                         "supplier_id", "expiry_date", "purchase_price", "barcode", "minimum_stock_level",
                         "batch_number", "store_id", "change_id", "changed_at")
