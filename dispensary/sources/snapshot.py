@@ -59,24 +59,35 @@ class VersionedTables:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _versions(self) -> list[int]:
+        """Published version numbers, from the manifest folder listing alone (no file is read)."""
+        try:
+            files = self.spark.read.json(f"{self.root}/{MANIFEST_DIR}").inputFiles()
+        except AnalysisException:
+            return []
+        found = set()
+        for path in files:
+            for part in path.split("/"):
+                if part.startswith("v=") and part[2:].isdigit():
+                    found.add(int(part[2:]))
+        return sorted(found)
+
     def _manifest(self, version: int | None) -> tuple[int | None, dict[str, list[str]]]:
         """(version, table files) of a published version, the latest by default.
 
-        Manifests are a handful of rows per version; only the wanted
-        version's rows are brought back.
+        Only the wanted version's manifest file is read.
         """
+        if version is None:
+            versions = self._versions()
+            if not versions:
+                return None, {}
+            version = versions[-1]
         try:
-            m = self.spark.read.json(f"{self.root}/{MANIFEST_DIR}")
+            m = self.spark.read.schema("version long, table_name string, paths array<string>") \
+                .json(f"{self.root}/{MANIFEST_DIR}/v={version:08d}")
         except AnalysisException:
             return None, {}
-        if "version" not in m.columns:
-            return None, {}
-        if version is None:
-            latest = m.agg(F.max("version")).first()[0]
-            if latest is None:
-                return None, {}
-            version = int(latest)
-        rows = m.where(F.col("version") == version).select("table_name", "paths").collect()
+        rows = m.select("table_name", "paths").collect()
         return version, {r["table_name"]: list(r["paths"]) for r in rows}
 
     def latest_version(self) -> int | None:
