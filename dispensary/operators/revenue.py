@@ -22,12 +22,13 @@ from pyspark.sql import types as T
 from dispensary.functions.expressions import as_of_date, min_stock, money_sum, total_money
 from dispensary.functions.lines import distinct_items
 from dispensary.functions.ranking import top_k, top_k_per_group
+from dispensary.functions.tenancy import scope_to_store
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
 def _scoped(df: DataFrame, store_id) -> DataFrame:
-    return df if store_id is None else df.where(F.col("store_id") == F.lit(store_id))
+    return scope_to_store(df, store_id)
 
 
 def _sum_or_null(*parts):
