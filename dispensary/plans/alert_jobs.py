@@ -35,10 +35,12 @@ def high_value_alerts(spark: SparkSession, location: str, threshold=HIGH_VALUE_T
 
 def notification_feed(spark: SparkSession, location: str, unread_only: bool = True,
                       k: int = 10) -> DataFrame:
+    """The k newest notifications, unread only by default."""
     return alerts.notification_feed(load_tables(spark, location).notifications, unread_only, k)
 
 
 def unread_count(spark: SparkSession, location: str) -> DataFrame:
+    """Unread notifications per store."""
     return alerts.unread_count(load_tables(spark, location).notifications)
 
 
@@ -52,5 +54,6 @@ def mark_notifications_read(spark: SparkSession, location: str, ids: DataFrame |
 
 
 def alert_digest(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Per store, up to k low-stock then k expiry entries with the badge text."""
     t = load_tables(spark, location)
     return alerts.alert_digest(t.medicines, t.suppliers, as_of, k)

@@ -41,6 +41,7 @@ def store_health(stores: DataFrame, invoices: DataFrame, items: DataFrame, medic
 
 
 def store_health_report(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One row per outlet for chain-wide review (see ``store_health``)."""
     t = load_tables(spark, location)
     return store_health(t.stores, t.invoices, t.invoice_items, t.medicines, t.purchases,
                         t.notifications, as_of)

@@ -46,6 +46,7 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
 
 
 def delete_suppliers(spark: SparkSession, location: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the requested suppliers that no product or purchase names."""
     t = load_tables(spark, location)
     outcome, remaining = maintenance.delete_suppliers(t.suppliers, t.medicines, t.purchases, ids)
     outcome = checkpoint_cut(outcome)
@@ -55,6 +56,7 @@ def delete_suppliers(spark: SparkSession, location: str, ids: DataFrame, out: st
 
 
 def delete_customers(spark: SparkSession, location: str, ids: DataFrame, out: str | None = None) -> DataFrame:
+    """Delete the requested customers that no invoice or sale line names."""
     t = load_tables(spark, location)
     outcome, remaining = maintenance.delete_customers(t.customers, t.invoices, t.invoice_items, ids)
     outcome = checkpoint_cut(outcome)
@@ -76,6 +78,7 @@ def discard_expired_stock(spark: SparkSession, location: str, as_of=DEFAULT_AS_O
 
 def upsert_settings(spark: SparkSession, location: str, changes: DataFrame,
                     out: str | None = None) -> DataFrame:
+    """Insert or overwrite store settings from a batch of changes."""
     t = load_tables(spark, location)
     settings = maintenance.upsert_settings(t.store_settings, changes)
     store = _store(spark, out, "upsert_settings")
@@ -85,11 +88,13 @@ def upsert_settings(spark: SparkSession, location: str, changes: DataFrame,
 
 
 def effective_settings(spark: SparkSession, location: str) -> DataFrame:
+    """The settings each store works with: its row, or the defaults."""
     t = load_tables(spark, location)
     return maintenance.effective_settings(t.stores, t.store_settings)
 
 
 def attach_user_store(spark: SparkSession, location: str, records: DataFrame) -> DataFrame:
+    """Store and role for (kind, key) login records."""
     return maintenance.attach_user_store(records, load_tables(spark, location).admins)
 
 

@@ -21,6 +21,7 @@ def check_constraints(spark: SparkSession, location: str, out: str | None = None
 
 
 def backfill_purchase_costs(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Cost never-costed purchases at today's purchase price and publish them."""
     t = load_tables(spark, location)
     filled = quality.backfill_purchase_costs(t.purchases, t.medicines)
     store = VersionedTables(spark, out or job_root(spark, "backfill_purchase_costs"))
@@ -30,6 +31,7 @@ def backfill_purchase_costs(spark: SparkSession, location: str, out: str | None
 
 
 def backfill_store(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Give store-less rows a store and publish the changed tables."""
     t = load_tables(spark, location)
     names = quality.STORE_SCOPED + ["store_settings", "stores"]
     tables = {name: getattr(t, name) for name in names}
@@ -42,6 +44,7 @@ def backfill_store(spark: SparkSession, location: str, out: str | None = None) -
 
 
 def reconcile_invoice_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Invoices whose stored net total disagrees with their lines, or cannot be checked."""
     t = load_tables(spark, location)
     return quality.reconcile_invoice_totals(t.invoices, t.invoice_items)
 
