@@ -126,6 +126,15 @@ def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other:
     return found.unionByName(wild)
 
 
+def _bounded_parts(terms: DataFrame) -> list[DataFrame]:
+    """The term list split into parts of at most ``MAX_TERMS_PER_PASS`` terms, counted first."""
+    n = terms.count()
+    passes = max(1, -(-n // MAX_TERMS_PER_PASS))
+    if passes == 1:
+        return [terms]
+    return [terms.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p) for p in range(passes)]
+
+
 def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
                   customers: DataFrame, suppliers: DataFrame, k: int = SEARCH_HITS) -> DataFrame:
     """Many search terms at once against all four entities, k hits per term and entity.
@@ -146,11 +155,7 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
         .withColumn("digits", trimmed.rlike(r"^[0-9%_\\]*$")) \
         .withColumn("probe", F.substring(trimmed, 1, 3))
     literal = patterns.where("literal").select("term", "pattern", "probe")
-    wild_all = patterns.where(~F.col("literal")).select("term", "pattern")
-    n_wild = wild_all.count()
-    passes = max(1, -(-n_wild // MAX_TERMS_PER_PASS))
-    wild_parts = [wild_all] if passes == 1 else [
-        wild_all.where(F.pmod(F.xxhash64("term"), F.lit(passes)) == p) for p in range(passes)]
+    wild_parts = _bounded_parts(patterns.where(~F.col("literal")).select("term", "pattern"))
 
     def matches(rows, fields):
         found = [_term_matches(rows, fields, literal if i == 0 else literal.where(F.lit(False)), w)
@@ -185,9 +190,11 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
         .withColumnRenamed("id", "customer_id") \
         .join(invoices.select("invoice_id", "customer_id"), "customer_id").select("term", F.col("invoice_id").alias("id"))
     numbers = invoices.select(F.col("invoice_id").alias("id"), F.col("invoice_id").cast("string").alias("invoice_text"))
-    digit_terms = patterns.where("digits").select("term", "pattern")
-    by_number = numbers.join(F.broadcast(digit_terms), F.like(F.col("invoice_text"), F.col("pattern"))) \
-        .select("term", "id")
+    by_number = None
+    for part in _bounded_parts(patterns.where("digits").select("term", "pattern")):
+        found = numbers.join(F.broadcast(part), F.like(F.col("invoice_text"), F.col("pattern"))) \
+            .select("term", "id")
+        by_number = found if by_number is None else by_number.unionByName(found)
     inv_rows = invoice_search_rows(invoices, customers).select(
         F.col("invoice_id").alias("id"), "sale_date",
         label_or(F.col("customer_name"), "Walk-in").alias("label"))

@@ -65,3 +65,13 @@ def test_resolve_scans_brute_force(spark):
         exact = hits[0].medicine_id if len(hits) == 1 and hits[0].barcode is not None and \
             hits[0].barcode.lower() == code.lower() else None
         assert got[scan_id] == ([r.medicine_id for r in hits[:10]], exact), scan_id
+
+
+def test_global_search_in_small_passes(spark, monkeypatch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    terms = ["%a%", "x_z", "1_", "5%5", "tab", "55"]
+    df = spark.createDataFrame([(x,) for x in terms], "term string")
+    whole = sorted(map(tuple, search.global_search(df, t.medicines, t.invoices, t.customers, t.suppliers).collect()))
+    monkeypatch.setattr(search, "MAX_TERMS_PER_PASS", 2)
+    parts = sorted(map(tuple, search.global_search(df, t.medicines, t.invoices, t.customers, t.suppliers).collect()))
+    assert parts == whole and len(whole) > 0
