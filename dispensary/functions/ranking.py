@@ -18,11 +18,41 @@ from pyspark.sql import functions as F
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
                     k: int | None, rank_col: str = "rank") -> DataFrame:
     """Number rows within each group by ``order_cols``; keep the first k (all when k is None)."""
+    if k is None:
+        return rank_all(df, group_cols, order_cols, rank_col)
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    ranked = df.withColumn(rank_col, F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col(rank_col) <= k)
-    return ranked
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
+             rank_col: str = "rank") -> DataFrame:
+    """Number every row within its group, without putting a large group in one task.
+
+    The rows are range-partitioned on (group, order), which splits a hot group
+    over several partitions; each partition numbers its own rows per group,
+    the per-(partition, group) counts (small) give each piece its offset, and
+    the offsets are added back. The partitioned rows are checkpointed first
+    so every branch sees the same partitioning.
+    """
+    from dispensary.sources.snapshot import checkpoint_cut
+
+    spread = df.repartitionByRange(*[F.col(c) for c in group_cols], *order_cols) \
+        .withColumn("_part", F.spark_partition_id())
+    spread = checkpoint_cut(spread)
+    local = spread.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part", *group_cols).orderBy(*order_cols)))
+    counts = spread.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*group_cols).orderBy("_part")
+        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    keys = ["_part", *group_cols]
+    cond = None
+    for c in keys:
+        eq = local[c].eqNullSafe(offsets[c])
+        cond = eq if cond is None else cond & eq
+    joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
+    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_part", "_local", "_offset")
 
 
 def top_k(df: DataFrame, order_cols: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
