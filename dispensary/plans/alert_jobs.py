@@ -26,7 +26,7 @@ def high_value_alerts(spark: SparkSession, location: str, threshold=HIGH_VALUE_T
     base = input_paths(location, ["notifications"])
     fresh = found.join(t.invoices.select("invoice_id", F.col("sale_date").alias("created_at")),
                        "invoice_id").dropDuplicates(["invoice_id"])
-    rows = alerts.notification_rows(fresh, t.notifications, ["invoice_id"],
+    rows = alerts.notification_rows(fresh, ["invoice_id"],
                                     max_id(t.notifications, "id"))
     version = store.publish(rewritten={"high_value_alerts": found},
                             appended={"notifications": rows}, base=base)

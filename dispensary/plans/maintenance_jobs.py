@@ -33,7 +33,7 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
     announcements = added.select(
         "change_id", "store_id", F.concat(F.lit("New Medicine Added: "), F.col("medicine_name")).alias("message"),
         F.lit("success").alias("type"), F.col("changed_at").alias("created_at"))
-    notes = notification_rows(announcements, t.notifications, ["change_id"], max_id(t.notifications, "id"))
+    notes = notification_rows(announcements, ["change_id"], max_id(t.notifications, "id"))
     quarantine = t.medicine_changes.dropDuplicates(["change_id"]).join(
         outcomes.where(F.col("outcome") == "rejected").select("change_id", "reason"), "change_id")
     store = _store(spark, out, "apply_medicine_changes")
