@@ -48,7 +48,9 @@ def distinct_items(items: DataFrame, cols: Sequence[str], where=None) -> DataFra
     de-duplication gives the same rows while letting the filter reach the
     Parquet scan and keeping the de-duplication shuffle narrow.
     """
+    from dispensary.sources.tables import first_delivery
+
     df = items
     if where is not None:
         df = df.where(where)
-    return df.select(*dict.fromkeys(["sale_id", *cols])).dropDuplicates(["sale_id"])
+    return first_delivery(df.select(*dict.fromkeys(["sale_id", *cols])), "sale_id")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.graph import components
 from dispensary.functions.ids import assign_ids_in_order
 from dispensary.sources.snapshot import checkpoint_cut
+from dispensary.sources.tables import first_delivery
 from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
 ACTIONS = ("add", "update", "delete")
@@ -54,7 +55,7 @@ def parse_changes(changes: DataFrame) -> DataFrame:
     ``bad_action`` and ``bad_value`` are decided here; the remaining reasons
     depend on the catalogue at the moment of the change.
     """
-    c = changes.dropDuplicates(["change_id"])
+    c = first_delivery(changes, "change_id")
     action = F.lower(_trim(F.col("action")))
     t = {name: _trim(F.col(name)) for name in
          ("medicine_name", "category", "price", "stock", "supplier_id", "expiry_date",

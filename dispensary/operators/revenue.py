@@ -275,6 +275,7 @@ def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, orde
     products) are computed in full, from their own lines.
     """
     from dispensary.sources.snapshot import checkpoint_cut
+    from dispensary.sources.tables import first_delivery
 
     raw = _scoped(items, store_id).select("sale_id", "medicine_id", "quantity", "sale_date", "store_id")
     n = 2 * k + 8
@@ -287,11 +288,11 @@ def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, orde
     else:
         cand = raw.orderBy(*order).limit(n)
     cand = checkpoint_cut(cand)
-    ranked = rank(_priced(cand.dropDuplicates(["sale_id"]), medicines))
+    ranked = rank(_priced(first_delivery(cand, "sale_id"), medicines))
     if not group_cols:
         if ranked.count() >= k or cand.count() < n:
             return ranked
-        return rank(_priced(raw.dropDuplicates(["sale_id"]), medicines))
+        return rank(_priced(first_delivery(raw, "sale_id"), medicines))
     sizes = cand.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_raw")) \
         .join(ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_got")), group_cols, "left")
     short = checkpoint_cut(sizes.where((F.coalesce(F.col("_got"), F.lit(0)) < k) & (F.col("_raw") >= n))
@@ -300,7 +301,7 @@ def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, orde
     if short.isEmpty():
         return exact
     rest = _null_safe(raw, short, group_cols, "left_semi")
-    return exact.unionByName(rank(_priced(rest.dropDuplicates(["sale_id"]), medicines)))
+    return exact.unionByName(rank(_priced(first_delivery(rest, "sale_id"), medicines)))
 
 
 def recent_sales(items: DataFrame, medicines: DataFrame, k: int = 10, store_id=None) -> DataFrame:

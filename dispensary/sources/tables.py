@@ -9,6 +9,7 @@ columns or types differ fails instead of being coerced.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dispensary.schemas import REDELIVERED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 
@@ -51,28 +52,55 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return df
 
 
+UNIQUE_KEY = "dispensary.unique_key"
+
+
+def mark_unique(df: DataFrame, key: str) -> DataFrame:
+    """Record in the key column's metadata that ``df`` already has one row per key."""
+    return df.withColumn(key, F.col(key).alias(key, metadata={UNIQUE_KEY: True}))
+
+
 def first_delivery(df: DataFrame, key: str) -> DataFrame:
-    """One row per key of a feed whose repeated deliveries are identical copies."""
+    """One row per key of a feed whose repeated deliveries are identical copies.
+
+    Tables read from a published snapshot carry a mark on the key column and
+    are returned as they are, which saves the shuffle a de-duplication costs.
+    """
+    if df.schema[key].metadata.get(UNIQUE_KEY):
+        return df
     return df.dropDuplicates([key])
 
 
 class Tables:
     """Lazy bundle of the domain tables at one location, as stored.
 
-    Feeds that may redeliver rows come back with their copies; operators
-    collapse them with ``first_delivery`` once they have pruned and filtered.
+    A location is either a folder of raw tables or the root of a published
+    snapshot (see ``sources.snapshot``), whose latest version is read. Feeds
+    that may redeliver rows come back with their copies from raw folders;
+    operators collapse them with ``first_delivery`` once they have pruned and
+    filtered. A snapshot holds them de-duplicated already, and says so.
     """
 
     def __init__(self, spark: SparkSession, location: str):
+        from dispensary.sources.snapshot import VersionedTables
+
         self.spark = spark
         self.location = location
         self._cache: dict[str, DataFrame] = {}
+        version, paths = VersionedTables(spark, location)._manifest(None)
+        self._snapshot = paths if version is not None else None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.location, name)
+            if self._snapshot is not None and name in self._snapshot:
+                df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*self._snapshot[name])
+                if name in REDELIVERED_TABLES:
+                    df = mark_unique(df, TABLE_KEYS[name])
+            else:
+                df = read_raw(self.spark, self.location, name)
+            self._cache[name] = df
         return self._cache[name]
 
     def raw(self, name: str) -> DataFrame:

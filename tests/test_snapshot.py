@@ -47,3 +47,18 @@ def test_schema_drift_fails(spark, scratch):
 def test_declared_schemas_match_tables(spark):
     for name in TABLE_SCHEMAS:
         check_schema(spark, data_dir("sf0.001"), name)
+
+
+def test_reports_read_a_published_snapshot_without_deduplicating(spark, scratch):
+    from dispensary.plans import checkout_jobs, revenue_reports
+    from tests.oracle import rows
+
+    location = data_dir("odd")
+    quality_jobs.load_domain_snapshot(spark, location, out=scratch)
+    for job in (revenue_reports.top_products, revenue_reports.recent_sales, revenue_reports.dashboard_kpis,
+                checkout_jobs.price_carts):
+        assert rows(job(spark, scratch)) == rows(job(spark, location))
+    def plan(loc):
+        return revenue_reports.sales_report(spark, loc)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[sale_id" in plan(location)
+    assert "HashAggregate(keys=[sale_id" not in plan(scratch)
