@@ -78,14 +78,17 @@ class Tables:
     snapshot (see ``sources.snapshot``), whose latest version is read. Feeds
     that may redeliver rows come back with their copies from raw folders;
     operators collapse them with ``first_delivery`` once they have pruned and
-    filtered. A snapshot holds them de-duplicated already, and says so.
+    filtered. A snapshot holds them de-duplicated already, and says so. With
+    a ``store_id`` every table that has a store column is restricted to that
+    store, and the filter reaches the Parquet scan.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, store_id=None):
         from dispensary.sources.snapshot import VersionedTables
 
         self.spark = spark
         self.location = location
+        self.store_id = store_id
         self._cache: dict[str, DataFrame] = {}
         version, paths = VersionedTables(spark, location)._manifest(None)
         self._snapshot = paths if version is not None else None
@@ -100,6 +103,8 @@ class Tables:
                     df = mark_unique(df, TABLE_KEYS[name])
             else:
                 df = read_raw(self.spark, self.location, name)
+            if self.store_id is not None and "store_id" in df.columns:
+                df = df.where(F.col("store_id") == F.lit(self.store_id))
             self._cache[name] = df
         return self._cache[name]
 
@@ -107,5 +112,6 @@ class Tables:
         return read_raw(self.spark, self.location, name)
 
 
-def load_tables(spark: SparkSession, location: str) -> Tables:
-    return Tables(spark, location)
+def load_tables(spark: SparkSession, location: str, store_id=None) -> Tables:
+    """The tables at ``location``; with ``store_id``, every store-scoped table holds that store only."""
+    return Tables(spark, location, store_id)

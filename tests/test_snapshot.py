@@ -62,3 +62,17 @@ def test_reports_read_a_published_snapshot_without_deduplicating(spark, scratch)
         return revenue_reports.sales_report(spark, loc)._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate(keys=[sale_id" in plan(location)
     assert "HashAggregate(keys=[sale_id" not in plan(scratch)
+
+
+def test_store_scoped_bundle(spark):
+    from dispensary.operators import revenue
+    from dispensary.sources.tables import load_tables
+    from tests.oracle import rows
+
+    location = data_dir("sf0.001")
+    one = load_tables(spark, location, store_id=1)
+    everything = load_tables(spark, location)
+    scoped = rows(revenue.dashboard_kpis(one.invoices, one.invoice_items, one.medicines))
+    direct = rows(revenue.dashboard_kpis(everything.invoices, everything.invoice_items, everything.medicines,
+                                         store_id=1))
+    assert scoped == direct and len(scoped) == 1
