@@ -93,12 +93,12 @@ def _pieces(low: Column, g: int) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def _field_grams(df: DataFrame, fields: list[str]) -> DataFrame:
-    """(id, field, gram) for the distinct 2- and 3-character pieces of each lower-cased field."""
+def _field_grams(df: DataFrame, fields: list[str], lengths: list[int]) -> DataFrame:
+    """(id, field, gram) for the distinct pieces of the given lengths of each lower-cased field."""
     parts = []
     for i, f in enumerate(fields):
         low = F.lower(F.col(f))
-        grams = F.array_distinct(F.concat(_pieces(low, 2), _pieces(low, 3)))
+        grams = F.array_distinct(F.concat(*[_pieces(low, g) for g in lengths]))
         parts.append(df.where(F.col(f).isNotNull()).select(
             "id", F.lit(i).alias("field"), F.explode(grams).alias("gram")))
     out = parts[0]
@@ -107,22 +107,26 @@ def _field_grams(df: DataFrame, fields: list[str]) -> DataFrame:
     return out
 
 
-def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other: DataFrame) -> DataFrame:
+def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other: DataFrame,
+                  lengths: list[int]) -> DataFrame:
     """(term, id) for every row of ``rows`` (id + fields) matching a term in any field.
 
     Literal terms (no wildcard or escape) probe an n-gram index of the rows:
     a field containing the term contains its first two or three characters,
     so an equi-join on that piece finds every candidate, and the LIKE test
-    confirms it. Other terms (wildcards) meet the rows in a broadcast
-    nested-loop join; their number is bounded by the caller.
+    confirms it. Only the piece lengths the terms need (``lengths``) are
+    indexed. Other terms (wildcards) meet the rows in a broadcast nested-loop
+    join; their number is bounded by the caller.
     """
-    index = _field_grams(rows, fields)
-    probes = index.join(literal.withColumnRenamed("probe", "gram"), "gram").select("term", "pattern", "id") \
-        .distinct().join(rows, "id")
     arr = F.array(*fields)
     hit = F.exists(arr, lambda f: F.like(F.lower(f), F.col("pattern")))
-    found = probes.where(hit).select("term", "id")
     wild = rows.join(F.broadcast(other), hit).select("term", "id")
+    if not lengths:
+        return wild
+    index = _field_grams(rows, fields, lengths)
+    probes = index.join(literal.withColumnRenamed("probe", "gram"), "gram").select("term", "pattern", "id") \
+        .distinct().join(rows, "id")
+    found = probes.where(hit).select("term", "id")
     return found.unionByName(wild)
 
 
@@ -155,10 +159,12 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
         .withColumn("digits", trimmed.rlike(r"^[0-9%_\\]*$")) \
         .withColumn("probe", F.substring(trimmed, 1, 3))
     literal = patterns.where("literal").select("term", "pattern", "probe")
+    lengths = sorted(r[0] for r in literal.select(F.length("probe")).distinct().collect())
     wild_parts = _bounded_parts(patterns.where(~F.col("literal")).select("term", "pattern"))
 
     def matches(rows, fields):
-        found = [_term_matches(rows, fields, literal if i == 0 else literal.where(F.lit(False)), w)
+        found = [_term_matches(rows, fields, literal if i == 0 else literal.where(F.lit(False)), w,
+                               lengths if i == 0 else [])
                  for i, w in enumerate(wild_parts)]
         out = found[0]
         for f in found[1:]:
@@ -249,15 +255,10 @@ def filter_customers(customers: DataFrame, term: str = "") -> DataFrame:
 GRAM = 3
 
 
-def _grams(text: Column) -> Column:
-    """Distinct lower-case substrings of length 1..GRAM-1 and GRAM of a text."""
-    s = F.lower(text)
-    parts = []
-    for g in range(1, GRAM + 1):
-        parts.append(F.when(F.length(s) >= g, F.transform(
-            F.sequence(F.lit(1), F.length(s) - g + 1), lambda i: F.substring(s, i, g)))
-            .otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.concat(*parts))
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """Distinct lower-case substrings of the given lengths of a text."""
+    low = F.lower(text)
+    return F.array_distinct(F.concat(*[_pieces(low, g) for g in lengths]))
 
 
 def _code_grams(code: Column) -> Column:
@@ -283,10 +284,13 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
     """
     catalog = sellable_catalog(medicines).select(
         "store_id", "medicine_id", "medicine_name", "barcode")
+    # Piece lengths the codes need: GRAM, or the length of codes shorter than that.
+    lengths = sorted(r[0] for r in scans.where(F.length("code") > 0)
+                     .select(F.least(F.length("code"), F.lit(GRAM))).distinct().collect()) or [GRAM]
     index = catalog.select("store_id", "medicine_id",
                            F.explode(F.array_distinct(F.concat(
-                               _grams(F.col("medicine_name")),
-                               F.coalesce(_grams(F.col("barcode")), F.array().cast("array<string>")))))
+                               _grams(F.col("medicine_name"), lengths),
+                               F.coalesce(_grams(F.col("barcode"), lengths), F.array().cast("array<string>")))))
                            .alias("gram"))
     freq = index.groupBy("store_id", "gram").agg(F.count(F.lit(1)).alias("df"))
     coded = scans.where(F.length("code") > 0)
