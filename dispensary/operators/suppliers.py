@@ -152,3 +152,32 @@ def supplier_restock_plan(forecast: DataFrame, suppliers: DataFrame) -> DataFram
     names = suppliers.select("supplier_id", "supplier_name", "store_id")
     return plan.join(names, "supplier_id", "left").select(
         "supplier_id", "store_id", "supplier_name", "products", "units", "first_stockout")
+
+
+AGE_BUCKETS = ((0, 30), (31, 60), (61, 90))
+
+
+def purchase_payables_aging(purchases: DataFrame, suppliers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid supplier purchases by age, for settling payables.
+
+    Purchases whose status is exactly 'Pending' are summed per supplier id
+    (cost NULL counting 0) into buckets by days from purchase date to
+    ``as_of``: 0-30, 31-60, 61-90 and over 90; undated ones and ones dated
+    after ``as_of`` get their own columns. One partial aggregate per supplier,
+    then a lookup of the supplier's name and store.
+    """
+    age = F.datediff(as_of_date(as_of), F.col("purchase_date"))
+    cost = F.coalesce(F.col("total_cost"), F.lit(0))
+    pending = purchases.where((F.col("payment_status") == F.lit(PENDING)) & F.col("supplier_id").isNotNull())
+    sums = [money_sum(F.when((age >= lo) & (age <= hi), cost)).alias(f"days_{lo}_{hi}")
+            for lo, hi in AGE_BUCKETS]
+    per_supplier = pending.groupBy("supplier_id").agg(
+        money_sum(cost).alias("pending_total"), *sums,
+        money_sum(F.when(age > 90, cost)).alias("over_90"),
+        money_sum(F.when(age < 0, cost)).alias("future_dated"),
+        money_sum(F.when(F.col("purchase_date").isNull(), cost)).alias("undated"),
+        F.min("purchase_date").alias("oldest_purchase"))
+    names = suppliers.select("supplier_id", "supplier_name", "store_id")
+    return per_supplier.join(names, "supplier_id", "left").select(
+        "supplier_id", "store_id", "supplier_name", "pending_total",
+        *[f"days_{lo}_{hi}" for lo, hi in AGE_BUCKETS], "over_90", "future_dated", "undated", "oldest_purchase")

@@ -44,6 +44,12 @@ def supplier_restock_plan(spark: SparkSession, location: str, as_of=DEFAULT_AS_O
     return suppliers.supplier_restock_plan(forecast, t.suppliers)
 
 
+def purchase_payables_aging(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Unpaid ('Pending') supplier purchases per supplier, by age in days at ``as_of``."""
+    t = load_tables(spark, location)
+    return suppliers.purchase_payables_aging(t.purchases, t.suppliers, as_of)
+
+
 def customer_directory(spark: SparkSession, location: str) -> DataFrame:
     """Customer cards with initial and placeholders for missing phone or city."""
     return customers.customer_directory(load_tables(spark, location).customers)
