@@ -75,6 +75,11 @@ def conform_legacy_extracts(spark: SparkSession, extracts: dict[str, DataFrame],
     return rows
 
 
+# Facts laid out in time order in a snapshot, by the column reports filter on.
+TIME_ORDERED = {"invoices": "sale_date", "invoice_items": "sale_date", "notifications": "created_at",
+                "purchases": "purchase_date"}
+
+
 def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Typed read of every table, repeated deliveries dropped, published as one snapshot.
 
@@ -89,7 +94,13 @@ def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = N
     tables = {}
     for name in names:
         raw = read_raw(spark, location, name)
-        tables[name] = raw.dropDuplicates([TABLE_KEYS[name]]) if name in REDELIVERED_TABLES else raw
+        df = raw.dropDuplicates([TABLE_KEYS[name]]) if name in REDELIVERED_TABLES else raw
+        if name in TIME_ORDERED:
+            # Files and row groups then cover narrow time ranges, so date filters of the
+            # reports skip most of them using the Parquet min/max statistics.
+            time_col = TIME_ORDERED[name]
+            df = df.repartitionByRange(F.col(time_col)).sortWithinPartitions(time_col, "store_id")
+        tables[name] = df
     version = store.publish(rewritten=tables)
     rows = []
     for name in names:
