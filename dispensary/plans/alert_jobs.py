@@ -22,7 +22,7 @@ def high_value_alerts(spark: SparkSession, location: str, threshold=HIGH_VALUE_T
     """Alert on high-value invoices and append the alerts to notifications, unread."""
     t = load_tables(spark, location)
     found = alerts.high_value_alerts(t.invoices, threshold)
-    store = VersionedTables(spark, out or job_root(spark, "high_value_alerts"))
+    store = VersionedTables(spark, out or job_root(spark, "high_value_alerts", location))
     base = input_paths(location, ["notifications"])
     fresh = found.join(t.invoices.select("invoice_id", F.col("sale_date").alias("created_at")),
                        "invoice_id").dropDuplicates(["invoice_id"])
@@ -48,7 +48,7 @@ def mark_notifications_read(spark: SparkSession, location: str, ids: DataFrame |
                             out: str | None = None) -> DataFrame:
     """Mark notifications read and publish the updated table."""
     t = load_tables(spark, location)
-    store = VersionedTables(spark, out or job_root(spark, "mark_notifications_read"))
+    store = VersionedTables(spark, out or job_root(spark, "mark_notifications_read", location))
     version = store.publish(rewritten={"notifications": alerts.mark_read(t.notifications, ids)})
     return store.read("notifications", version).select("id", "is_read")
 

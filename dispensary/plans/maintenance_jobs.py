@@ -18,8 +18,8 @@ from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_p
 from dispensary.sources.tables import load_tables
 
 
-def _store(spark, out, job):
-    return VersionedTables(spark, out or job_root(spark, job))
+def _store(spark, out, job, location):
+    return VersionedTables(spark, out or job_root(spark, job, location))
 
 
 def apply_medicine_changes(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -36,7 +36,7 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
     notes = notification_rows(announcements, ["change_id"], max_id(t.notifications, "id"))
     quarantine = t.medicine_changes.dropDuplicates(["change_id"]).join(
         outcomes.where(F.col("outcome") == "rejected").select("change_id", "reason"), "change_id")
-    store = _store(spark, out, "apply_medicine_changes")
+    store = _store(spark, out, "apply_medicine_changes", location)
     version = store.publish(
         rewritten={"medicines": medicines, "medicine_change_outcomes": outcomes,
                    "medicine_change_quarantine": quarantine},
@@ -50,7 +50,7 @@ def delete_suppliers(spark: SparkSession, location: str, ids: DataFrame, out: st
     t = load_tables(spark, location)
     outcome, remaining = maintenance.delete_suppliers(t.suppliers, t.medicines, t.purchases, ids)
     outcome = checkpoint_cut(outcome)
-    store = _store(spark, out, "delete_suppliers")
+    store = _store(spark, out, "delete_suppliers", location)
     store.publish(rewritten={"suppliers": remaining, "supplier_deletions": outcome})
     return outcome
 
@@ -60,7 +60,7 @@ def delete_customers(spark: SparkSession, location: str, ids: DataFrame, out: st
     t = load_tables(spark, location)
     outcome, remaining = maintenance.delete_customers(t.customers, t.invoices, t.invoice_items, ids)
     outcome = checkpoint_cut(outcome)
-    store = _store(spark, out, "delete_customers")
+    store = _store(spark, out, "delete_customers", location)
     store.publish(rewritten={"customers": remaining, "customer_deletions": outcome})
     return outcome
 
@@ -71,7 +71,7 @@ def discard_expired_stock(spark: SparkSession, location: str, as_of=DEFAULT_AS_O
     t = load_tables(spark, location)
     outcome, remaining = maintenance.discard_expired_stock(t.medicines, t.invoice_items, t.purchases, as_of)
     outcome = checkpoint_cut(outcome)
-    store = _store(spark, out, "discard_expired_stock")
+    store = _store(spark, out, "discard_expired_stock", location)
     store.publish(rewritten={"medicines": remaining, "expired_discards": outcome})
     return outcome
 
@@ -81,7 +81,7 @@ def upsert_settings(spark: SparkSession, location: str, changes: DataFrame,
     """Insert or overwrite store settings from a batch of changes."""
     t = load_tables(spark, location)
     settings = maintenance.upsert_settings(t.store_settings, changes)
-    store = _store(spark, out, "upsert_settings")
+    store = _store(spark, out, "upsert_settings", location)
     version = store.publish(rewritten={"store_settings": settings})
     return store.read("store_settings", version).select(
         "store_id", "store_name", "address", "phone", "currency_symbol", "tax_rate", "updated_at")
@@ -104,6 +104,6 @@ def insert_directory_entries(spark: SparkSession, location: str, entries: DataFr
     t = load_tables(spark, location)
     table = getattr(t, kind)
     new_table, rejects = maintenance.insert_directory_entries(table, entries, kind)
-    store = _store(spark, out, f"insert_{kind}")
+    store = _store(spark, out, f"insert_{kind}", location)
     version = store.publish(rewritten={kind: new_table, f"{kind}_entry_rejects": rejects})
     return store.read(f"{kind}_entry_rejects", version)

@@ -15,7 +15,7 @@ def check_constraints(spark: SparkSession, location: str, out: str | None = None
     """Write and return the violation report of the canonical schema."""
     t = load_tables(spark, location)
     report = quality.check_constraints({name: getattr(t, name) for name in quality.CHECKED_TABLES})
-    store = VersionedTables(spark, out or job_root(spark, "check_constraints"))
+    store = VersionedTables(spark, out or job_root(spark, "check_constraints", location))
     version = store.publish(rewritten={"constraint_violations": report})
     return store.read("constraint_violations", version)
 
@@ -24,7 +24,7 @@ def backfill_purchase_costs(spark: SparkSession, location: str, out: str | None
     """Cost never-costed purchases at today's purchase price and publish them."""
     t = load_tables(spark, location)
     filled = quality.backfill_purchase_costs(t.purchases, t.medicines)
-    store = VersionedTables(spark, out or job_root(spark, "backfill_purchase_costs"))
+    store = VersionedTables(spark, out or job_root(spark, "backfill_purchase_costs", location))
     version = store.publish(rewritten={"purchases": filled.drop("backfilled"),
                                        "purchase_backfill": filled.select("purchase_id", "total_cost", "backfilled")})
     return store.read("purchase_backfill", version)
@@ -37,7 +37,7 @@ def backfill_store(spark: SparkSession, location: str, out: str | None = None) -
     tables = {name: getattr(t, name) for name in names}
     empty = t.stores.limit(1).count() == 0
     changed, report = quality.backfill_store(tables, empty)
-    store = VersionedTables(spark, out or job_root(spark, "backfill_store"))
+    store = VersionedTables(spark, out or job_root(spark, "backfill_store", location))
     version = store.publish(rewritten={**changed, "store_backfill": report},
                             base=input_paths(location, names))
     return store.read("store_backfill", version)
@@ -90,7 +90,7 @@ def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = N
     names = list(TABLE_SCHEMAS)
     for name in names:
         check_schema(spark, location, name)
-    store = VersionedTables(spark, out or job_root(spark, "domain_snapshot"))
+    store = VersionedTables(spark, out or job_root(spark, "domain_snapshot", location))
     tables = {}
     for name in names:
         raw = read_raw(spark, location, name)

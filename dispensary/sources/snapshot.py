@@ -14,6 +14,8 @@ same snapshot. One writer per root is assumed.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,12 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
-def job_root(spark: SparkSession, job: str) -> str:
-    """Default output folder of a job under the shared root."""
-    return f"{shared_root(spark)}/dispensary/{job}"
+def job_root(spark: SparkSession, job: str, location: str | None = None) -> str:
+    """Default output folder of a job under the shared root, one per input location."""
+    if location is None:
+        return f"{shared_root(spark)}/dispensary/{job}"
+    key = hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_root(spark)}/dispensary/{job}/{key}"
 
 
 def checkpoint_cut(df: DataFrame) -> DataFrame:
