@@ -29,11 +29,11 @@ def components(edges: DataFrame, cut) -> DataFrame:
         spread = both.join(labels.withColumnRenamed("node", "b"), "b") \
             .groupBy("a").agg(F.min("label").alias("seen"))
         new = labels.join(spread.withColumnRenamed("a", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("seen", "label")).alias("label"))
+            .select("node", F.least("label", F.coalesce("seen", "label")).alias("label"),
+                    (F.coalesce(F.col("seen"), F.col("label")) < F.col("label")).alias("moved"))
         new = cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = new.where("moved").limit(1).count()
+        labels = new.drop("moved")
         if changed == 0:
             break
     return labels
