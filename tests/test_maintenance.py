@@ -135,3 +135,22 @@ def test_mark_read_twice(spark):
     assert rows(alerts.mark_read(once)) == rows(once)
     some = alerts.mark_read(notes, spark.createDataFrame([(2,), (9,)], "id long"))
     assert {r.id: r.is_read for r in some.collect()} == {1: False, 2: True, 3: True}
+
+
+def test_payables_ageing_buckets(spark):
+    from dispensary.operators import suppliers
+    d = dt.date
+    purchases = df(spark, "purchases", [
+        (1, 1, 1, 1, d(2024, 12, 31), D("10.00"), "Pending", 1),   # 1 day old
+        (2, 1, 1, 1, d(2024, 11, 1), None, "Pending", 1),          # 61 days, no cost
+        (3, 1, 1, 1, d(2024, 9, 1), D("5.00"), "Pending", 1),      # over 90 days
+        (4, 1, 1, 1, None, D("2.00"), "Pending", 1),               # undated
+        (5, 1, 1, 1, d(2025, 2, 1), D("3.00"), "Pending", 1),      # dated after the reference day
+        (6, 1, 1, 1, d(2024, 12, 31), D("99.00"), "pending", 1),   # not exactly 'Pending'
+        (7, 1, None, 1, d(2024, 12, 31), D("99.00"), "Pending", 1),
+    ])
+    sup = df(spark, "suppliers", [(1, "Acme", None, None, 1)])
+    row = suppliers.purchase_payables_aging(purchases, sup, dt.date(2025, 1, 1)).first()
+    assert (row.pending_total, row.days_0_30, row.days_61_90, row.over_90, row.undated, row.future_dated) == \
+        (D("20.00"), D("10.00"), D("0.00"), D("5.00"), D("2.00"), D("3.00"))
+    assert row.supplier_name == "Acme" and row.oldest_purchase == d(2024, 9, 1)
