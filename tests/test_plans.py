@@ -24,3 +24,20 @@ def test_per_store_top_k_is_limited_before_the_shuffle(spark):
 def test_scans_read_only_needed_columns(spark):
     plan = _plan(stock_reports.low_stock_list(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<medicine_id:bigint,medicine_name:string,stock:int>" in plan
+
+
+READ_ONLY_REPORTS = [
+    "dashboard_kpis", "monthly_revenue_profit", "daily_sales", "top_products", "sales_report",
+    "list_price_totals", "monthly_list_sales", "low_stock_alerts", "inventory_stats", "expiry_exposure",
+    "supplier_insights", "restock_orders", "customer_order_history", "invoice_receipts", "search_invoices",
+    "filter_catalog", "reconcile_invoice_totals", "store_health_report", "price_carts", "validate_carts",
+    "forecast_restock_demand", "purchase_payables_aging", "alert_digest",
+]
+
+
+def test_reports_run_without_python_evaluation(spark):
+    from tests.registry import job
+    for name in READ_ONLY_REPORTS:
+        plan = _plan(job(name)(spark, data_dir("sf0.001")))
+        for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct"):
+            assert marker not in plan, (name, marker)
