@@ -11,29 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABEL_ROUNDS = 50
-
 
 def components(edges: DataFrame, cut) -> DataFrame:
     """(node, label) where label is the smallest node of the node's component.
 
-    ``edges`` has string columns a and b (undirected). Min-label propagation
-    runs until no label changes; each round is one join and one aggregate,
-    and ``cut`` materialises the labels so the plan does not grow per round.
-    The number of rounds follows the longest shortest path in a component,
-    which is small for these sharing graphs.
+    ``edges`` has columns a and b (undirected, of one type). Every round a node
+    takes the smallest label among its neighbours, and then the label that this
+    label's own node has, so that labels travel ever longer distances and a
+    chain of n nodes settles in about log n rounds. Rounds go on until no label
+    changes. ``cut`` materialises the labels so the plan does not grow.
     """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
-    for _ in range(MAX_LABEL_ROUNDS):
-        spread = both.join(labels.withColumnRenamed("node", "b"), "b") \
-            .groupBy("a").agg(F.min("label").alias("seen"))
-        new = labels.join(spread.withColumnRenamed("a", "node"), "node", "left") \
-            .select("node", F.least("label", F.coalesce("seen", "label")).alias("label"),
-                    (F.coalesce(F.col("seen"), F.col("label")) < F.col("label")).alias("moved"))
-        new = cut(new)
-        changed = new.where("moved").limit(1).count()
-        labels = new.drop("moved")
-        if changed == 0:
-            break
-    return labels
+    both = cut(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
+    loops = edges.select(F.col("a").alias("node")).union(edges.select("b"))
+    labels = cut(loops.distinct().select("node", F.col("node").alias("label")))
+    while True:
+        near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("seen"))
+        nearest = labels.join(near.withColumnRenamed("a", "node"), "node", "left") \
+            .select("node", F.col("label").alias("old"), F.least("label", "seen").alias("label"))
+        onward = labels.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        new = cut(nearest.join(onward, "label")
+                  .select("node", F.least("label", "next").alias("label"),
+                          (F.least("label", "next") < F.col("old")).alias("moved")))
+        labels = new.select("node", "label")
+        if new.where("moved").isEmpty():
+            return labels
