@@ -21,9 +21,9 @@ def components(edges: DataFrame, cut) -> DataFrame:
     chain of n nodes settles in about log n rounds. Rounds go on until no label
     changes. ``cut`` materialises the labels so the plan does not grow.
     """
-    both = cut(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct())
-    loops = edges.select(F.col("a").alias("node")).union(edges.select("b"))
-    labels = cut(loops.distinct().select("node", F.col("node").alias("label")))
+    edges = cut(edges.select("a", "b").distinct())
+    both = edges.union(edges.select("b", "a"))
+    labels = cut(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
     while True:
         near = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("seen"))
         nearest = labels.join(near.withColumnRenamed("a", "node"), "node", "left") \
