@@ -37,8 +37,8 @@ SHARD = ("shard long, n_tokens long, doc_ids array<long>, doc_starts array<long>
 def frequent_pairs(symbols: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs to replace in one round, as sorted (left << 32 | right), and whether a pair starts at each place.
 
-    Every symbol may only begin or only end the chosen pairs, whichever it does
-    more often, so that chosen pairs never overlap and their counts hold.
+    The most frequent pairs are chosen first. A symbol that begins a chosen pair
+    may not end another, so that chosen pairs never overlap and their counts hold.
     """
     keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
     ordered = np.sort(keys)
@@ -51,15 +51,19 @@ def frequent_pairs(symbols: np.ndarray, least_uses: int) -> tuple[np.ndarray, np
     pairs, counts, left, right = pairs[apart], counts[apart], left[apart], right[apart]
     if not len(pairs):
         return pairs, np.zeros(0, dtype=np.int64)
+    begins, ends, chosen = set(), set(), []
+    for i in np.argsort(-counts, kind="stable").tolist():
+        a, b = int(left[i]), int(right[i])
+        if a not in ends and b not in begins:
+            begins.add(a)
+            ends.add(b)
+            chosen.append(i)
+    chosen.sort()
     size = int(symbols.max()) + 1
-    begins = np.bincount(left, counts, size) > np.bincount(right, counts, size)
-    chosen = begins[left] & ~begins[right]
-    if not chosen.any():
-        chosen[np.argmax(counts)] = True
-        begins[:] = False
-        begins[left[chosen]] = True
+    is_begin, is_end = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
+    is_begin[left[chosen]], is_end[right[chosen]] = True, True
     pairs = pairs[chosen]
-    places = np.flatnonzero(begins[symbols[:-1]] & ~begins[symbols[1:]])
+    places = np.flatnonzero(is_begin[symbols[:-1]] & is_end[symbols[1:]])
     at = np.minimum(np.searchsorted(pairs, keys[places]), len(pairs) - 1)
     return pairs, places[pairs[at] == keys[places]]
 
