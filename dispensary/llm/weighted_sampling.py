@@ -23,6 +23,16 @@ PLACES = 64
 MOST_CACHED_TERMS = 100_000
 
 
+def gamma_quantiles(many: int = 1 << 16) -> np.ndarray:
+    """Evenly spaced quantiles of the gamma distribution with shape 2 and scale 1."""
+    x = np.linspace(0, 40, 400_001) ** 2 / 40
+    return np.interp((np.arange(many) + 0.5) / many, 1 - (1 + x) * np.exp(-x), x).astype(np.float32)
+
+
+GAMMA = gamma_quantiles()
+LOG_GAMMA = np.log(GAMMA)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit values (the finalizer of SplitMix64)."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -33,19 +43,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 def samples(words: list[str], weights: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Value and 16-bit sample code of each word (a row) in each place (a column)."""
     seeds = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], dtype=np.uint64)
-    places = np.arange(1, 6 * PLACES, 6, dtype=np.uint64)
-
-    def uniform(nth):
-        drawn = mixed(seeds[:, None] + (places + np.uint64(nth)) * np.uint64(0x9E3779B97F4A7C15))
-        return ((drawn >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) / np.float32(1 << 24)
-
-    r = -np.log(uniform(0) * uniform(1))
-    c = -np.log(uniform(2) * uniform(3))
-    beta = uniform(4)
+    drawn = mixed(seeds[:, None] + np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    r = GAMMA[(drawn & np.uint64(0xFFFF)).astype(np.int64)]
+    log_c = LOG_GAMMA[(drawn >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64)]
+    beta = (drawn >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
     level = np.floor(np.log(np.array(weights, dtype=np.float32))[:, None] / r + beta)
-    value = np.log(c) - r * (level - beta) - r
-    code = mixed(seeds[:, None] + places + (level.astype(np.int64).astype(np.uint64) << np.uint64(20)))
-    return value.astype(np.float32), (code >> np.uint64(48)).astype(">u2")
+    code = (drawn + level.astype(np.int64).astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return log_c - r * (level - beta) - r, (code >> np.uint64(48)).astype(">u2")
 
 
 class Sampler:
