@@ -83,7 +83,8 @@ def parse_changes(changes: DataFrame) -> DataFrame:
            & minimum.isNull())
         | F.coalesce(price < 0, F.lit(False)) | F.coalesce(stock < 0, F.lit(False)))
     return c.select(
-        "change_id", "changed_at", action.alias("action"), "medicine_id", "store_id",
+        "change_id", "changed_at", action.alias("action"),
+        F.when(is_add, F.lit(None)).otherwise(F.col("medicine_id")).alias("medicine_id"), "store_id",
         (~F.coalesce(action.isin(*ACTIONS), F.lit(False))).alias("bad_action"),
         F.when(action == "delete", F.lit(False)).otherwise(F.coalesce(bad_value, F.lit(True)))
         .alias("bad_value"),
@@ -119,7 +120,8 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
     change_rows = parsed.withColumn("node", subject).join(labels, "node").select(
         "label", F.lit("change").alias("kind"), "change_id", "changed_at", "action", "medicine_id",
         "store_id", "barcode", "bad_action", "bad_value", F.lit(False).alias("referenced"))
-    refs = referenced_ids.select("medicine_id").distinct().withColumn("referenced", F.lit(True))
+    deleted = parsed.where(F.col("action") == "delete").select("medicine_id").distinct()
+    refs = referenced_ids.select("medicine_id").join(deleted, "medicine_id", "left_semi").distinct().withColumn("referenced", F.lit(True))
     product_rows = involved.withColumn("node", pnode).join(labels, "node") \
         .join(refs, "medicine_id", "left").select(
             "label", F.lit("product").alias("kind"), F.lit(None).cast("long").alias("change_id"),

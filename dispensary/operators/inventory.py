@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.expressions import label_or, min_stock, money_sum, ymd
+from dispensary.functions.lines import distinct_items
 from dispensary.functions.ranking import top_k, top_k_per_group
 
 FIXED_LOW_STOCK = 20
@@ -69,6 +70,25 @@ def inventory_stats(medicines: DataFrame) -> DataFrame:
         money_sum(F.col("stock") * F.col("purchase_price")).alias("value"))
 
 
+def stock_reconciliation(medicines: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Per product, current stock against units purchased minus units sold.
+
+    Less on the shelf than the records explain is 'shrinkage', more is a
+    'missed_delivery'; unknown stock has no finding. Opening stock counts as 0.
+    """
+    def units(rows, name):
+        return rows.where(F.col("medicine_id").isNotNull()).groupBy("medicine_id") \
+            .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias(name))
+
+    sold = distinct_items(items, ["medicine_id", "quantity"])
+    joined = medicines.select("medicine_id", "store_id", "stock") \
+        .join(units(purchases, "purchased"), "medicine_id", "left").join(units(sold, "sold"), "medicine_id", "left") \
+        .fillna(0, ["purchased", "sold"]).withColumn("expected", F.col("purchased") - F.col("sold")) \
+        .withColumn("gap", F.col("stock") - F.col("expected"))
+    return joined.withColumn("finding", F.when(F.col("gap") < 0, "shrinkage")
+                             .when(F.col("gap") > 0, "missed_delivery").when(F.col("gap") == 0, "match"))
+
+
 def inventory_by_status(medicines: DataFrame) -> DataFrame:
     """Membership of each product in the 'all', 'low' (1-19) and 'out' tabs."""
     stock = F.col("stock")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.ids import assign_ids, max_id
 from dispensary.operators.expiry import expiry_buckets
 from dispensary.schemas import DEFAULT_CURRENCY, DEFAULT_TAX_RATE
+from dispensary.sources.tables import first_delivery
 
 
 def guarded_delete(table: DataFrame, key: str, requested: DataFrame,
@@ -122,31 +123,33 @@ def attach_user_store(records: DataFrame, admins: DataFrame) -> DataFrame:
     return distinct.join(logins, ["kind", "key"], "left").select("kind", "key", "admin_id", "store_id", "role")
 
 
-DIRECTORY_LIMITS = {
-    "suppliers": {"supplier_name": 100, "phone": 15, "city": 50},
-    "customers": {"customer_name": 100, "phone": 15, "city": 50},
-}
-DIRECTORY_REQUIRED = {"suppliers": ["supplier_name"], "customers": []}
-DIRECTORY_KEYS = {"suppliers": "supplier_id", "customers": "customer_id"}
+MOST_CHARS = {"name": 100, "phone": 15, "city": 50}
+DIRECTORY_TABLES = {"supplier": "suppliers", "customer": "customers"}
 
 
-def insert_directory_entries(table: DataFrame, entries: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Add supplier or customer rows; repeated names are allowed.
+def check_directory_entries(entries: DataFrame, stores: DataFrame) -> DataFrame:
+    """Distinct entries with the first reason to reject them, NULL for good ones.
 
-    ``entries`` has entry_id, store_id and the text columns of the table.
-    Rows missing a required value or over a length limit are returned as
-    rejects with a reason; the others get new ids and are appended.
+    An entry must be a supplier or a customer, belong to a known store or to
+    none, and keep the length limits; a supplier needs a name.
     """
-    key = DIRECTORY_KEYS[kind]
-    reason = None
-    for col in DIRECTORY_REQUIRED[kind]:
-        cond = F.col(col).isNull() | (F.trim(F.col(col)) == "")
-        reason = F.when(cond, F.lit(f"missing_{col}")) if reason is None else reason.when(cond, F.lit(f"missing_{col}"))
-    for col, limit in DIRECTORY_LIMITS[kind].items():
-        cond = F.length(F.col(col)) > limit
-        reason = F.when(cond, F.lit(f"too_long_{col}")) if reason is None else reason.when(cond, F.lit(f"too_long_{col}"))
-    checked = entries.withColumn("reason", reason)
-    rejects = checked.where(F.col("reason").isNotNull())
-    good = assign_ids(checked.where(F.col("reason").isNull()), ["entry_id"], F.lit(max_id(table, key)), key)
-    added = good.select(*table.columns)
-    return table.unionByName(added), rejects
+    known = stores.select("store_id", F.lit(True).alias("known"))
+    no_name = F.coalesce(F.trim("name"), F.lit("")) == ""
+    reason = F.when(~F.coalesce(F.col("kind").isin(*DIRECTORY_TABLES), F.lit(False)), F.lit("unknown_kind")) \
+        .when((F.col("kind") == "supplier") & no_name, F.lit("missing_name"))
+    for col, limit in MOST_CHARS.items():
+        reason = reason.when(F.char_length(col) > limit, F.lit(f"too_long_{col}"))
+    reason = reason.when(F.col("store_id").isNotNull() & F.col("known").isNull(), F.lit("unknown_store"))
+    return first_delivery(entries, "entry_id").join(F.broadcast(known), "store_id", "left") \
+        .withColumn("reason", reason).drop("known")
+
+
+def insert_directory_entries(table: DataFrame, checked: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(new rows of ``table``, entry_id and new_id of each): the good entries of a kind, with new ids.
+
+    Repeated names are allowed; ids go on from the table's largest.
+    """
+    key = f"{kind}_id"
+    good = assign_ids(checked.where((F.col("kind") == kind) & F.col("reason").isNull()), ["entry_id"],
+                      F.lit(max_id(table, key)), key).withColumnRenamed("name", f"{kind}_name")
+    return good.select(*table.columns), good.select("entry_id", F.col(key).alias("new_id"))

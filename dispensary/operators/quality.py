@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.functions.lines import distinct_items
@@ -159,33 +159,47 @@ SETTING_KEYS = ["store_name", "address", "phone", "currency_symbol", "tax_rate"]
 
 
 def settings_from_key_values(kv: DataFrame) -> DataFrame:
-    """Wide settings rows (one per store) from (setting_key, setting_value, store_id) rows."""
-    present = kv.where(F.col("setting_key").isin(*SETTING_KEYS))
-    wide = present.groupBy("store_id").pivot("setting_key", SETTING_KEYS).agg(F.max("setting_value"))
-    return wide
+    """Wide settings rows, one per store, from (record_id, setting_key, setting_value, store_id) rows.
 
-
-def conform_table(df: DataFrame, table: str, id_col_from=None) -> DataFrame:
-    """Bring an extract of ``table`` to the canonical columns and types.
-
-    Known legacy columns are renamed, present columns are cast (values that do
-    not convert become NULL rather than failing), and canonical columns that
-    are missing entirely take their default, or NULL when they have none.
-    Existing NULLs are left alone.
+    Of a key saved twice the later record counts. A key that a store never
+    saved takes its default; an id is given in the order of the stores.
+    """
+    saved = kv.where(F.col("setting_key").isin(*SETTING_KEYS) & F.col("store_id").isNotNull())
+    wide = saved.groupBy("store_id").agg(*[
+        F.max_by(F.struct("setting_value"), F.when(F.col("setting_key") == key, F.col("record_id"))).alias(key)
+        for key in SETTING_KEYS])
+    defaults = COLUMN_DEFAULTS["store_settings"]
+    columns = [F.when(F.col(key).isNotNull(), F.col(key)["setting_value"]).otherwise(F.lit(defaults.get(key))).alias(key)
+               for key in SETTING_KEYS]
+    # One row per store, so that a single task can number them.
+    return wide.select(F.row_number().over(Window.orderBy("store_id")).cast("long").alias("id"), "store_id", *columns)
+
+
+def conform_table(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """(canonical rows, rejects) of an extract of ``table``.
+
+    Known legacy columns are renamed, present columns are cast, and canonical
+    columns that are missing entirely take their default, or NULL when they have
+    none. Existing NULLs are left alone. A row with a value that does not convert
+    is a reject: its key and the columns at fault.
     """
     for old, new in LEGACY_RENAMES.get(table, {}).items():
         if old in df.columns and new not in df.columns:
             df = df.withColumnRenamed(old, new)
-    defaults = COLUMN_DEFAULTS.get(table, {})
-    cols = []
+    defaults, cols, faults = COLUMN_DEFAULTS.get(table, {}), [], []
     for field in TABLE_SCHEMAS[table].fields:
         if field.name in df.columns:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        elif field.name in defaults:
-            cols.append(F.lit(defaults[field.name]).try_cast(field.dataType).alias(field.name))
+            given = F.when(F.trim(F.col(field.name).cast("string")) != "", F.col(field.name)) \
+                if field.dataType.typeName() != "string" else F.col(field.name)
+            cast = given.try_cast(field.dataType)
+            faults.append(F.when(given.isNotNull() & cast.isNull(), F.lit(field.name)))
+            cols.append(cast.alias(field.name))
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            cols.append(F.lit(defaults.get(field.name)).try_cast(field.dataType).alias(field.name))
+    checked = df.select(*cols, F.array_compact(F.array(*faults)).alias("_faults"))
+    key = TABLE_SCHEMAS[table].fieldNames()[0]
+    return (checked.where(F.size("_faults") == 0).drop("_faults"),
+            checked.where(F.size("_faults") > 0).select(F.col(key).alias("key"), F.col("_faults").alias("columns")))
 
 
 def reconcile_invoice_totals(invoices: DataFrame, items: DataFrame) -> DataFrame:

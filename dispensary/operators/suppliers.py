@@ -14,6 +14,7 @@ from dispensary.functions.ranking import top_k_per_group
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 PENDING = "Pending"
+FORESEEABLE_DAYS = 3650  # no stock-out date is given for stock that lasts longer
 
 
 def supplier_insights(suppliers: DataFrame, purchases: DataFrame, k: int = 5) -> DataFrame:
@@ -133,11 +134,16 @@ def forecast_restock_demand(items: DataFrame, medicines: DataFrame, as_of=DEFAUL
         F.round("mean_daily_units", 4).alias("mean_daily_units"),
         F.round("trend_per_day", 4).alias("trend_per_day"),
         F.round("daily_demand", 4).alias("daily_demand"),
-        F.when(days_left.isNotNull(), F.date_add(today, F.least(days_left, F.lit(36500)).cast("int")))
+        F.when(days_left < FORESEEABLE_DAYS, F.date_add(today, days_left.cast("int")))
         .alias("stockout_date"),
         F.greatest(F.lit(0), F.ceil(need)).cast("long").alias("reorder_quantity"))
 
 
+def supplier_directory(suppliers: DataFrame) -> DataFrame:
+    """Every supplier with its contact details, as stored."""
+    return suppliers.select("supplier_id", "store_id", "supplier_name", "phone", "city")
+
+
 def supplier_restock_plan(forecast: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Suggested order per supplier: products to reorder, total units and the first predicted stock-out.
 

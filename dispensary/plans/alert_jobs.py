@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 from dispensary.functions.ids import max_id
 from dispensary.operators import alerts
 from dispensary.operators.alerts import DEFAULT_AS_OF, HIGH_VALUE_THRESHOLD
-from dispensary.sources.snapshot import VersionedTables, input_paths, job_root
+from dispensary.sources.snapshot import VersionedTables, input_sources, job_root
 from dispensary.sources.tables import load_tables
 
 
 def high_value_alerts(spark: SparkSession, location: str, threshold=HIGH_VALUE_THRESHOLD,
-                      out: str | None = None) -> DataFrame:
-    """Alert on high-value invoices and append the alerts to notifications, unread."""
+                      out: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Alert on high-value invoices and append the alerts to notifications, unread.
+
+    An alert has its invoice's time, or ``as_of`` if the invoice has none.
+    """
     t = load_tables(spark, location)
     found = alerts.high_value_alerts(t.invoices, threshold)
     store = VersionedTables(spark, out or job_root(spark, "high_value_alerts", location))
-    base = input_paths(location, ["notifications"])
-    fresh = found.join(t.invoices.select("invoice_id", F.col("sale_date").alias("created_at")),
-                       "invoice_id").dropDuplicates(["invoice_id"])
+    base = input_sources(spark, location, ["notifications"])
+    times = t.invoices.where(F.col("total_amount") >= F.lit(threshold)).groupBy("invoice_id").agg(
+        F.coalesce(F.min("sale_date"), F.lit(as_of).cast("timestamp_ntz")).alias("created_at"))
+    fresh = found.join(times, "invoice_id")
     rows = alerts.notification_rows(fresh, ["invoice_id"],
                                     max_id(t.notifications, "id"))
     version = store.publish(rewritten={"high_value_alerts": found},

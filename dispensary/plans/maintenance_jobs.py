@@ -14,8 +14,8 @@ from dispensary.functions.ids import max_id
 from dispensary.operators import catalog_changes, maintenance
 from dispensary.operators.alerts import notification_rows
 from dispensary.operators.expiry import DEFAULT_AS_OF
-from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_paths, job_root
-from dispensary.sources.tables import load_tables
+from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_sources, job_root
+from dispensary.sources.tables import load_tables, table_path
 
 
 def _store(spark, out, job, location):
@@ -41,7 +41,7 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
         rewritten={"medicines": medicines, "medicine_change_outcomes": outcomes,
                    "medicine_change_quarantine": quarantine},
         appended={"notifications": notes},
-        base=input_paths(location, ["medicines", "notifications"]))
+        base=input_sources(spark, location, ["medicines", "notifications"]))
     return store.read("medicine_change_outcomes", version)
 
 
@@ -98,12 +98,17 @@ def attach_user_store(spark: SparkSession, location: str, records: DataFrame) ->
     return maintenance.attach_user_store(records, load_tables(spark, location).admins)
 
 
-def insert_directory_entries(spark: SparkSession, location: str, entries: DataFrame, kind: str,
-                             out: str | None = None) -> DataFrame:
-    """Append new suppliers or customers; returns the rejected entries with their reason."""
+def insert_directory_entries(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Register the waiting suppliers and customers; per entry, its new id or the reason it was rejected."""
     t = load_tables(spark, location)
-    table = getattr(t, kind)
-    new_table, rejects = maintenance.insert_directory_entries(table, entries, kind)
-    store = _store(spark, out, f"insert_{kind}", location)
-    version = store.publish(rewritten={kind: new_table, f"{kind}_entry_rejects": rejects})
-    return store.read(f"{kind}_entry_rejects", version)
+    entries = spark.read.parquet(table_path(location, "directory_entries"))
+    checked = checkpoint_cut(maintenance.check_directory_entries(entries, t.stores))
+    appended, ids = {}, None
+    for kind, table in maintenance.DIRECTORY_TABLES.items():
+        appended[table], new = maintenance.insert_directory_entries(getattr(t, table), checked, kind)
+        ids = new if ids is None else ids.unionByName(new)
+    outcome = checked.join(ids, "entry_id", "left").select("entry_id", "kind", "store_id", "new_id", "reason")
+    store = _store(spark, out, "insert_directory_entries", location)
+    version = store.publish(rewritten={"directory_outcomes": outcome}, appended=appended,
+                            base=input_sources(spark, location, list(appended)))
+    return store.read("directory_outcomes", version)

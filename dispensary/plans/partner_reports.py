@@ -15,6 +15,11 @@ def supplier_insights(spark: SparkSession, location: str, k: int = 5) -> DataFra
     return suppliers.supplier_insights(t.suppliers, t.purchases, k)
 
 
+def supplier_directory(spark: SparkSession, location: str) -> DataFrame:
+    """Every registered supplier with its contact details."""
+    return suppliers.supplier_directory(load_tables(spark, location).suppliers)
+
+
 def supplier_count(spark: SparkSession, location: str) -> DataFrame:
     """Registered suppliers per store."""
     return suppliers.supplier_count(load_tables(spark, location).suppliers)

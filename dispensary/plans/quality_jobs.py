@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dispensary.operators import quality
 from dispensary.schemas import REDELIVERED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
-from dispensary.sources.snapshot import VersionedTables, input_paths, job_root
-from dispensary.sources.tables import check_schema, load_tables, read_raw
+from dispensary.sources.snapshot import VersionedTables, input_sources, job_root
+from dispensary.sources.tables import check_schema, load_tables, read_raw, table_path
 
 
 def check_constraints(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def backfill_store(spark: SparkSession, location: str, out: str | None = None) -
     changed, report = quality.backfill_store(tables, empty)
     store = VersionedTables(spark, out or job_root(spark, "backfill_store", location))
     version = store.publish(rewritten={**changed, "store_backfill": report},
-                            base=input_paths(location, names))
+                            base=input_sources(spark, location, names))
     return store.read("store_backfill", version)
 
 
@@ -49,30 +49,30 @@ def reconcile_invoice_totals(spark: SparkSession, location: str) -> DataFrame:
     return quality.reconcile_invoice_totals(t.invoices, t.invoice_items)
 
 
-def conform_legacy_extracts(spark: SparkSession, extracts: dict[str, DataFrame],
-                            out: str | None = None) -> DataFrame:
-    """Conform old-shape extracts and report, per table, rows and the columns that were added.
+def conform_legacy_extracts(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Bring the older system's suppliers, settings and sale lines to the canonical schema.
 
-    ``extracts`` maps a canonical table name to its old extract; key/value
-    settings (setting_key, setting_value, store_id) are pivoted first.
+    Returns, per table, the rows conformed, the rows rejected for values that do
+    not convert, and the columns that the extract lacked.
     """
-    conformed = {}
-    report = []
+    records = spark.read.parquet(table_path(location, "legacy_records"))
+    suppliers = records.where(F.col("kind") == "supplier").select(
+        F.col("record_id").alias("supplier_id"), "supplier_name", "contact_person", "phone", "email", "address", "store_id")
+    extracts = {
+        "suppliers": suppliers,
+        "store_settings": quality.settings_from_key_values(records.where(F.col("kind") == "setting")),
+        "invoice_items": spark.read.parquet(table_path(location, "legacy_sales")).dropDuplicates(["sale_id"]),
+    }
+    conformed, report = {}, []
     for name, df in extracts.items():
-        source = quality.settings_from_key_values(df) if "setting_key" in df.columns else df
-        renamed = set(quality.LEGACY_RENAMES.get(name, {}).values())
-        missing = [f for f in TABLE_SCHEMAS[name].fieldNames() if f not in source.columns and f not in renamed]
-        conformed[name] = quality.conform_table(source, name)
-        report.append((name, sorted(missing)))
-    store = VersionedTables(spark, out or job_root(spark, "conform_legacy_extracts"))
-    version = store.publish(rewritten=conformed)
-    rows = None
-    for name, missing in report:
-        r = store.read(name, version).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table_name"), "rows",
-            F.array(*[F.lit(m) for m in missing]).cast("array<string>").alias("added_columns"))
-        rows = r if rows is None else rows.unionByName(r)
-    return rows
+        present = {quality.LEGACY_RENAMES.get(name, {}).get(c, c) for c in df.columns}
+        report.append((name, [f for f in TABLE_SCHEMAS[name].fieldNames() if f not in present]))
+        conformed[name], conformed[f"{name}_rejects"] = quality.conform_table(df, name)
+    store = VersionedTables(spark, out or job_root(spark, "conform_legacy_extracts", location))
+    version = store.publish(rewritten=conformed, once=["invoice_items"])
+    rows = [(name, store.read(name, version).count(), store.read(f"{name}_rejects", version).count(), missing)
+            for name, missing in report]
+    return spark.createDataFrame(rows, "table_name string, rows long, rejected long, added_columns array<string>")
 
 
 # Facts laid out in time order in a snapshot, by the column reports filter on.
@@ -99,9 +99,9 @@ def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = N
             # Files and row groups then cover narrow time ranges, so date filters of the
             # reports skip most of them using the Parquet min/max statistics.
             time_col = TIME_ORDERED[name]
-            df = df.repartitionByRange(F.col(time_col)).sortWithinPartitions(time_col, "store_id")
+            df = df.repartitionByRange(F.col(time_col), TABLE_KEYS[name]).sortWithinPartitions(time_col, "store_id")
         tables[name] = df
-    version = store.publish(rewritten=tables)
+    version = store.publish(rewritten=tables, once=REDELIVERED_TABLES)
     rows = []
     for name in names:
         read = read_raw(spark, location, name).count()

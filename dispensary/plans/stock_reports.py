@@ -63,3 +63,9 @@ def expiry_buckets(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> D
 def expiry_exposure(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per store value at cost of expired and critical stock, and bucket counts."""
     return expiry.expiry_exposure(load_tables(spark, location).medicines, as_of)
+
+
+def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Per product, stock on the shelf against what purchases and sales explain."""
+    t = load_tables(spark, location)
+    return inventory.stock_reconciliation(t.medicines, t.purchases, t.invoice_items)

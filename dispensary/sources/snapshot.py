@@ -15,6 +15,8 @@ same snapshot. One writer per root is assumed.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,14 @@ from dispensary.schemas import TABLE_SCHEMAS
 from dispensary.sources.tables import table_path
 
 MANIFEST_DIR = "_manifests"
+MANIFEST = "version long, table_name string, paths array<string>, once boolean"
+
+
+class Source(NamedTuple):
+    """Where a table's rows lie, and whether each of them is there once only."""
+
+    paths: list[str]
+    once: bool = False
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -67,7 +77,7 @@ class VersionedTables:
     def _versions(self) -> list[int]:
         """Published version numbers, from the manifest folder listing alone (no file is read)."""
         try:
-            files = self.spark.read.json(f"{self.root}/{MANIFEST_DIR}").inputFiles()
+            files = self.spark.read.schema(MANIFEST).json(f"{self.root}/{MANIFEST_DIR}").inputFiles()
         except AnalysisException:
             return []
         found = set()
@@ -77,8 +87,8 @@ class VersionedTables:
                     found.add(int(part[2:]))
         return sorted(found)
 
-    def _manifest(self, version: int | None) -> tuple[int | None, dict[str, list[str]]]:
-        """(version, table files) of a published version, the latest by default.
+    def _manifest(self, version: int | None) -> tuple[int | None, dict[str, Source]]:
+        """(version, tables) of a published version, the latest by default.
 
         Only the wanted version's manifest file is read.
         """
@@ -88,19 +98,24 @@ class VersionedTables:
                 return None, {}
             version = versions[-1]
         try:
-            m = self.spark.read.schema("version long, table_name string, paths array<string>") \
+            m = self.spark.read.schema(MANIFEST) \
                 .json(f"{self.root}/{MANIFEST_DIR}/v={version:08d}")
         except AnalysisException:
             return None, {}
-        rows = m.select("table_name", "paths").collect()
-        return version, {r["table_name"]: list(r["paths"]) for r in rows}
+        rows = m.select("table_name", "paths", "once").collect()
+        return version, {r["table_name"]: Source(list(r["paths"]), bool(r["once"])) for r in rows}
+
+    def sources(self, version: int | None = None) -> dict[str, Source] | None:
+        """The tables of a published version (the latest by default); None where none is published."""
+        found, tables = self._manifest(version)
+        return None if found is None else tables
 
     def latest_version(self) -> int | None:
         return self._manifest(None)[0]
 
     def paths(self, version: int | None = None) -> dict[str, list[str]]:
         """Files of each table in a published version (the latest by default)."""
-        return self._manifest(version)[1]
+        return {name: source.paths for name, source in self._manifest(version)[1].items()}
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         paths = self.paths(version).get(name)
@@ -111,12 +126,14 @@ class VersionedTables:
 
     def publish(self, rewritten: dict[str, DataFrame] | None = None,
                 appended: dict[str, DataFrame] | None = None,
-                base: dict[str, list[str]] | None = None, version: int | None = None) -> int:
+                base: dict[str, Source] | None = None, version: int | None = None,
+                once: Iterable[str] = ()) -> int:
         """Write a new version and publish it; returns the version number.
 
         ``rewritten`` tables replace their previous files, ``appended`` ones
         add files to them; other tables of ``base`` (default: the latest
-        version) carry over unchanged. A stream passes its micro-batch id as
+        version) carry over unchanged. ``once`` names rewritten tables that hold
+        each row once; others are what they were. A stream passes its micro-batch id as
         ``version`` so that a replayed batch can see it was already published.
         """
         latest, current = self._manifest(None)
@@ -128,19 +145,20 @@ class VersionedTables:
         for name, df in (rewritten or {}).items():
             path = f"{data}/{name}"
             df.write.mode("overwrite").parquet(path)
-            current[name] = [path]
+            current[name] = Source([path], name in once or (name in current and current[name].once))
         for name, df in (appended or {}).items():
             path = f"{data}/{name}"
             df.write.mode("overwrite").parquet(path)
-            current[name] = [*current.get(name, []), path]
+            before = current.get(name, Source([], True))
+            current[name] = Source([*before.paths, path], before.once)
         manifest = self.spark.createDataFrame(
-            [(version, name, paths) for name, paths in sorted(current.items())],
-            "version long, table_name string, paths array<string>")
+            [(version, name, *source) for name, source in sorted(current.items())], MANIFEST)
         manifest.coalesce(1).write.mode("overwrite").json(
             f"{self.root}/{MANIFEST_DIR}/v={version:08d}")
         return version
 
 
-def input_paths(location: str, names) -> dict[str, list[str]]:
-    """Manifest entries for tables read straight from an input location."""
-    return {name: [table_path(location, name)] for name in names}
+def input_sources(spark: SparkSession, location: str, names) -> dict[str, Source]:
+    """Where the tables of an input location lie: a snapshot's own files, or the location's folders."""
+    published = VersionedTables(spark, location).sources() or {}
+    return {name: published.get(name) or Source([table_path(location, name)]) for name in names}

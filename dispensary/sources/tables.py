@@ -78,7 +78,7 @@ class Tables:
     snapshot (see ``sources.snapshot``), whose latest version is read. Feeds
     that may redeliver rows come back with their copies from raw folders;
     operators collapse them with ``first_delivery`` once they have pruned and
-    filtered. A snapshot holds them de-duplicated already, and says so. With
+    filtered. A snapshot says which of its tables hold each row once. With
     a ``store_id`` every table that has a store column is restricted to that
     store, and the filter reaches the Parquet scan.
     """
@@ -90,16 +90,15 @@ class Tables:
         self.location = location
         self.store_id = store_id
         self._cache: dict[str, DataFrame] = {}
-        version, paths = VersionedTables(spark, location)._manifest(None)
-        self._snapshot = paths if version is not None else None
+        self._snapshot = VersionedTables(spark, location).sources()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             if self._snapshot is not None and name in self._snapshot:
-                df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*self._snapshot[name])
-                if name in REDELIVERED_TABLES:
+                df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*self._snapshot[name].paths)
+                if name in REDELIVERED_TABLES and self._snapshot[name].once:
                     df = mark_unique(df, TABLE_KEYS[name])
             else:
                 df = read_raw(self.spark, self.location, name)

@@ -71,14 +71,22 @@ def test_attach_user_store_exact_match(spark):
 
 
 def test_insert_directory_entries(spark):
-    table = df(spark, "suppliers", [(7, "Old", None, None, 1)])
+    suppliers, customers = df(spark, "suppliers", [(7, "Old", None, None, 1)]), df(spark, "customers", [])
+    stores = df(spark, "stores", [(1, "One", None, None, True)])
     entries = spark.createDataFrame(
-        [(1, "Acme", "555", "Pune", 1), (2, "Acme", "555", "Pune", 2), (3, "", None, None, 1),
-         (4, "X" * 101, None, None, 1), (5, "Tall", "5" * 16, None, 1)],
-        "entry_id long, supplier_name string, phone string, city string, store_id long")
-    new, rejects = maintenance.insert_directory_entries(table, entries, "suppliers")
-    assert sorted(r.entry_id for r in rejects.collect()) == [3, 4, 5]
-    assert sorted(r.supplier_id for r in new.collect()) == [7, 8, 9]
+        [(1, "supplier", "Acme", "555", "Pune", 1), (2, "supplier", "Acme", "555", "Pune", None),
+         (3, "supplier", "", None, None, 1), (4, "customer", "X" * 101, None, None, 1), (5, "customer", None, None, None, 1),
+         (6, "courier", "C", None, None, 1), (7, "customer", "D", "5" * 16, None, 1), (8, "customer", "E", None, None, 9),
+         (1, "supplier", "Acme", "555", "Pune", 1)],
+        "entry_id long, kind string, name string, phone string, city string, store_id long")
+    checked = maintenance.check_directory_entries(entries, stores)
+    assert {r.entry_id: r.reason for r in checked.collect()} == {
+        1: None, 2: None, 3: "missing_name", 4: "too_long_name", 5: None, 6: "unknown_kind", 7: "too_long_phone",
+        8: "unknown_store"}
+    new, ids = maintenance.insert_directory_entries(suppliers, checked, "supplier")
+    assert sorted(r.supplier_id for r in new.collect()) == [8, 9]
+    assert {r.entry_id for r in ids.collect()} == {1, 2}
+    assert [r.customer_id for r in maintenance.insert_directory_entries(customers, checked, "customer")[0].collect()] == [1]
 
 
 def test_backfill_store_both_branches(spark):
@@ -99,32 +107,38 @@ def test_conform_round_trip(spark):
     suppliers = spark.createDataFrame([(1, "A", "555", "Pune", "Raj", "a@x.test", 1)],
                                       "supplier_id long, supplier_name string, phone string, address string, "
                                       "contact_person string, email string, store_id long")
-    got = quality.conform_table(suppliers, "suppliers").collect()[0]
+    got = quality.conform_table(suppliers, "suppliers")[0].collect()[0]
     assert tuple(got) == (1, "A", "555", "Pune", 1)
     sales = spark.createDataFrame([(5, 9, 2, TS, D("4.00"), "Cash", 1)],
                                   "sale_id long, medicine_id long, quantity int, sale_date timestamp_ntz, "
                                   "total_amount decimal(10,2), payment_mode string, store_id long")
-    line = quality.conform_table(sales, "invoice_items").collect()[0]
+    line = quality.conform_table(sales, "invoice_items")[0].collect()[0]
     assert (line.sale_id, line.sale_date, line.invoice_id, line.price_per_unit) == (5, TS.date(), None, None)
-    kv = spark.createDataFrame([("store_name", "One", 1), ("tax_rate", "5.5", 1), ("phone", "9", 2)],
-                               "setting_key string, setting_value string, store_id long")
-    wide = {r.store_id: r for r in quality.conform_table(quality.settings_from_key_values(kv),
-                                                          "store_settings").collect()}
-    assert wide[1].tax_rate == D("5.50") and wide[1].currency_symbol is None and wide[2].phone == "9"
-    no_currency = quality.conform_table(spark.createDataFrame([(1,)], "store_id long"), "store_settings").first()
-    assert no_currency.currency_symbol == "₹" and no_currency.tax_rate == D("18.00")
-
-
-def test_build_carts_matches_fold(spark):
+    kv = spark.createDataFrame(
+        [(1, "store_name", "One", 1), (2, "tax_rate", "9", 1), (3, "tax_rate", "5.5", 1), (4, "phone", None, 2),
+         (5, "tax_rate", "18%", 3), (6, "theme", "dark", 4)],
+        "record_id long, setting_key string, setting_value string, store_id long")
+    good, bad = quality.conform_table(quality.settings_from_key_values(kv), "store_settings")
+    wide = {r.store_id: r for r in good.collect()}
+    assert set(wide) == {1, 2} and wide[1].tax_rate == D("5.50") and wide[1].currency_symbol == "₹"
+    assert wide[2].phone is None and wide[2].tax_rate == D("18.00") and {wide[1].id, wide[2].id} == {1, 2}
+    assert [(r.key, r.columns) for r in bad.collect()] == [(3, ["tax_rate"])]
+
+
+def test_build_carts_folds_edits_in_order(spark):
     meds = df(spark, "medicines", [(1, "A", None, D("1"), 5, None, None, None, None, None, None, 1),
-                                   (2, "B", None, D("1"), 1, None, None, None, None, None, None, 1)])
-    edits = spark.createDataFrame(
-        [(1, 1, 1, 1, "add", 2), (1, 1, 2, 1, "add", 3), (1, 1, 3, 1, "add", 1), (1, 1, 4, 2, "add", 2),
-         (1, 1, 5, 2, "add", 1), (2, 1, 1, 1, "set", 4), (2, 1, 2, 1, "remove", 0), (3, 2, 1, 1, "add", 1)],
-        "cart_id long, store_id long, seq long, medicine_id long, op string, quantity int")
-    got = {(r.cart_id, r.medicine_id): r.quantity for r in checkout.build_carts(edits, meds).collect()}
-    # cart 1: product 1 reaches 5 (the third add would exceed stock), product 2's first add exceeds stock.
-    assert got == {(1, 1): 5, (1, 2): 1}
+                                   (2, "B", None, D("1"), 1, None, None, None, None, None, None, 1),
+                                   (3, "C", None, D("1"), None, None, None, None, None, None, None, 1)])
+    edits = [
+        (1, 1, 1, "add", 1, 2), (2, 1, 1, "add", 1, 3), (3, 1, 1, "add", 1, 1), (4, 1, 1, "add", 2, 2),
+        (5, 1, 1, "add", 2, 1), (6, 1, 1, "add", 2, 2147483647), (7, 1, 1, "add", 3, 1),
+        (8, 2, 1, "add", 1, 4), (9, 2, 1, "remove", 1, None), (10, 2, 1, "change", 1, 2),
+        (11, 3, 2, "add", 1, 1), (12, 4, 1, "add", 1, 5), (13, 4, 1, "clear", None, None), (14, 4, 1, "add", 1, 3),
+        (15, 4, 1, "change", 1, -1), (16, 4, 1, "change", 1, 9), (17, 5, 1, "add", 1, 2), (18, 5, 1, "change", 1, -7)]
+    table = spark.createDataFrame(edits + edits[:2], "edit_id long, cart_id long, store_id long, action string, "
+                                                     "medicine_id long, quantity int")
+    got = {(r.cart_id, r.medicine_id): r.quantity for r in checkout.build_carts(table, meds).collect()}
+    assert got == {(1, 1): 5, (1, 2): 1, (4, 1): 2}
 
 
 def test_mark_read_twice(spark):
