@@ -95,7 +95,15 @@ def fingerprints(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def kernel():
         sampler = Sampler()
-        return lambda *texts: [sampler(t) for t in texts]
+
+        def compute(*texts):
+            found = [[] for _ in texts]
+            for start in range(0, len(texts[0]), 256):  # a row's texts often share words
+                for made, column in zip(found, texts):
+                    made.extend(sampler(column[start:start + 256]))
+            return found
+
+        return compute
 
     made = [f"made{i}" for i in range(len(columns))]
     found = annotate(df, list(columns), ", ".join(f"{m} string" for m in made), [pa.string()] * len(made), kernel, 8 << 20)
