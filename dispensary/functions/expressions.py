@@ -18,10 +18,6 @@ def total_money(c: Column) -> Column:
     return c.cast(TOTAL_MONEY)
 
 
-def line_money(c: Column) -> Column:
-    return c.cast(LINE_MONEY)
-
-
 def money_sum(c: Column, zero_when_empty: bool = True) -> Column:
     """SUM in DECIMAL(38,2); NULL terms add nothing, an empty sum is 0 or NULL."""
     s = F.sum(c)
@@ -30,8 +26,9 @@ def money_sum(c: Column, zero_when_empty: bool = True) -> Column:
     return total_money(s)
 
 
-def blank_to_null(c: Column) -> Column:
-    return F.when(c == F.lit(""), F.lit(None)).otherwise(c)
+def trimmed(c: Column) -> Column:
+    """A text without the white space, Unicode's included, at its ends."""
+    return F.regexp_replace(c, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def label_or(c: Column, placeholder: str) -> Column:
@@ -96,7 +93,7 @@ def search_pattern_col(term: Column) -> Column:
     The escape rules are applied with a fold over the term's characters, so
     the pattern is built inside the JVM for any number of terms.
     """
-    t = F.regexp_replace(term, r"^\s+|\s+$", "")
+    t = trimmed(term)
     chars = F.split(t, "")
     start = F.struct(F.lit("").alias("out"), F.lit(False).alias("esc"))
 

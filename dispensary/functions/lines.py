@@ -13,34 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sale_lines(items: DataFrame, medicines: DataFrame, item_cols: Sequence[str],
-               product_cols: Sequence[str]) -> DataFrame:
-    """Project the needed columns of both sides, then join.
-
-    Columns are pruned before the join so the scan reads only what the caller
-    uses; the product columns are renamed when they clash with the line's
-    (``store_id`` of a line is the line's store, not the product's).
-    """
-    left = items.select(*dict.fromkeys(["medicine_id", *item_cols]))
-    right = medicines.select("medicine_id", *[F.col(c).alias(_product_alias(c, item_cols))
-                                              for c in product_cols if c != "medicine_id"])
-    return left.join(right, "medicine_id", "inner")
-
-
-def _product_alias(col: str, item_cols: Sequence[str]) -> str:
-    return f"product_{col}" if col in item_cols else col
-
-
-def units_by_product(items: DataFrame, group_cols: Sequence[str], measures: dict) -> DataFrame:
-    """Aggregate lines per product (and extra keys) before meeting ``medicines``.
-
-    Aggregating first shrinks the largest fact to one row per (key, product),
-    so the join to the product dimension handles products, not lines.
-    """
-    return items.groupBy("medicine_id", *group_cols).agg(
-        *[expr.alias(name) for name, expr in measures.items()])
-
-
 def distinct_items(items: DataFrame, cols: Sequence[str], where=None) -> DataFrame:
     """Sale lines, each ``sale_id`` once, restricted to ``cols`` and ``where``.
 

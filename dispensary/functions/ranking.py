@@ -26,33 +26,40 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_cols: Sequen
 
 def rank_all(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
              rank_col: str = "rank") -> DataFrame:
-    """Number every row within its group, without putting a large group in one task.
+    """Number every row within its group, without putting a large group in one task."""
+    return running_total(df, group_cols, order_cols, F.lit(1), rank_col) \
+        .withColumn(rank_col, F.col(rank_col).cast("int"))
+
+
+def running_total(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column], value: Column,
+                  out: str) -> DataFrame:
+    """Add ``out``, the sum of ``value`` over the group's rows up to this one, in a total order.
 
     The rows are range-partitioned on (group, order), which splits a hot group
-    over several partitions; each partition numbers its own rows per group,
-    the per-(partition, group) counts (small) give each piece its offset, and
-    the offsets are added back. The partitioned rows are checkpointed first
-    so every branch sees the same partitioning.
+    over several partitions; each partition sums its own rows per group, the
+    per-(partition, group) totals (small) give each piece its offset, and the
+    offsets are added back. The partitioned rows are checkpointed first so
+    every branch sees the same partitioning.
     """
     from dispensary.sources.snapshot import checkpoint_cut
 
-    spread = df.repartitionByRange(*[F.col(c) for c in group_cols], *order_cols) \
+    spread = df.withColumn("_value", value.cast("long")) \
+        .repartitionByRange(*[F.col(c) for c in group_cols], *order_cols) \
         .withColumn("_part", F.spark_partition_id())
     spread = checkpoint_cut(spread)
-    local = spread.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part", *group_cols).orderBy(*order_cols)))
-    counts = spread.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
+    keys = ["_part", *group_cols]
+    local = spread.withColumn("_local", F.sum("_value").over(
+        Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)))
+    totals = spread.groupBy(*keys).agg(F.sum("_value").alias("_n"))
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(
         Window.partitionBy(*group_cols).orderBy("_part")
         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    keys = ["_part", *group_cols]
     cond = None
     for c in keys:
         eq = local[c].eqNullSafe(offsets[c])
         cond = eq if cond is None else cond & eq
     joined = local.join(offsets, cond).select(local["*"], offsets["_offset"])
-    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")) \
-        .drop("_part", "_local", "_offset")
+    return joined.withColumn(out, F.col("_offset") + F.col("_local")).drop("_part", "_value", "_local", "_offset")
 
 
 def top_k(df: DataFrame, order_cols: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,57 +251,18 @@ def _priced(lines: DataFrame, medicines: DataFrame) -> DataFrame:
         .withColumn("list_total", (F.col("quantity") * F.col("price")).cast("decimal(21,2)"))
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols, how: str) -> DataFrame:
-    """Semi or anti join on ``cols`` where NULL keys match each other."""
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = None
-    for c in cols:
-        eq = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = eq if cond is None else cond & eq
-    return left.join(r, cond, how)
-
-
 def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, order, k: int,
                         store_id=None) -> DataFrame:
     """The first k distinct, priced lines of each group in ``order`` (all lines when no group).
 
-    Instead of de-duplicating and joining every sale line, it takes the first
-    n raw lines of each group (a per-task limit before any shuffle), drops
-    copies, joins those few to the products and ranks them. Because copies
-    share their order values and the order ends in the unique sale id, the
-    surviving candidates are a prefix of the full answer, so a group is exact
-    once it has k of them, or when it had fewer than n raw lines to begin
-    with. Only the groups left short (their newest lines name unknown
-    products) are computed in full, from their own lines.
+    ``order`` ends in the sale id, so copies of a line share a dense rank and
+    only copies do. Spark applies the limit on that rank in every task before
+    the shuffle, and the few lines left are then de-duplicated.
     """
-    from dispensary.sources.snapshot import checkpoint_cut
-    from dispensary.sources.tables import first_delivery
-
     raw = _scoped(items, store_id).select("sale_id", "medicine_id", "quantity", "sale_date", "store_id")
-    n = 2 * k + 8
-
-    def rank(priced):
-        return top_k_per_group(priced, group_cols, order, k) if group_cols else top_k(priced, order, k)
-
-    if group_cols:
-        cand = top_k_per_group(raw, group_cols, order, n, rank_col="_raw_rank").drop("_raw_rank")
-    else:
-        cand = raw.orderBy(*order).limit(n)
-    cand = checkpoint_cut(cand)
-    ranked = rank(_priced(first_delivery(cand, "sale_id"), medicines))
-    if not group_cols:
-        if ranked.count() >= k or cand.count() < n:
-            return ranked
-        return rank(_priced(first_delivery(raw, "sale_id"), medicines))
-    sizes = cand.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_raw")) \
-        .join(ranked.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_got")), group_cols, "left")
-    short = checkpoint_cut(sizes.where((F.coalesce(F.col("_got"), F.lit(0)) < k) & (F.col("_raw") >= n))
-                           .select(*group_cols))
-    exact = _null_safe(ranked, short, group_cols, "left_anti")
-    if short.isEmpty():
-        return exact
-    rest = _null_safe(raw, short, group_cols, "left_semi")
-    return exact.unionByName(rank(_priced(first_delivery(rest, "sale_id"), medicines)))
+    place = F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(*order))
+    newest = _priced(raw, medicines).withColumn("rank", place).where(F.col("rank") <= k)
+    return newest.dropDuplicates(["sale_id"])
 
 
 def recent_sales(items: DataFrame, medicines: DataFrame, k: int = 10, store_id=None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dispensary.functions.expressions import (ilike_contains, label_or, like_contains_pattern,
-                                              literal_contains, search_pattern_col, search_term, ymd)
+                                              literal_contains, search_pattern_col, search_term, trimmed, ymd)
 from dispensary.functions.ranking import top_k, top_k_per_group
 from dispensary.operators.customers import customer_directory
 from dispensary.operators.inventory import inventory_listing, sellable_catalog
@@ -52,23 +52,25 @@ def search_products(medicines: DataFrame, term: str, k: int = SEARCH_HITS) -> Da
                                                                       "stock", "price")
 
 
-def invoice_search_rows(invoices: DataFrame, customers: DataFrame) -> DataFrame:
-    """Invoices with their buyer's name, as the invoice search sees them."""
-    return invoices.select("invoice_id", "customer_id", "total_amount", "sale_date").join(
-        customers.select("customer_id", "customer_name"), "customer_id", "left") \
-        .withColumn("invoice_text", F.col("invoice_id").cast("string"))
+def newest_first() -> list[Column]:
+    return [F.col("sale_date").desc_nulls_first(), F.col("id").desc()]
 
 
 def search_invoices(invoices: DataFrame, customers: DataFrame, term: str,
                     k: int = SEARCH_HITS) -> DataFrame:
-    """Invoices whose number or buyer name matches; the k newest."""
-    rows = invoice_search_rows(invoices, customers)
-    hits = _box(rows, ["invoice_text", "customer_name"], term)
-    cols = [F.col("invoice_id").alias("id"),
-            label_or(F.col("customer_name"), "Walk-in").alias("customer"),
-            F.col("total_amount").alias("amount"), "sale_date"]
-    head = top_k(hits.select(*cols), [F.col("sale_date").desc_nulls_first(), F.col("id").desc()], k)
-    return head.select("rank", "id", "customer", "amount", ymd(F.col("sale_date")).alias("date"))
+    """Invoices whose number or buyer name matches; the k newest.
+
+    Names are matched once per customer. The k newest invoices of the matching
+    buyers and the k newest with a matching number hold the answer.
+    """
+    names = customers.select("customer_id", "customer_name")
+    rows = invoices.select(F.col("invoice_id").alias("id"), "customer_id", "total_amount", "sale_date")
+    by_name = rows.join(_box(names, ["customer_name"], term), "customer_id", "left_semi")
+    by_number = _box(rows.withColumn("number", F.col("id").cast("string")), ["number"], term).drop("number")
+    hits = top_k(by_name, newest_first(), k).unionByName(top_k(by_number, newest_first(), k)).drop("rank").distinct()
+    head = top_k(hits.join(names, "customer_id", "left"), newest_first(), k)
+    return head.select("rank", "id", label_or(F.col("customer_name"), "Walk-in").alias("customer"),
+                       F.col("total_amount").alias("amount"), ymd(F.col("sale_date")).alias("date"))
 
 
 def search_customers(customers: DataFrame, term: str, k: int = SEARCH_HITS) -> DataFrame:
@@ -148,16 +150,16 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
     are counted and matched in passes of at most ``MAX_TERMS_PER_PASS`` so
     their broadcast stays bounded. Invoices match on their number or on the
     buyer's name: names are matched once per customer and the hits then
-    joined to that customer's invoices, instead of testing every invoice.
+    joined to that customer's newest invoices, instead of testing every invoice.
     The top-k per (term, entity) is a partial window limit, so a term that
     matches everything ships k rows per task.
     """
-    trimmed = F.lower(F.regexp_replace(F.col("term"), r"^\s+|\s+$", ""))
+    text = F.lower(trimmed(F.col("term")))
     patterns = terms.select("term").distinct() \
         .withColumn("pattern", search_pattern_col(F.col("term"))).where(F.col("pattern").isNotNull()) \
-        .withColumn("literal", ~trimmed.rlike(r"[%_\\]")) \
-        .withColumn("digits", trimmed.rlike(r"^[0-9%_\\]*$")) \
-        .withColumn("probe", F.substring(trimmed, 1, 3))
+        .withColumn("literal", ~text.rlike(r"[%_\\]")) \
+        .withColumn("digits", text.rlike(r"^[0-9%_\\]*$")) \
+        .withColumn("probe", F.substring(text, 1, 3))
     literal = patterns.where("literal").select("term", "pattern", "probe")
     lengths = sorted(r[0] for r in literal.select(F.length("probe")).distinct().collect())
     wild_parts = _bounded_parts(patterns.where(~F.col("literal")).select("term", "pattern"))
@@ -191,22 +193,24 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
     results.append(ranked("supplier", supp, [F.col("id").asc()],
                           supplier_rows.select("id", F.col("supplier_name").alias("label"))))
 
-    # Invoices: by buyer name (matched per customer) or by number (digit-capable terms only).
+    # Invoices: by buyer name (matched per customer, of whose invoices the newest k can be
+    # hits) or by number (digit-capable terms only); k a term from either, then both together.
+    dated = invoices.select(F.col("invoice_id").alias("id"), "customer_id", "sale_date")
+    latest = top_k_per_group(dated.where(F.col("customer_id").isNotNull()), ["customer_id"], newest_first(), k)
     by_name = matches(customer_rows.select("id", "customer_name"), ["customer_name"]) \
-        .withColumnRenamed("id", "customer_id") \
-        .join(invoices.select("invoice_id", "customer_id"), "customer_id").select("term", F.col("invoice_id").alias("id"))
-    numbers = invoices.select(F.col("invoice_id").alias("id"), F.col("invoice_id").cast("string").alias("invoice_text"))
-    by_number = None
+        .withColumnRenamed("id", "customer_id").join(latest.drop("rank"), "customer_id")
+    found = [by_name]
     for part in _bounded_parts(patterns.where("digits").select("term", "pattern")):
-        found = numbers.join(F.broadcast(part), F.like(F.col("invoice_text"), F.col("pattern"))) \
-            .select("term", "id")
-        by_number = found if by_number is None else by_number.unionByName(found)
-    inv_rows = invoice_search_rows(invoices, customers).select(
-        F.col("invoice_id").alias("id"), "sale_date",
-        label_or(F.col("customer_name"), "Walk-in").alias("label"))
-    inv_hits = by_name.unionByName(by_number).distinct().join(inv_rows.select("id", "sale_date"), "id")
-    results.append(ranked("invoice", inv_hits, [F.col("sale_date").desc_nulls_first(), F.col("id").desc()],
-                          inv_rows.select("id", "label")))
+        found.append(dated.join(F.broadcast(part), F.like(F.col("id").cast("string"), F.col("pattern"))))
+    first = [top_k_per_group(f.select("term", "id", "customer_id", "sale_date"), ["term"], newest_first(), k).drop("rank")
+             for f in found]
+    inv_hits = first[0]
+    for f in first[1:]:
+        inv_hits = inv_hits.unionByName(f)
+    top = top_k_per_group(inv_hits.distinct(), ["term"], newest_first(), k)
+    results.append(top.join(customers.select("customer_id", "customer_name"), "customer_id", "left").select(
+        "term", F.lit("invoice").alias("entity"), F.col("rank").cast("int").alias("rank"), "id",
+        label_or(F.col("customer_name"), "Walk-in").alias("label")))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -272,7 +276,8 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
 
     A scan lists the first k matches by name (ids of products whose name or
     barcode contains the code, ignoring case) and resolves when it has exactly
-    one match whose barcode equals the code.
+    one match whose barcode equals the code. Each distinct code of a store is
+    looked up once, however often it was scanned.
 
     Matching is an equi-join on (store, n-gram): every catalogue row is
     indexed by the distinct short substrings of its name and barcode, and
@@ -280,57 +285,45 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
     (barcodes share long prefixes, so the first piece would match the whole
     store). A code with a piece absent from its store matches nothing. The
     substring test then confirms each candidate. An empty code matches the
-    whole store and is answered from a per-store summary instead.
+    whole store and is answered from the store's first products.
     """
     catalog = sellable_catalog(medicines).select(
         "store_id", "medicine_id", "medicine_name", "barcode")
+    asked = scans.where(F.col("store_id").isNotNull() & (F.length("code") > 0)).select("store_id", "code").distinct()
     # Piece lengths the codes need: GRAM, or the length of codes shorter than that.
-    lengths = sorted(r[0] for r in scans.where(F.length("code") > 0)
-                     .select(F.least(F.length("code"), F.lit(GRAM))).distinct().collect()) or [GRAM]
+    lengths = sorted(r[0] for r in asked.select(F.least(F.length("code"), F.lit(GRAM))).distinct().collect()) or [GRAM]
     index = catalog.select("store_id", "medicine_id",
                            F.explode(F.array_distinct(F.concat(
                                _grams(F.col("medicine_name"), lengths),
                                F.coalesce(_grams(F.col("barcode"), lengths), F.array().cast("array<string>")))))
                            .alias("gram"))
     freq = index.groupBy("store_id", "gram").agg(F.count(F.lit(1)).alias("df"))
-    coded = scans.where(F.length("code") > 0)
-    pieces = coded.select("scan_id", "store_id", F.explode(F.array_distinct(_code_grams(F.col("code"))))
-                          .alias("gram"))
-    chosen = pieces.join(freq, ["store_id", "gram"], "left").groupBy("scan_id").agg(
-        F.min_by("gram", F.coalesce(F.col("df"), F.lit(0))).alias("gram"),
-        F.min(F.coalesce(F.col("df"), F.lit(0))).alias("df"))
-    probes = coded.select("scan_id", "store_id", "code").join(
-        chosen.where(F.col("df") > 0).select("scan_id", "gram"), "scan_id")
+    pieces = asked.select("store_id", "code", F.explode(F.array_distinct(_code_grams(F.col("code")))).alias("gram"))
+    rarity = F.coalesce(F.col("df"), F.lit(0))
+    probes = pieces.join(freq, ["store_id", "gram"], "left").groupBy("store_id", "code").agg(
+        F.min_by("gram", rarity).alias("gram"), F.min(rarity).alias("df")).where(F.col("df") > 0)
     candidates = probes.join(index, ["store_id", "gram"]) \
-        .select("scan_id", "code", "medicine_id").join(catalog.drop("store_id"), "medicine_id")
+        .select("store_id", "code", "medicine_id").join(catalog.drop("store_id"), "medicine_id")
     matches = candidates.where(literal_contains_col(F.col("medicine_name"), F.col("code"))
                                | F.coalesce(literal_contains_col(F.col("barcode"), F.col("code")),
                                             F.lit(False)))
-    per_scan = matches.groupBy("scan_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(F.when(F.lower(F.col("barcode")) == F.lower(F.col("code")), F.col("medicine_id")),
-                ignorenulls=True).alias("exact"))
-    top = top_k_per_group(matches, ["scan_id"], [F.col("medicine_name").asc(),
-                                                 F.col("medicine_id").asc()], k)
-    lists = top.groupBy("scan_id").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("rank", "medicine_id"))),
-                    lambda r: r["medicine_id"]).alias("candidates"))
-    # Empty codes: every product of the store matches.
-    store_top = top_k_per_group(catalog, ["store_id"], [F.col("medicine_name").asc(),
-                                                        F.col("medicine_id").asc()], k) \
-        .groupBy("store_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("rank", "medicine_id"))),
-                                             lambda r: r["medicine_id"]).alias("candidates"))
-    store_size = catalog.groupBy("store_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.first(F.when(F.col("barcode") == "", F.col("medicine_id")), ignorenulls=True).alias("exact"))
-    blank = scans.where(F.length("code") == 0).select("scan_id", "store_id") \
-        .join(store_top, "store_id").join(store_size, "store_id").select("scan_id", "candidates", "n", "exact")
-    coded_out = lists.join(per_scan, "scan_id")
-    out = scans.select("scan_id").join(coded_out.unionByName(blank), "scan_id", "left")
+
+    def first_matches(rows: DataFrame, keys: list[str], code: Column) -> DataFrame:
+        """The first matches of each key, two at least: enough to see whether there is only one."""
+        top = top_k_per_group(rows, keys, [F.col("medicine_name").asc(), F.col("medicine_id").asc()], max(k, 2))
+        same = F.lower(F.col("barcode")) == F.lower(code)
+        return top.groupBy(*keys).agg(
+            F.array_sort(F.collect_list(F.struct("rank", "medicine_id", same.alias("same")))).alias("found"))
+
+    resolved = first_matches(matches, ["store_id", "code"], F.col("code")).unionByName(
+        first_matches(catalog, ["store_id"], F.lit("")).withColumn("code", F.lit("")))
+    out = scans.join(resolved, ["store_id", "code"], "left")
+    only = F.get("found", F.lit(0))
     return out.select(
         "scan_id",
-        F.coalesce(F.col("candidates"), F.array().cast("array<bigint>")).alias("candidates"),
-        F.when(F.col("n") == 1, F.col("exact")).alias("medicine_id"))
+        F.coalesce(F.slice(F.transform("found", lambda m: m["medicine_id"]), 1, k),
+                   F.array().cast("array<bigint>")).alias("candidates"),
+        F.when((F.size("found") == 1) & only["same"], only["medicine_id"]).alias("medicine_id"))
 
 
 def literal_contains_col(field: Column, code: Column) -> Column:

@@ -83,59 +83,69 @@ def restock_orders(suppliers: DataFrame, medicines: DataFrame) -> DataFrame:
                          "items", message.alias("message"))
 
 
-def forecast_restock_demand(items: DataFrame, medicines: DataFrame, as_of=DEFAULT_AS_OF,
-                            history_days: int = 90, lead_days: int = 7,
+def delivery_gaps(purchases: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per supplier, the mean number of days between the dates it delivered on before ``as_of``."""
+    dates = purchases.where(F.col("supplier_id").isNotNull() & (F.col("purchase_date") < as_of_date(as_of))) \
+        .select("supplier_id", "purchase_date").distinct()
+    days = F.datediff(F.max("purchase_date"), F.min("purchase_date"))
+    return dates.groupBy("supplier_id").agg(F.try_divide(days, F.count(F.lit(1)) - 1).alias("delivery_gap"))
+
+
+def forecast_restock_demand(items: DataFrame, medicines: DataFrame, purchases: DataFrame, as_of=DEFAULT_AS_OF,
+                            half_life_days: int = 60, lead_days: int = 7,
                             cover_days: int = 30, prior_days: int = 60) -> DataFrame:
     """Per product daily demand, stock-out date and reorder quantity.
 
-    The demand rate is the product's units over the ``history_days`` before
-    ``as_of``, shrunk towards its store's average product rate as if the
-    product had also sold at that rate for ``prior_days`` more days. Slow
-    movers sell a few units at random, so their own mean is noisy; on
-    held-out months the shrunk rate predicts per-product demand better than
-    the product's own mean, its own linear trend, or one rate for all. The
-    product's least-squares trend of daily units is reported alongside.
-    Everything needs only a few sums per product from one distributed
-    aggregation of the per-day totals, so no history is gathered in one
-    place. The suggested order covers lead time plus ``cover_days``, brings
-    stock back to its minimum, and is never negative.
+    The whole sale history before ``as_of`` counts, a day's units half as much
+    for every ``half_life_days`` that have passed since. The weighted mean is
+    shrunk towards its store's average product rate as if the product had
+    also sold at that rate for ``prior_days`` more days: slow movers sell a
+    few units at random, so their own mean is noisy, and on held-out months
+    the shrunk rate predicts better than the product's own mean or one rate
+    for all. The least-squares trend of daily units over the store's whole
+    history is reported alongside. Everything needs only a few sums per
+    product, so no history is gathered in one place.
+
+    The suggested order lasts for the lead time and until the supplier's next
+    usual delivery (``delivery_gaps``; ``cover_days`` for a supplier with
+    fewer than two deliveries), brings stock back to its minimum, and is
+    never negative. Stock that lasts for ten years has no stock-out date.
     """
     today = as_of_date(as_of)
-    start = F.date_sub(today, history_days)
-    window = (F.col("sale_date") >= start) & (F.col("sale_date") < today)
-    lines = distinct_items(items, ["medicine_id", "quantity", "sale_date"], window)
+    lines = distinct_items(items, ["medicine_id", "quantity", "sale_date"], F.col("sale_date") < today)
     daily = lines.groupBy("medicine_id", "sale_date").agg(F.sum("quantity").alias("y")) \
-        .withColumn("x", F.datediff(F.col("sale_date"), start).cast("double"))
+        .withColumn("age", F.datediff(today, F.col("sale_date")).cast("double"))
+    keep = 0.5 ** (1.0 / half_life_days)
     sums = daily.groupBy("medicine_id").agg(
-        F.sum("y").cast("double").alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.count(F.lit(1)).alias("sale_days"))
-    n = float(history_days)
-    sx = n * (n - 1) / 2.0
-    sxx = (n - 1) * n * (2 * n - 1) / 6.0
-    denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(denom)
-    fitted = sums.select("medicine_id", "sale_days", "sy", (F.col("sy") / F.lit(n)).alias("mean_daily_units"),
-                         slope.alias("trend_per_day"))
+        F.sum("y").cast("double").alias("units"), F.sum(F.col("y") * F.col("age")).alias("units_age"),
+        F.sum(F.col("y") * F.pow(F.lit(keep), F.col("age"))).alias("recent"),
+        F.max("age").alias("first_age"), F.count(F.lit(1)).alias("sale_days"))
     products = medicines.select("medicine_id", "store_id", "supplier_id", "medicine_name", "stock",
                                 min_stock().alias("min_stock"))
-    joined = products.join(fitted, "medicine_id", "left").fillna(
-        0.0, ["sy", "mean_daily_units", "trend_per_day"]).fillna(0, ["sale_days"])
-    store_rate = joined.groupBy("store_id").agg(F.avg("mean_daily_units").alias("store_rate"))
-    joined = joined.join(store_rate, joined.store_id.eqNullSafe(store_rate.store_id), "left") \
-        .drop(store_rate.store_id)
-    joined = joined.withColumn("daily_demand", (F.col("sy") + F.col("store_rate") * F.lit(float(prior_days)))
-                               / F.lit(n + prior_days))
+    joined = products.join(sums, "medicine_id", "left").fillna(0.0, ["units", "units_age", "recent"]) \
+        .fillna(0, ["sale_days"])
+    per_store = joined.groupBy("store_id").agg(F.avg("recent").alias("store_recent"),
+                                               F.coalesce(F.max("first_age"), F.lit(1.0)).alias("n"))
+    joined = joined.join(per_store, joined.store_id.eqNullSafe(per_store.store_id), "left").drop(per_store.store_id)
+    # Sums over the days 1..n before as_of: of the weights, the ages and their squares.
+    n = F.col("n")
+    weight = F.lit(keep) * (F.lit(1.0) - F.pow(F.lit(keep), n)) / F.lit(1.0 - keep)
+    ages, squares = n * (n + 1) / 2, n * (n + 1) * (2 * n + 1) / 6
+    trend = F.when(n > 1, (ages * F.col("units") - n * F.col("units_age")) / (n * squares - ages * ages))
+    joined = joined.join(delivery_gaps(purchases, as_of), "supplier_id", "left") \
+        .withColumn("daily_demand", (F.col("recent") + F.col("store_recent") / weight * prior_days) / (weight + prior_days)) \
+        .withColumn("order_days", F.lit(lead_days) + F.coalesce(F.col("delivery_gap"), F.lit(float(cover_days))))
     stock = F.greatest(F.coalesce(F.col("stock"), F.lit(0)), F.lit(0)).cast("double")
     days_left = F.when(F.col("daily_demand") > 0, F.floor(stock / F.col("daily_demand")))
-    need = F.col("daily_demand") * F.lit(float(lead_days + cover_days)) + F.col("min_stock") - stock
+    need = F.col("daily_demand") * F.col("order_days") + F.col("min_stock") - stock
     return joined.select(
         "store_id", "supplier_id", "medicine_id", "medicine_name", "stock", "sale_days",
-        F.round("mean_daily_units", 4).alias("mean_daily_units"),
-        F.round("trend_per_day", 4).alias("trend_per_day"),
+        F.round(F.col("recent") / weight, 4).alias("mean_daily_units"),
+        F.round(F.coalesce(trend, F.lit(0.0)), 6).alias("trend_per_day"),
         F.round("daily_demand", 4).alias("daily_demand"),
         F.when(days_left < FORESEEABLE_DAYS, F.date_add(today, days_left.cast("int")))
         .alias("stockout_date"),
+        F.round("order_days", 1).alias("order_days"),
         F.greatest(F.lit(0), F.ceil(need)).cast("long").alias("reorder_quantity"))
 
 

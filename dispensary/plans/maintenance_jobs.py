@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import max_id
-from dispensary.operators import catalog_changes, maintenance
+from dispensary.operators import catalog_changes, duplicate_customers, maintenance
 from dispensary.operators.alerts import notification_rows
 from dispensary.operators.expiry import DEFAULT_AS_OF
 from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_sources, job_root
@@ -22,14 +22,19 @@ def _store(spark, out, job, location):
     return VersionedTables(spark, out or job_root(spark, job, location))
 
 
-def apply_medicine_changes(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Apply the product change feed; quarantine rejected changes; announce added products."""
+def apply_medicine_changes(spark: SparkSession, location: str, out: str | None = None,
+                           ids_above: int | None = None) -> DataFrame:
+    """Apply the product change feed; quarantine rejected changes; announce added products.
+
+    Added products get ids above ``ids_above``, by default the largest id in the catalogue.
+    """
     t = load_tables(spark, location)
     parsed = checkpoint_cut(catalog_changes.parse_changes(t.medicine_changes))
     referenced = t.invoice_items.select("medicine_id").unionByName(t.purchases.select("medicine_id"))
     outcomes = checkpoint_cut(catalog_changes.decide_changes(parsed, t.medicines, referenced))
     medicines, added = catalog_changes.apply_changes(parsed, outcomes, t.medicines,
-                                                     max_id(t.medicines, "medicine_id"))
+                                                     max_id(t.medicines, "medicine_id") if ids_above is None
+                                                     else ids_above)
     announcements = added.select(
         "change_id", "store_id", F.concat(F.lit("New Medicine Added: "), F.col("medicine_name")).alias("message"),
         F.lit("success").alias("type"), F.col("changed_at").alias("created_at"))
@@ -112,3 +117,14 @@ def insert_directory_entries(spark: SparkSession, location: str, out: str | None
     version = store.publish(rewritten={"directory_outcomes": outcome}, appended=appended,
                             base=input_sources(spark, location, list(appended)))
     return store.read("directory_outcomes", version)
+
+
+def merge_duplicate_customers(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Fold customers registered more than once in a store into one; point invoices and sale lines to it."""
+    t = load_tables(spark, location)
+    merged = duplicate_customers.merge_duplicate_customers(t.customers, t.invoices, t.invoice_items)
+    store = _store(spark, out, "merge_duplicate_customers", location)
+    version = store.publish(rewritten={"customers": merged.customers, "invoices": merged.invoices,
+                                       "invoice_items": merged.invoice_items, "customer_merges": merged.outcome},
+                            once=["invoice_items"])
+    return store.read("customer_merges", version)

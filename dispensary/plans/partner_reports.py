@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import customers, suppliers
+from dispensary.operators import buying, customers, suppliers
 from dispensary.operators.suppliers import DEFAULT_AS_OF
 from dispensary.sources.tables import load_tables
 
@@ -39,13 +39,13 @@ def restock_orders(spark: SparkSession, location: str) -> DataFrame:
 def forecast_restock_demand(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per product demand rate, stock-out date and suggested reorder quantity."""
     t = load_tables(spark, location)
-    return suppliers.forecast_restock_demand(t.invoice_items, t.medicines, as_of)
+    return suppliers.forecast_restock_demand(t.invoice_items, t.medicines, t.purchases, as_of)
 
 
 def supplier_restock_plan(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per supplier, products to reorder, total units and first predicted stock-out."""
     t = load_tables(spark, location)
-    forecast = suppliers.forecast_restock_demand(t.invoice_items, t.medicines, as_of)
+    forecast = suppliers.forecast_restock_demand(t.invoice_items, t.medicines, t.purchases, as_of)
     return suppliers.supplier_restock_plan(forecast, t.suppliers)
 
 
@@ -85,3 +85,9 @@ def invoice_receipts(spark: SparkSession, location: str) -> DataFrame:
     headers = customers.invoice_headers(t.invoices, t.customers)
     lines = customers.invoice_lines(headers, t.invoice_items, t.medicines)
     return customers.invoice_receipts(headers, lines)
+
+
+def refill_reminders(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Customers whose regular medicine should run out in the coming ``days``."""
+    t = load_tables(spark, location)
+    return buying.refill_reminders(t.invoice_items, t.customers, t.medicines, as_of, days)

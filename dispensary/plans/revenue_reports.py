@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import revenue
+from dispensary.operators import buying, revenue
 from dispensary.operators.revenue import DEFAULT_AS_OF
 from dispensary.sources.tables import load_tables
 
@@ -82,3 +82,9 @@ def live_activity(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
     """The k newest sale lines across stores as activity feed entries."""
     t = load_tables(spark, location)
     return revenue.live_activity(t.invoice_items, t.medicines, k)
+
+
+def companion_products(spark: SparkSession, location: str, k: int = 3) -> DataFrame:
+    """For every product name, the k others most often bought on the same invoice."""
+    t = load_tables(spark, location)
+    return buying.companion_products(t.invoice_items, t.medicines, k)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dispensary.operators import expiry, inventory
+from dispensary.operators import expiry, inventory, transfers
 from dispensary.operators.expiry import DEFAULT_AS_OF
 from dispensary.sources.tables import load_tables
 
@@ -69,3 +69,8 @@ def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Per product, stock on the shelf against what purchases and sales explain."""
     t = load_tables(spark, location)
     return inventory.stock_reconciliation(t.medicines, t.purchases, t.invoice_items)
+
+
+def plan_stock_transfers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Units nearing expiry to move to listings of the same medicine that run short."""
+    return transfers.plan_stock_transfers(load_tables(spark, location).medicines, as_of)

@@ -1,4 +1,4 @@
-"""Newest-lines reports take a few candidates per group; they must still equal the full computation."""
+"""Newest-lines reports limit the lines in every task; they must still equal the full computation."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -24,7 +24,7 @@ def _brute(items, medicines, k, per_store):
     return revenue.activity_entries(top_k(lines, [F.col("sale_id").desc()], k))
 
 
-def test_short_groups_fall_back_to_full_lines(spark):
+def test_newest_lines_past_copies_and_unknown_products(spark):
     # Made-up lines: the newest 40 lines of store 1 and of the store-less group name
     # a product that does not exist; every tenth line is delivered twice.
     meds = [(1, "Alpha", None, D("2.00"), 5, None, None, None, None, None, None, 1),

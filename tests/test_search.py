@@ -75,3 +75,12 @@ def test_global_search_in_small_passes(spark, monkeypatch):
     monkeypatch.setattr(search, "MAX_TERMS_PER_PASS", 2)
     parts = sorted(map(tuple, search.global_search(df, t.medicines, t.invoices, t.customers, t.suppliers).collect()))
     assert parts == whole and len(whole) > 0
+
+
+def test_terms_are_trimmed_alike(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    term = " ta "
+    df = spark.createDataFrame([(term,)], "term string")
+    many = search.global_search(df, t.medicines, t.invoices, t.customers, t.suppliers).where("entity = 'product'")
+    one = search.search_products(t.medicines, term)
+    assert {r.id for r in many.collect()} == {r.id for r in one.collect()} != set()
