@@ -30,57 +30,73 @@ from dispensary.llm.encoding import tokenizer_path, tokenizer_text, word_encoder
 SHARD_TOKENS = 2_000_000
 LEAST_USES = 16
 MARK_EVERY = 1024
+HALF, RIGHT = np.uint64(32), np.uint64(0xFFFFFFFF)
 SHARD = ("shard long, n_tokens long, doc_ids array<long>, doc_starts array<long>, first_rule long, "
          "rules binary, rule_lengths binary, symbols binary, marks binary")
 
 
-def frequent_pairs(symbols: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs to replace in one round, as sorted (left << 32 | right), and whether a pair starts at each place.
+def pairs_to_replace(keys: np.ndarray, least_uses: int) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent pairs among ``keys`` (left << 32 | right), and those to replace now; both sorted.
 
     The most frequent pairs are chosen first. A symbol that begins a chosen pair
     may not end another, so that chosen pairs never overlap and their counts hold.
     """
-    keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
     ordered = np.sort(keys)
     starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
     counts = np.diff(np.append(starts, len(ordered)))
     often = counts >= least_uses
     pairs, counts = ordered[starts[often]], counts[often]
-    left, right = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    apart = left != right
-    pairs, counts, left, right = pairs[apart], counts[apart], left[apart], right[apart]
-    if not len(pairs):
-        return pairs, np.zeros(0, dtype=np.int64)
+    apart = pairs >> HALF != pairs & RIGHT
+    pairs, counts = pairs[apart], counts[apart]
     begins, ends, chosen = set(), set(), []
-    for i in np.argsort(-counts, kind="stable").tolist():
-        a, b = int(left[i]), int(right[i])
+    order = np.argsort(-counts, kind="stable")
+    left, right = (pairs[order] >> HALF).tolist(), (pairs[order] & RIGHT).tolist()
+    for i, a, b in zip(order.tolist(), left, right):
         if a not in ends and b not in begins:
             begins.add(a)
             ends.add(b)
             chosen.append(i)
-    chosen.sort()
-    size = int(symbols.max()) + 1
-    is_begin, is_end = np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)
-    is_begin[left[chosen]], is_end[right[chosen]] = True, True
-    pairs = pairs[chosen]
-    places = np.flatnonzero(is_begin[symbols[:-1]] & is_end[symbols[1:]])
-    at = np.minimum(np.searchsorted(pairs, keys[places]), len(pairs) - 1)
-    return pairs, places[pairs[at] == keys[places]]
+    return pairs, pairs[np.sort(np.array(chosen, dtype=np.int64))]
+
+
+def may_be_among(keys: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Whether each key may be one of ``pairs``: never a false no, now and then a false yes."""
+    def cell(x):
+        return (x * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
+
+    table = np.zeros(1 << 22, dtype=bool)
+    table[cell(pairs)] = True
+    return table[cell(keys)]
 
 
 def compress(ids: np.ndarray, first_rule: int, least_uses: int = LEAST_USES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Re-Pair: (rules, rule_lengths, symbols) of a sequence of token ids below ``first_rule``."""
+    """Re-Pair: (rules, rule_lengths, symbols) of a sequence of token ids below ``first_rule``.
+
+    A pair that is not frequent can never become so, as replacing others only
+    takes occurrences away. So each round counts only the pairs that were
+    frequent in the round before or hold one of its new symbols.
+    """
     symbols, rules, lengths = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)], np.zeros(0, np.uint32)
-    while len(symbols) > 1:
-        pairs, places = frequent_pairs(symbols, least_uses)
-        if not len(pairs):
+    places = np.arange(len(symbols) - 1)
+    while len(places):
+        keys = symbols[places].astype(np.uint64) << HALF | symbols[places + 1]
+        frequent, chosen = pairs_to_replace(keys, least_uses)
+        if not len(chosen):
             break
-        keys = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
-        new = np.stack([pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)
-        symbols[places] = first_rule + len(lengths) + np.searchsorted(pairs, keys)
-        kept = np.ones(len(symbols), dtype=bool)
-        kept[places + 1] = False
-        symbols = symbols[kept]
+        often = may_be_among(keys, frequent)
+        places, keys = places[often], keys[often]
+        new = np.stack([chosen >> HALF, chosen & RIGHT], axis=1).astype(np.uint32)
+        begins, ends = np.zeros((2, int(symbols.max()) + 1), dtype=bool)
+        begins[new[:, 0]], ends[new[:, 1]] = True, True
+        near = np.flatnonzero(begins[symbols[places]] & ends[symbols[places + 1]])
+        rule = np.minimum(np.searchsorted(chosen, keys[near]), len(chosen) - 1)
+        same = chosen[rule] == keys[near]
+        at, rule = places[near[same]], rule[same]
+        symbols[at] = first_rule + len(lengths) + rule
+        open_, kept = np.zeros(len(symbols), dtype=bool), np.ones(len(symbols), dtype=bool)
+        open_[places], open_[at], open_[np.maximum(at, 1) - 1] = True, True, True
+        kept[at + 1] = False
+        symbols, places = symbols[kept], np.flatnonzero(open_[kept][:-1])
         lengths = np.concatenate([lengths, token_counts(new, first_rule, lengths).sum(axis=1, dtype=np.uint32)])
         rules.append(new)
     return np.concatenate(rules), lengths, symbols
