@@ -8,13 +8,16 @@ named by a sale line or purchase cannot be deleted.
 
 The moment-dependent checks only couple changes that share a product id or a
 barcode. Those links form a graph whose connected components (found by
-min-label propagation, a few joins) are independent; each component's
-changes are folded in order with ``applyInPandas``. A component is usually
-one product's history, so the fold is spread over many small tasks.
+min-label propagation, a few joins) are independent. The rows are dealt out
+by component and sorted, and every task folds its components one after another
+as the rows stream by. A component is usually one product's history, so the
+work spreads over as many tasks as there are, and a task holds no more than
+the products of one component and a batch of rows.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +28,6 @@ from dispensary.sources.tables import first_delivery
 from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
 ACTIONS = ("add", "update", "delete")
-# Components are folded in this many groups, each holding many components.
-FOLD_BUCKETS = 256
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 _INTEGER = r"^[+-]?[0-9]+$"
@@ -130,16 +131,18 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
             F.lit(False).alias("bad_value"), F.coalesce("referenced", F.lit(False)).alias("referenced"))
     rows = change_rows.unionByName(product_rows)
 
-    def fold(pdf):
-        # Many small components share one group: one pass over the rows sorted
-        # by component, products first, then changes in change order.
-        import pandas as pd
-        pdf = pdf.assign(_k=(pdf["kind"] == "change").astype("int8")).sort_values(
-            ["label", "_k", "changed_at", "change_id"], kind="mergesort", na_position="first")
+    in_order = rows.repartition("label").sortWithinPartitions(
+        "label", F.col("kind") == "change", "changed_at", "change_id")
+    return in_order.mapInPandas(fold_changes, "change_id long, outcome string, reason string")
+
+
+def fold_changes(batches):
+    """Outcome of each change, from rows sorted by component: its products first, then its changes in order."""
+    label = None
+    alive: dict = {}
+    holders: dict = {}
+    for pdf in batches:
         out = []
-        label = None
-        alive: dict = {}
-        holders: dict = {}
         for r in pdf.itertuples(index=False):
             if r.label != label:
                 label, alive, holders = r.label, {}, {}
@@ -176,10 +179,7 @@ def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: Data
                     else:
                         del alive[mid]
             out.append((int(r.change_id), "applied" if reason is None else "rejected", reason))
-        return pd.DataFrame(out, columns=["change_id", "outcome", "reason"])
-
-    buckets = rows.withColumn("bucket", F.pmod(F.xxhash64("label"), F.lit(FOLD_BUCKETS)))
-    return buckets.groupBy("bucket").applyInPandas(fold, "change_id long, outcome string, reason string")
+        yield pd.DataFrame(out, columns=["change_id", "outcome", "reason"])
 
 
 def apply_changes(parsed: DataFrame, outcomes: DataFrame, medicines: DataFrame,
