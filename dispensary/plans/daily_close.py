@@ -32,8 +32,9 @@ def nightly_close(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, out:
 
     Each part works on the tables that the one before left, in a store of this
     run alone. All changed tables, rejects and notifications then become one
-    version under ``out``. A run that stops before leaves nothing published,
-    so the next one starts afresh and posts nothing twice.
+    version under ``out``, in which no cart or product change waits any longer.
+    A run that stops before leaves nothing published, so the next one starts
+    afresh, and closing the published tables again posts nothing twice.
     """
     root = out or job_root(spark, "nightly_close", location)
     work = f"{root}/runs/{uuid.uuid4().hex}"
@@ -42,7 +43,8 @@ def nightly_close(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, out:
     apply_medicine_changes(spark, work, out=work, ids_above=largest_product_id(load_tables(spark, location)))
     settled = settle_checkouts(spark, work, out=work)
     discard_expired_stock(spark, work, as_of, out=work)
-    VersionedTables(spark, root).publish(base=steps.sources())
+    VersionedTables(spark, root).publish(base=steps.sources(), rewritten={
+        queue: spark.createDataFrame([], TABLE_SCHEMAS[queue]) for queue in ("medicine_changes", "checkout_requests")})
 
     t = load_tables(spark, root)
     figures = revenue.dashboard_kpis(t.invoices, t.invoice_items, t.medicines)

@@ -21,3 +21,10 @@ def test_close_publishes_one_version(spark, scratch):
     added = after.medicines.join(before.medicines, "medicine_id", "left_anti").select("medicine_id")
     assert added.count() > 0
     assert added.join(before.invoice_items, "medicine_id").isEmpty()
+
+    again = daily_close.nightly_close(spark, root, out=root).collect()
+    assert sum(r.carts_accepted + r.carts_rejected for r in again) == 0
+    assert VersionedTables(spark, root).latest_version() == 2
+    closed = load_tables(spark, root)
+    assert closed.invoices.count() == after.invoices.count()
+    assert closed.notifications.count() == after.notifications.count()
