@@ -186,8 +186,8 @@ class Labeller:
         self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
         self.scores = np.concatenate([self.scores, *made])
 
-    def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and that language's mean probability over its words."""
+    def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Each text's language, that language's mean probability over its words, and whether it has any letter."""
         found = [words_of(t) for t in texts]
         self.learn(set().union(*found))
         parts = [chains_of(np.fromiter(map(self.numbers.__getitem__, w), np.int64, len(w))) for w in found]
@@ -205,7 +205,8 @@ class Labeller:
         size = np.array([len(w) for w in found])
         best = sums.argmax(axis=1)
         score = sums[np.arange(len(texts)), best] / np.maximum(size, 1)
-        return ([self.field.languages[b] if n else UNKNOWN for b, n in zip(best, size)], np.clip(score, 0.0, 1.0))
+        return ([self.field.languages[b] if n else UNKNOWN for b, n in zip(best, size)], np.clip(score, 0.0, 1.0),
+                size > 0)
 
 
 def training_sample(docs: DataFrame, text_col: str, label_col: str, per_language: int) -> list[tuple[str, str]]:
@@ -225,7 +226,7 @@ def training_sample(docs: DataFrame, text_col: str, label_col: str, per_language
 
 def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "lang",
              per_language: int = TEXTS_PER_LANGUAGE) -> Annotated:
-    """``docs`` with lang_pred and score, by a field trained on ``labelled``.
+    """``docs`` with lang_pred, score and has_letters, by a field trained on ``labelled``.
 
     A missing text or one without any letter is 'und' with score 0, and so is
     every text if nothing is labelled. Only the text decides.
@@ -236,10 +237,11 @@ def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label
 
     def kernel():
         if shared.value is None:
-            return lambda texts: ([UNKNOWN] * len(texts), [0.0] * len(texts))
+            return lambda texts: ([UNKNOWN] * len(texts), [0.0] * len(texts), [bool(words_of(t)) for t in texts])
         return Labeller(shared.value)
 
-    return annotate(docs, [text_col], "lang_pred string, score double", [pa.string(), pa.float64()], kernel, 8 << 20)
+    return annotate(docs, [text_col], "lang_pred string, score double, has_letters boolean",
+                    [pa.string(), pa.float64(), pa.bool_()], kernel, 8 << 20)
 
 
 def fold(id_col: str = "doc_id"):
@@ -248,8 +250,11 @@ def fold(id_col: str = "doc_id"):
 
 
 def keep_identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; those without any letter go."""
-    return identify(docs, labelled.where(fold() != 2)).restore(F.col("lang_pred") != UNKNOWN)
+    """The rows of ``docs`` that are in some language; only missing texts and those without any letter go.
+
+    Without labelled texts no language can be named, but the same rows stay.
+    """
+    return identify(docs, labelled.where(fold() != 2)).restore("has_letters")
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

@@ -51,3 +51,8 @@ def test_odd_texts_and_unlabelled_tables(table):
     unlabelled = table(["some text"], lang=[None])
     assert [r.lang_pred for r in language.identify(unlabelled, unlabelled).df.collect()] == ["und"]
     assert language.identify(docs.where("false"), docs).df.collect() == []
+
+
+def test_texts_stay_when_no_language_can_be_learnt(table):
+    unlabelled = table(ODD_TEXTS, lang=[None] * 10)
+    assert {r.doc_id for r in language.keep_identified(unlabelled, unlabelled).collect()} == {3, 4, 6, 7, 8, 9}
