@@ -5,11 +5,18 @@ around it, fewer the further out they are and fewer the more of it is links. The
 best container is kept, and so are siblings of it that score nearly as well.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out beforehand, by element and by class or id.
+
+Layout wrappers can have such a class or id too. An element around the main
+element or the only article therefore always stays. If leaving out by name would
+take most of the articles, or of a page without any, the names that hold the most
+of it stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -23,25 +30,47 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "small span strike strong sub sup time tt u var br img wbr".split())
 LEFT_OUT = frozenset("head nav header footer aside form script style noscript template iframe object svg math canvas "
                      "button select textarea dialog menu audio video".split())
+PARAGRAPHS = frozenset("p li td pre blockquote dd dt h1 h2 h3 h4 h5 h6".split())
 UNWANTED = re.compile(
     r"(?:(?!has|with|no)\w+[-_])*(?:ads?|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|promo(?:s|tions?)?|banner|comments?|"
     r"disqus|replies|respond|side-?bar|widgets?|nav(?:bar|igation)?|menu|breadcrumbs?|pagination|header|masthead|footer|"
     r"cookies?|consent|notice|alert|popup|modal|overlay|newsletter|subscri(?:be|ption)|sign-?up|login|related|"
     r"recommend(?:ed|ations)?|share|sharing|social|toolbar|skip(?:-link)?)(?:[-_](?:\w+|\d+))*", re.IGNORECASE)
+#: Names of what can be longer than the article beside it, so that its length does not make it the article.
+BESIDE_ARTICLE = re.compile(
+    r"(?:.*[-_])?(?:ads?|advert\w*|sponsor\w*|promo\w*|comments?|disqus|replies|respond|cookies?|consent|newsletter|"
+    r"subscri\w+|related|recommend\w*)(?:[-_].*)?|side-?bar|nav|menu|footer", re.IGNORECASE)
 UNWANTED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
 ARTICLES = frozenset(["article", "main"])
 CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a page that ends within a tag
+LEAST_LEFT = 0.5  # of the articles' points, when elements are left out by name
 SIBLING_SHARE = 0.2
 LINK_LIST = 0.8
 
 
+def points(text: str, linked: int) -> float:
+    """What a block is worth by its length and commas, less the share of it that is links."""
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - min(1.0, linked / len(text)))
+
+
 class Element:
-    __slots__ = ("tag", "parent", "out", "score", "letters", "linked")
+    """``names`` are its unwanted classes and ids, ``named`` is the nearest element with such names, itself included."""
 
-    def __init__(self, tag: str, parent: Element | None, out: bool):
-        self.tag, self.parent, self.out = tag, parent, out
+    __slots__ = ("tag", "parent", "out", "names", "named", "article", "score", "letters", "linked")
+
+    def __init__(self, tag: str, parent: Element | None, out: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.out, self.names = tag, parent, out, names
+        self.named = self if names else parent and parent.named
+        self.article = tag in ARTICLES or bool(parent and parent.article)
         self.score, self.letters, self.linked = 0.0, 0, 0
 
+    def named_around(self) -> Iterator[Element]:
+        """The elements with unwanted names around this one, from the inside out."""
+        around = self.named
+        while around:
+            yield around
+            around = around.parent.named
+
 
 class Tree(HTMLParser):
     """Elements with their scores, and the text blocks in page order with the element around each."""
@@ -50,29 +79,58 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html", None, False)
         self.at, self.links = self.root, 0
-        self.blocks: list[tuple[Element, str]] = []
+        self.mains: list[Element] = []
+        self.articles: list[Element] = []  # those not inside another one or the main element
+        self.blocks: list[tuple[Element, str, int]] = []  # with the number of linked characters
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.spare_layout()
+        self.blocks = [b for b in self.blocks if not any(e.names for e in b[0].named_around())]
+        for block in self.blocks:
+            self.give_points(*block)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         linked, self.parts, self.linked = self.linked, [], 0
-        if not text or self.at.out:
-            return
-        self.blocks.append((self.at, text))
-        share = min(1.0, linked / len(text))
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - share)
-        around, level = self.at, 0
-        if around.tag in ("p", "li", "td", "pre", "blockquote", "dd", "dt") or re.fullmatch("h[1-6]", around.tag):
+        if text and not self.at.out:
+            self.blocks.append((self.at, text, linked))
+
+    def spare_layout(self) -> None:
+        """Take the unwanted names off elements that hold the article."""
+        for element in self.mains or (self.articles if len(self.articles) == 1 else []):
+            for around in element.named_around():
+                around.names = frozenset()
+        blocks = []
+        for element, text, linked in self.blocks:
+            around = list(element.named_around())
+            if not any(BESIDE_ARTICLE.fullmatch(n) for e in around for n in e.names):
+                blocks.append((element.article, around, points(text, linked)))
+        if any(article for article, _, _ in blocks):
+            blocks = [b for b in blocks if b[0]]
+        least = LEAST_LEFT * sum(p for _, _, p in blocks)
+        while sum(p for _, around, p in blocks if not any(e.names for e in around)) < least:
+            held: Counter[str] = Counter()
+            for _, around, p in blocks:
+                for name in frozenset().union(*(e.names for e in around)):
+                    held[name] += p
+            layout = max(held, key=lambda n: (held[n], n))
+            for _, around, _ in blocks:
+                for e in around:
+                    if layout in e.names:
+                        e.names = frozenset()
+
+    def give_points(self, around: Element, text: str, linked: int) -> None:
+        worth, level = points(text, linked), 0
+        if around.tag in PARAGRAPHS:
             around.letters, around.linked = around.letters + len(text), around.linked + linked
             around = around.parent or around
         while around:
             around.letters += len(text)
             around.linked += linked
-            around.score += points / (1, 2, 6, 9, 12)[min(level, 4)]
+            around.score += worth / (1, 2, 6, 9, 12)[min(level, 4)]
             around, level = around.parent, level + 1
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,21 +151,18 @@ class Tree(HTMLParser):
             self.at = self.at.parent
         if self.at.tag in closes:
             self.at = self.at.parent
-        self.at = Element(tag, self.at, self.at.out or self.unwanted(tag, dict(attrs)))
-
-    def unwanted(self, tag: str, attrs: dict[str, str | None]) -> bool:
-        if tag == "header" and self.inside_article():
-            return False  # it holds the article's own title
-        if tag in LEFT_OUT or (attrs.get("role") or "").lower() in UNWANTED_ROLES or "hidden" in attrs:
-            return True
-        names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
-        return tag != "main" and any(UNWANTED.fullmatch(n) for n in names)
-
-    def inside_article(self) -> bool:
-        around = self.at
-        while around and around.tag not in ARTICLES:
-            around = around.parent
-        return around is not None
+        if self.at.out or tag == "header" and self.at.article:  # an article's header holds its title
+            self.at = Element(tag, self.at, self.at.out)
+            return
+        given, inside = dict(attrs), self.at.article
+        out = tag in LEFT_OUT or (given.get("role") or "").lower() in UNWANTED_ROLES or "hidden" in given
+        names = f"{given.get('class') or ''} {given.get('id') or ''}".split()
+        self.at = Element(tag, self.at, out, frozenset(  # without numbers, which tell apart elements of one kind
+            re.sub(r"\d+", "", n.lower()) for n in names if UNWANTED.fullmatch(n)))
+        if tag == "main" and not out:
+            self.mains.append(self.at)
+        elif tag == "article" and not out and not inside:
+            self.articles.append(self.at)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE or tag in VOID:
@@ -132,7 +187,7 @@ def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by blank lines; empty if a page has none."""
     tree = Tree(CUT_TAG.sub("", html or ""))
     found: dict[int, Element] = {}
-    for element, _ in tree.blocks:
+    for element, _, _ in tree.blocks:
         while element and id(element) not in found:
             found[id(element)] = element
             element = element.parent
@@ -162,7 +217,7 @@ def main_text(html: str | None) -> str:
             element = element.parent
         return False
 
-    return "\n\n".join(text for element, text in tree.blocks if stays(element))
+    return "\n\n".join(text for element, text, _ in tree.blocks if stays(element))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -21,6 +21,15 @@ CASES = {
     "link lists go, linked paragraphs stay": (
         "<article><p>Text <a href=x>link</a>.</p><ul><li><a href=1>One more</a><li><a href=2>Two more</a></ul>"
         "<ul><li>First point<li>Second</ul></article>", "Text link.\n\nFirst point\n\nSecond"),
+    "layout wrappers with unwanted names": (
+        f"<div class='content-sidebar-wrap'><main><h1>T</h1><p>{LONG}</p><div id=comments><article><p>{LONG * 3}</p>"
+        f"</article></div></main><div class=sidebar><p>{LONG * 3}</p></div></div>", f"T\n\n{LONG.strip()}"),
+    "a wrapper around the only article": (
+        f"<div class=promo-layout><article><p>{LONG}</p></article></div><div class=more><p>More.</p></div>", LONG.strip()),
+    "blocks that each have an unwanted name": (
+        "<article>" + "".join(f"<div class='elementor-widget elementor-widget-{kind}'>{block}</div>" for kind, block in
+                              [("heading", "<h1>T</h1>"), *[("text", f"<p>{LONG}</p>")] * 4]) + "</article>",
+        "\n\n".join(["T", *[LONG.strip()] * 4])),
     "no markup": ("just text", "just text"),
     "nothing": ("<nav>menu</nav>", ""),
     "odd tags": ("</p></div><p>a<</p><p", "a<"),
