@@ -2,7 +2,8 @@
 
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the further out they are and fewer the more of it is links. The
-best container is kept, and so are siblings of it that score nearly as well.
+best container is kept, and so is all text beside it in the same parent that is
+not mostly links: titles, paragraphs, and sections however short.
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
 reader comments are left out beforehand, by element and by class or id.
 
@@ -46,6 +47,7 @@ CUT_TAG = re.compile(r"<[a-zA-Z/!][^<>]*\Z")  # a page that ends within a tag
 LEAST_LEFT = 0.5  # of the articles' points, when elements are left out by name
 SIBLING_SHARE = 0.2
 LINK_LIST = 0.8
+LEAST_TEXT = 80  # characters from which a block outside any paragraph counts as text even if it ends no sentence
 
 
 def points(text: str, linked: int) -> float:
@@ -183,14 +185,25 @@ class Tree(HTMLParser):
             self.linked += len(data.strip())
 
 
+def is_text(tag: str, text: str) -> bool:
+    """Whether a block is part of a text, rather than a label."""
+    return tag in PARAGRAPHS or len(text) >= LEAST_TEXT or text.rstrip("\"'”’»)")[-1:] in tuple(".!?:…。！？।؟")
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by blank lines; empty if a page has none."""
     tree = Tree(CUT_TAG.sub("", html or ""))
     found: dict[int, Element] = {}
-    for element, _, _ in tree.blocks:
-        while element and id(element) not in found:
-            found[id(element)] = element
-            element = element.parent
+    with_text: set[int] = set()
+    for element, text, _ in tree.blocks:
+        around = element
+        while around and id(around) not in found:
+            found[id(around)] = around
+            around = around.parent
+        around = element if is_text(element.tag, text) else None
+        while around and id(around) not in with_text:
+            with_text.add(id(around))
+            around = around.parent
     if not found:
         return ""
 
@@ -204,9 +217,11 @@ def main_text(html: str | None) -> str:
             best = around
         around = around.parent
     least = best.score * SIBLING_SHARE
-    kept = {id(best)}
+    kept, parent = {id(best)}, None
     if best.tag not in ARTICLES:
-        kept |= {i for i, e in found.items() if e.parent is best.parent and e.score >= least and density(e) < 0.5}
+        parent = best.parent
+        kept |= {i for i, e in found.items()
+                 if e.parent is parent and (e.score >= least or i in with_text) and density(e) < 0.5}
 
     def stays(element: Element) -> bool:
         menu = False
@@ -217,7 +232,8 @@ def main_text(html: str | None) -> str:
             element = element.parent
         return False
 
-    return "\n\n".join(text for element, text, _ in tree.blocks if stays(element))
+    return "\n\n".join(text for element, text, linked in tree.blocks if stays(element) or (
+        element is parent and linked < len(text) / 2 and is_text(element.tag, text)))
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:

@@ -30,6 +30,10 @@ CASES = {
         "<article>" + "".join(f"<div class='elementor-widget elementor-widget-{kind}'>{block}</div>" for kind, block in
                               [("heading", "<h1>T</h1>"), *[("text", f"<p>{LONG}</p>")] * 4]) + "</article>",
         "\n\n".join(["T", *[LONG.strip()] * 4])),
+    "text beside the best container": (
+        f"<div><h1>T</h1><p>Lead.</p>Loose text.<div><p>{LONG * 3}</p><p>{LONG}</p></div><div><h2>E</h2><p>End.</p></div>"
+        "<div>Final words.</div><div>Label</div><p><a href=1>One</a> <a href=2>Two</a></p></div>",
+        "\n\n".join(["T", "Lead.", "Loose text.", (LONG * 3).strip(), LONG.strip(), "E", "End.", "Final words."])),
     "no markup": ("just text", "just text"),
     "nothing": ("<nav>menu</nav>", ""),
     "odd tags": ("</p></div><p>a<</p><p", "a<"),
