@@ -13,6 +13,7 @@ field what a switch looks like although each text has only one label.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,13 +31,20 @@ TEXTS_PER_LANGUAGE = 250
 MOST_TEXT_CHARS = 20_000
 MOST_CACHED_WORDS = 400_000
 
+#: What gets a blank after it: four characters where scripts lie that put none between words, and of other scripts as
+#: many letters as the letter pairs and triples of one word can take in.
+PIECE = re.compile("[\u0e00-\U0010ffff]{4}|[\u0800-\u0dff]{10}|[^\\x00-\\x7f]{15}")
+
 #: Turns everything in ASCII but a-z into blanks and keeps the bytes of other characters.
 LETTER_BYTES = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words; none for a text without any letter."""
-    found = (text or "").lower().encode("utf-8", "surrogatepass").translate(LETTER_BYTES).split()
+    """Lower-cased words, long ones outside ASCII in pieces; none for a text without any letter."""
+    lower = (text or "").lower()
+    if not lower.isascii():
+        lower = PIECE.sub(r"\g<0> ", " ".join(lower.split()))
+    found = lower.encode("utf-8", "surrogatepass").translate(LETTER_BYTES).split()
     if found and not any(w[0] < 128 for w in found) and not any(c.isalpha() for c in text):
         return []
     return found

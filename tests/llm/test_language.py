@@ -56,3 +56,16 @@ def test_odd_texts_and_unlabelled_tables(table):
 def test_texts_stay_when_no_language_can_be_learnt(table):
     unlabelled = table(ODD_TEXTS, lang=[None] * 10)
     assert {r.doc_id for r in language.keep_identified(unlabelled, unlabelled).collect()} == {3, 4, 6, 7, 8, 9}
+
+
+def test_every_part_of_a_text_without_blanks_counts():
+    text = "".join(map(chr, range(0x4e00, 0x4e00 + 403)))
+    words = language.words_of("Some words " + text)
+    assert b"".join(words[2:]).decode() == text and len(words) == 2 + 101
+    assert max(len(w) for w in words) + 2 <= language.EDGE_BYTES
+    assert language.words_of("naïve\u00a0coöperation в\u3000достопримечательность") == [
+        w.encode() for w in ("naïve", "coöperation", "в", "достопримечател", "ьность")]
+    chinese, japanese = "我们今天在城里的市场买了很多新鲜的水果和蔬菜", "私たちは今日町の市場で新鮮な果物と野菜をたくさん買いました"
+    field = language.train([chinese * 5, japanese * 5] * 5, ["zh", "ja"] * 5)
+    middle = chinese[:8] + japanese * 20 + chinese[:8]
+    assert language.Labeller(field)([middle, chinese + " of"])[0] == ["ja", "zh"]
