@@ -218,18 +218,26 @@ class Labeller:
 
 
 def training_sample(docs: DataFrame, text_col: str, label_col: str, per_language: int) -> list[tuple[str, str]]:
-    """About ``per_language`` texts of each language, drawn evenly from the whole table."""
-    usable = docs.where(F.col(label_col).isNotNull() & F.length(text_col).between(1, MOST_TEXT_CHARS)) \
-        .select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    """``per_language`` distinct texts of each language, or all if it has fewer; of long texts, how they begin.
+
+    Those with the smallest hashes are taken, so copies of a text count once and no language goes without.
+    """
+    usable = docs.where(F.col(label_col).isNotNull()) \
+        .select(F.substring(text_col, 1, MOST_TEXT_CHARS).alias("text"), F.col(label_col).alias("label")) \
+        .where(F.col("text").rlike(r"\p{L}"))
+    sizes = {r["label"]: r["n"] for r in usable.groupBy("label").agg(F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
         return []
+    enough = per_language + 8 * per_language ** 0.5 + 50  # so that chance and the rough count leave no language short
     share = F.lit(0.0)
     for label, n in sizes.items():
-        share = F.when(F.col("label") == label, F.lit(per_language / n)).otherwise(share)
-    drawn = (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)) < share
-    rows = usable.where(drawn).limit(2 * per_language * len(sizes)).collect()
-    return sorted((r["text"], r["label"]) for r in rows)
+        share = F.when(F.col("label") == label, F.lit(enough / max(n, 1))).otherwise(share)
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    found: dict[str, list[str]] = {}
+    for r in sorted(usable.where(place < share).distinct().select("label", "text", place.alias("place")).collect(),
+                    key=lambda r: (r["label"], r["place"], r["text"])):
+        found.setdefault(r["label"], []).append(r["text"])
+    return sorted((text, label) for label, texts in found.items() for text in texts[:per_language])
 
 
 def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label_col: str = "lang",

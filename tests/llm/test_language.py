@@ -69,3 +69,12 @@ def test_every_part_of_a_text_without_blanks_counts():
     field = language.train([chinese * 5, japanese * 5] * 5, ["zh", "ja"] * 5)
     middle = chinese[:8] + japanese * 20 + chinese[:8]
     assert language.Labeller(field)([middle, chinese + " of"])[0] == ["ja", "zh"]
+
+
+def test_every_language_is_in_the_training_sample(table):
+    texts = [f"text {i % 3}" for i in range(300)] + ["été " * 9000] + [f"wort {'x' * i}" for i in range(200)]
+    labelled = table([*texts, "123"], lang=["en"] * 300 + ["fr"] + ["de"] * 200 + ["none"])
+    sample = language.training_sample(labelled, "text", "lang", 5)
+    assert [t for t, label in sample if label == "en"] == ["text 0", "text 1", "text 2"]
+    assert [t for t, label in sample if label == "fr"] == [("été " * 9000)[:language.MOST_TEXT_CHARS]]
+    assert len({t for t, label in sample if label == "de"}) == 5 and len(sample) == 9
