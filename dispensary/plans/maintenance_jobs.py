@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.ids import max_id
 from dispensary.operators import catalog_changes, duplicate_customers, maintenance
-from dispensary.operators.alerts import notification_rows
+from dispensary.operators.alerts import new_product_message, notification_rows
 from dispensary.operators.expiry import DEFAULT_AS_OF
 from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_sources, job_root
-from dispensary.sources.tables import load_tables, table_path
+from dispensary.sources.tables import load_tables
 
 
 def _store(spark, out, job, location):
@@ -36,7 +36,7 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
                                                      max_id(t.medicines, "medicine_id") if ids_above is None
                                                      else ids_above)
     announcements = added.select(
-        "change_id", "store_id", F.concat(F.lit("New Medicine Added: "), F.col("medicine_name")).alias("message"),
+        "change_id", "store_id", new_product_message(F.col("medicine_name")).alias("message"),
         F.lit("success").alias("type"), F.col("changed_at").alias("created_at"))
     notes = notification_rows(announcements, ["change_id"], max_id(t.notifications, "id"))
     quarantine = t.medicine_changes.dropDuplicates(["change_id"]).join(
@@ -106,8 +106,7 @@ def attach_user_store(spark: SparkSession, location: str, records: DataFrame) ->
 def insert_directory_entries(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Register the waiting suppliers and customers; per entry, its new id or the reason it was rejected."""
     t = load_tables(spark, location)
-    entries = spark.read.parquet(table_path(location, "directory_entries"))
-    checked = checkpoint_cut(maintenance.check_directory_entries(entries, t.stores))
+    checked = checkpoint_cut(maintenance.check_directory_entries(t.directory_entries, t.stores))
     appended, ids = {}, None
     for kind, table in maintenance.DIRECTORY_TABLES.items():
         appended[table], new = maintenance.insert_directory_entries(getattr(t, table), checked, kind)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.operators import quality
-from dispensary.schemas import REDELIVERED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from dispensary.schemas import INBOX_SCHEMAS, REDELIVERED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
 from dispensary.sources.snapshot import VersionedTables, input_sources, job_root
-from dispensary.sources.tables import check_schema, load_tables, read_raw, table_path
+from dispensary.sources.tables import check_schema, exists, first_delivery, load_tables, read_raw
 
 
 def check_constraints(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -55,13 +55,14 @@ def conform_legacy_extracts(spark: SparkSession, location: str, out: str | None
     Returns, per table, the rows conformed, the rows rejected for values that do
     not convert, and the columns that the extract lacked.
     """
-    records = spark.read.parquet(table_path(location, "legacy_records"))
+    t = load_tables(spark, location)
+    records = t.legacy_records
     suppliers = records.where(F.col("kind") == "supplier").select(
         F.col("record_id").alias("supplier_id"), "supplier_name", "contact_person", "phone", "email", "address", "store_id")
     extracts = {
         "suppliers": suppliers,
         "store_settings": quality.settings_from_key_values(records.where(F.col("kind") == "setting")),
-        "invoice_items": spark.read.parquet(table_path(location, "legacy_sales")).dropDuplicates(["sale_id"]),
+        "invoice_items": first_delivery(t.legacy_sales, "sale_id"),
     }
     conformed, report = {}, []
     for name, df in extracts.items():
@@ -85,14 +86,16 @@ def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = N
 
     Every table's stored schema is checked against the declared one first, so
     a drifted file fails the job before anything is written. The snapshot
-    becomes visible only when its manifest is written, after all tables.
+    becomes visible only when its manifest is written, after all tables. Work
+    that waits at the location (cart edits, directory entries, legacy extracts) is taken along.
     """
     names = list(TABLE_SCHEMAS)
     for name in names:
         check_schema(spark, location, name)
     store = VersionedTables(spark, out or job_root(spark, "domain_snapshot", location))
+    waiting = [name for name in INBOX_SCHEMAS if exists(spark, location, name)]
     tables = {}
-    for name in names:
+    for name in [*names, *waiting]:
         raw = read_raw(spark, location, name)
         df = raw.dropDuplicates([TABLE_KEYS[name]]) if name in REDELIVERED_TABLES else raw
         if name in TIME_ORDERED:

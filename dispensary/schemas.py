@@ -59,11 +59,27 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
                                 ("minimum_stock_level", _S), ("batch_number", _S)),
 }
 
+# Work that waits to be taken into the tables above; a location need not have it.
+INBOX_SCHEMAS: dict[str, T.StructType] = {
+    "cart_edits": _struct(("edit_id", _L), ("cart_id", _L), ("store_id", _L), ("edited_at", _TS),
+                          ("action", _S), ("medicine_id", _L), ("quantity", _I)),
+    "directory_entries": _struct(("entry_id", _L), ("kind", _S), ("name", _S), ("phone", _S),
+                                 ("city", _S), ("store_id", _L)),
+    "legacy_records": _struct(("record_id", _L), ("kind", _S), ("supplier_name", _S), ("contact_person", _S),
+                              ("phone", _S), ("email", _S), ("address", _S), ("setting_key", _S),
+                              ("setting_value", _S), ("store_id", _L)),
+    "legacy_sales": _struct(("sale_id", _L), ("invoice_id", _L), ("medicine_id", _L), ("customer_id", _L),
+                            ("quantity", _I), ("price_per_unit", MONEY), ("total_amount", MONEY),
+                            ("sale_date", _TS), ("payment_mode", _S), ("store_id", _L)),
+}
+ALL_SCHEMAS = TABLE_SCHEMAS | INBOX_SCHEMAS
+
 # First column of each table: its key.
-TABLE_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in TABLE_SCHEMAS.items()}
+TABLE_KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in ALL_SCHEMAS.items()}
 
 # Feeds that may deliver a row twice; copies share the key and are identical.
-REDELIVERED_TABLES = ("invoice_items", "checkout_requests", "medicine_changes")
+REDELIVERED_TABLES = ("invoice_items", "checkout_requests", "medicine_changes", "cart_edits", "directory_entries",
+                      "legacy_sales")
 
 # Column defaults of the canonical schema, applied only to omitted columns.
 DEFAULT_MINIMUM_STOCK = 10

@@ -8,10 +8,11 @@ columns or types differ fails instead of being coerced.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dispensary.schemas import REDELIVERED_TABLES, TABLE_KEYS, TABLE_SCHEMAS
+from dispensary.schemas import ALL_SCHEMAS, REDELIVERED_TABLES, TABLE_KEYS
 
 
 class SchemaMismatch(ValueError):
@@ -25,16 +26,24 @@ def table_path(location: str, name: str) -> str:
 def check_schema(spark: SparkSession, location: str, name: str) -> None:
     """Compare the stored column names and types with the declared ones."""
     stored = spark.read.parquet(table_path(location, name)).schema
-    declared = TABLE_SCHEMAS[name]
+    declared = ALL_SCHEMAS[name]
     got = [(f.name, f.dataType.simpleString()) for f in stored.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     if got != want:
         raise SchemaMismatch(f"{name}: stored {got} but declared {want}")
 
 
+def exists(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether a folder of raw tables holds this one."""
+    try:
+        return bool(spark.read.parquet(table_path(location, name)).columns)
+    except AnalysisException:
+        return False
+
+
 def read_raw(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Every stored row of a table, with the declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(location, name))
+    return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(location, name))
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -93,11 +102,13 @@ class Tables:
         self._snapshot = VersionedTables(spark, location).sources()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_SCHEMAS:
+        from dispensary.sources.snapshot import read_source
+
+        if name.startswith("_") or name not in ALL_SCHEMAS:
             raise AttributeError(name)
         if name not in self._cache:
             if self._snapshot is not None and name in self._snapshot:
-                df = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*self._snapshot[name].paths)
+                df = read_source(self.spark, name, self._snapshot[name])
                 if name in REDELIVERED_TABLES and self._snapshot[name].once:
                     df = mark_unique(df, TABLE_KEYS[name])
             else:

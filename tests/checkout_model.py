@@ -42,7 +42,7 @@ def parse(body):
         if not discount.is_finite():
             return "bad_request", None
         discount = discount.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    if "items" not in doc or doc["items"] == []:
+    if not doc.get("items"):
         return "empty_cart", None
     items = doc["items"]
     if not isinstance(items, list):

@@ -34,7 +34,7 @@ def test_outcomes_equal_sequential_model(spark, folder, scratch):
         first.setdefault(r["change_id"], r)
     applied_adds = [k for k, v in expected.items()
                     if v is None and (first[k]["action"] or "").strip().lower() == "add"]
-    notes = store.read("notifications").where(F.col("message").startswith("New Medicine Added: "))
+    notes = store.read("notifications").where(F.col("message").endswith(" is now in the catalogue"))
     assert notes.count() == len(applied_adds)
     assert medicines.count() == len(products) + len(applied_adds) - sum(
         1 for k, v in expected.items() if v is None and (first[k]["action"] or "").strip().lower() == "delete")

@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from dispensary.plans import quality_jobs
 from dispensary.schemas import TABLE_SCHEMAS
 from dispensary.sources.snapshot import VersionedTables
@@ -23,6 +25,25 @@ def test_versions_carry_over_and_append(spark, scratch):
     assert store.latest_version() == 2
 
 
+def test_changed_rows_replace_and_delete_and_folders_are_merged(spark, scratch):
+    store, schema = VersionedTables(spark, scratch), TABLE_SCHEMAS["customers"]
+    expected = {i: "old" for i in range(5)}
+    store.publish(rewritten={"customers": spark.createDataFrame([(i, "old", None, None, 1) for i in expected], schema)})
+    for version in range(2, 20):
+        gone = version % 5 == 0
+        key = version % 7
+        change = spark.createDataFrame([(key, f"v{version}", None, None, 1)], schema).withColumn("_gone", F.lit(gone))
+        store.publish(changed={"customers": change}, appended={"log": spark.createDataFrame([(version,)], "v int")})
+        expected = {k: v for k, v in expected.items() if k != key} | ({} if gone else {key: f"v{version}"})
+    assert {r.customer_id: r.customer_name for r in store.read("customers").collect()} == expected
+    assert sorted(r.v for r in store.read("log").collect()) == list(range(2, 20))
+    source = store.sources()
+    assert len(source["customers"].changes) < 8 and len(source["log"].paths) < 8
+    followed = [r.v for version in range(1, 20) for path in store.sources(version).get("log", source["customers"]).added
+                for r in spark.read.parquet(path).collect() if "v" in r]
+    assert followed == list(range(2, 20))
+
+
 def test_snapshot_rerun_gives_same_report(spark, scratch):
     location = data_dir("odd")
     first = sorted(quality_jobs.load_domain_snapshot(spark, location, out=scratch).collect())
