@@ -6,24 +6,25 @@ values) and then against the catalogue *as it stands at that moment*, in
 the same store, a barcode may be held by one product only, and a product
 named by a sale line or purchase cannot be deleted.
 
-The moment-dependent checks only couple changes that share a product id or a
-barcode. Those links form a graph whose connected components (found by
-min-label propagation, a few joins) are independent. The rows are dealt out
-by component and sorted, and every task folds its components one after another
-as the rows stream by. A component is usually one product's history, so the
-work spreads over as many tasks as there are, and a task holds no more than
-the products of one component and a batch of rows.
+Most of this needs no order: a product dies with its first delete unless sales or
+purchases name it, and a barcode that only one product ever has or asks for is free. What is
+left are changes that compete for a barcode. They are decided in rounds. From what
+is decided so far, each round tells for every barcode and moment which products
+surely hold it and which possibly do; a change is rejected if another product surely
+holds its barcode, and applied if none possibly does. The earliest waiting change can always be
+decided, and usually nearly all can. Every step is a join, an aggregation or a
+running sum that is spread over tasks even if one barcode or product has most of the changes.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dispensary.functions.graph import components
 from dispensary.functions.ids import assign_ids_in_order
-from dispensary.sources.snapshot import checkpoint_cut
+from dispensary.functions.ranking import running_total
+from dispensary.functions.windows import next_numbers, running_sums
+from dispensary.sources.snapshot import GONE, checkpoint_cut
 from dispensary.sources.tables import first_delivery
 from dispensary.schemas import DEFAULT_BATCH, DEFAULT_MINIMUM_STOCK
 
@@ -102,109 +103,98 @@ def parse_changes(changes: DataFrame) -> DataFrame:
 
 def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: DataFrame) -> DataFrame:
     """Outcome of every distinct change: applied, or rejected with the first reason."""
-    touched_ids = parsed.where(F.col("medicine_id").isNotNull()).select("medicine_id").distinct()
-    products = medicines.select("medicine_id", "store_id", "barcode")
-    touched = products.join(touched_ids, "medicine_id", "left_semi")
-    codes = parsed.where(F.col("barcode").isNotNull()).select("barcode") \
-        .unionByName(touched.where(F.col("barcode").isNotNull()).select("barcode")).distinct()
-    involved = touched.unionByName(products.join(codes, "barcode", "left_semi")).distinct()
-    # A change stands for its product (an add for the product it creates); products
-    # meet through the barcodes they hold or are given, so the graph has product
-    # and barcode nodes only, which keeps its paths, and the label rounds, short.
-    pnode = F.concat(F.lit("p:"), F.col("medicine_id").cast("string"))
-    bnode = F.concat(F.lit("b:"), F.col("barcode"))
-    cnode = F.concat(F.lit("c:"), F.col("change_id").cast("string"))
-    subject = F.coalesce(pnode, cnode)
-    edges = (parsed.select(subject.alias("a"), F.coalesce(bnode, subject).alias("b"))
-             .unionByName(involved.select(pnode.alias("a"), F.coalesce(bnode, pnode).alias("b"))))
-    labels = components(edges, checkpoint_cut)
-    change_rows = parsed.withColumn("node", subject).join(labels, "node").select(
-        "label", F.lit("change").alias("kind"), "change_id", "changed_at", "action", "medicine_id",
-        "store_id", "barcode", "bad_action", "bad_value", F.lit(False).alias("referenced"))
-    deleted = parsed.where(F.col("action") == "delete").select("medicine_id").distinct()
-    refs = referenced_ids.select("medicine_id").join(deleted, "medicine_id", "left_semi").distinct().withColumn("referenced", F.lit(True))
-    product_rows = involved.withColumn("node", pnode).join(labels, "node") \
-        .join(refs, "medicine_id", "left").select(
-            "label", F.lit("product").alias("kind"), F.lit(None).cast("long").alias("change_id"),
-            F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("string").alias("action"),
-            "medicine_id", "store_id", "barcode", F.lit(False).alias("bad_action"),
-            F.lit(False).alias("bad_value"), F.coalesce("referenced", F.lit(False)).alias("referenced"))
-    rows = change_rows.unionByName(product_rows)
-
-    in_order = rows.repartition("label").sortWithinPartitions(
-        "label", F.col("kind") == "change", "changed_at", "change_id")
-    return in_order.mapInPandas(fold_changes, "change_id long, outcome string, reason string")
-
-
-def fold_changes(batches):
-    """Outcome of each change, from rows sorted by component: its products first, then its changes in order."""
-    label = None
-    alive: dict = {}
-    holders: dict = {}
-    for pdf in batches:
-        out = []
-        for r in pdf.itertuples(index=False):
-            if r.label != label:
-                label, alive, holders = r.label, {}, {}
-            code = None if r.barcode is None or pd.isna(r.barcode) else r.barcode
-            mid = None if pd.isna(r.medicine_id) else int(r.medicine_id)
-            if r.kind == "product":
-                alive[mid] = (r.store_id, code, bool(r.referenced))
-                if code is not None:
-                    holders.setdefault(code, set()).add(mid)
-                continue
-            reason = None
-            if r.bad_action:
-                reason = "bad_action"
-            elif r.action in ("update", "delete") and (mid not in alive or alive[mid][0] != r.store_id):
-                reason = "unknown_product"
-            elif r.bad_value:
-                reason = "bad_value"
-            elif r.action in ("add", "update") and code is not None and holders.get(code, set()) - {mid}:
-                reason = "duplicate_barcode"
-            elif r.action == "delete" and alive[mid][2]:
-                reason = "referenced"
-            if reason is None:
-                if r.action == "add":
-                    if code is not None:
-                        holders.setdefault(code, set()).add(("new", int(r.change_id)))
-                else:
-                    store, old, ref = alive[mid]
-                    if old is not None:
-                        holders.get(old, set()).discard(mid)
-                    if r.action == "update":
-                        alive[mid] = (store, code, ref)
-                        if code is not None:
-                            holders.setdefault(code, set()).add(mid)
-                    else:
-                        del alive[mid]
-            out.append((int(r.change_id), "applied" if reason is None else "rejected", reason))
-        yield pd.DataFrame(out, columns=["change_id", "outcome", "reason"])
+    placed = running_total(parsed, [], [F.col("changed_at"), F.col("change_id")], F.lit(1), "place").select(
+        "change_id", "place", "action", "medicine_id", "store_id", "barcode", "bad_action", "bad_value")
+    products = medicines.select("medicine_id", F.col("store_id").alias("_store"), F.col("barcode").alias("_held"))
+    named = placed.join(products.drop("_held").withColumn("_found", F.lit(True)), "medicine_id", "left") \
+        .withColumn("known", F.coalesce("_found", F.lit(False)) & F.col("_store").eqNullSafe(F.col("store_id")))
+    deletes = named.where((F.col("action") == "delete") & F.col("known")).groupBy("medicine_id").agg(F.min("place").alias("first"))
+    used = referenced_ids.select("medicine_id").join(deletes, "medicine_id", "left_semi").distinct().withColumn("used", F.lit(True))
+    deletes = checkpoint_cut(deletes.join(used, "medicine_id", "left").select(
+        "medicine_id", "used", F.when(F.col("used").isNull(), F.col("first")).alias("died")))
+    alive = F.col("known") & (F.col("died").isNull() | (F.col("place") <= F.col("died")))
+    reason = (F.when(F.col("bad_action"), "bad_action")
+              .when((F.col("action") != "add") & ~alive, "unknown_product")
+              .when(F.col("bad_value"), "bad_value")
+              .when((F.col("action") == "delete") & F.col("used"), "referenced"))
+    judged = checkpoint_cut(named.join(deletes, "medicine_id", "left").select(
+        "change_id", "place", "action", "barcode", reason.alias("reason"),
+        F.coalesce(F.col("medicine_id").cast("string"), F.concat(F.lit("new "), F.col("place").cast("string"))).alias("owner")))
+    taken = _taken_barcodes(judged.where(F.col("reason").isNull()), products, deletes)
+    decided = judged.join(taken.withColumn("taken", F.lit("duplicate_barcode")), "place", "left") \
+        .withColumn("reason", F.coalesce("reason", "taken"))
+    return decided.select("change_id", F.when(F.col("reason").isNull(), "applied").otherwise("rejected").alias("outcome"), "reason")
+
+
+def _taken_barcodes(valid: DataFrame, products: DataFrame, deletes: DataFrame) -> DataFrame:
+    """(place) of the otherwise valid changes whose barcode another product holds at that moment."""
+    writes = valid.where(F.col("action") != "delete").select("owner", "place", "barcode")
+    claims = writes.where(F.col("barcode").isNotNull())
+    owner = F.col("medicine_id").cast("string").alias("owner")
+    wanted = claims.select("barcode").distinct()
+    at_first = products.where(F.col("_held").isNotNull()).select(owner, F.lit(0).cast("long").alias("place"),
+                                                                 F.col("_held").alias("barcode"))
+    held = at_first.join(wanted, "barcode", "left_semi")
+    contested = checkpoint_cut(claims.select("barcode", "owner").unionByName(held.select("barcode", "owner")).groupBy("barcode")
+                               .agg(F.min("owner").alias("a"), F.max("owner").alias("b")).where("a != b").select("barcode"))
+    # The history of every product that has or asks for a contested barcode; other barcodes only end what it had.
+    involved = claims.select("barcode", "owner").unionByName(held.select("barcode", "owner")) \
+        .join(contested, "barcode", "left_semi").select("owner").distinct()
+    ends = deletes.where(F.col("died").isNotNull()).select(owner, F.col("died").alias("place"), F.lit(None).cast("string").alias("barcode"))
+    history = held.select("owner", "place", "barcode").unionByName(writes).unionByName(ends).join(involved, "owner", "left_semi") \
+        .join(contested.withColumn("open", F.lit(True)), "barcode", "left")
+    events = checkpoint_cut(history.select(
+        "owner", "place", F.when(F.col("open"), F.col("barcode")).alias("barcode"),
+        F.when(F.col("open").isNull() | (F.col("place") == 0), F.lit(True)).alias("applied")))
+    while not events.where("applied is null").isEmpty():
+        events = checkpoint_cut(_decide_round(events))
+    return events.where(~F.col("applied")).select("place")
+
+
+def _decide_round(events: DataFrame) -> DataFrame:
+    """Decide the changes whose barcode surely is, or surely is not, another product's at their moment."""
+    live = next_numbers(events.where(F.coalesce("applied", F.lit(True))), ["owner"], "place",
+                        {"next_any": F.lit(True), "next_sure": F.coalesce("applied", F.lit(False))})
+    sure = F.when(F.col("applied"), 1).otherwise(0)
+
+    def point(place: str, possible: int, surely: Column) -> Column:
+        return F.struct(F.col(place).alias("place"), F.lit(possible).alias("possible"), surely.alias("surely"))
+
+    points = live.where(F.col("barcode").isNotNull()).select("barcode", "owner", F.explode(F.array(
+        point("place", 1, sure), point("next_sure", -1, F.lit(0)), point("next_any", 0, -sure))).alias("p")) \
+        .where(F.col("p.place").isNotNull()).groupBy("barcode", "owner", "p.place") \
+        .agg(F.sum("p.possible").alias("possible"), F.sum("p.surely").alias("surely"))
+    sums = running_sums(points, ["barcode"], "place", {"all_possible": F.col("possible"), "all_sure": F.col("surely")})
+    sums = running_sums(sums, ["barcode", "owner"], "place", {"own_possible": F.col("possible"), "own_sure": F.col("surely")})
+    others = sums.select("owner", "place", "barcode", (F.col("all_sure") > F.col("own_sure")).alias("taken"),
+                         (F.col("all_possible") == F.col("own_possible")).alias("free"))
+    verdict = F.when(F.col("taken"), False).when(F.col("free"), True)
+    return events.join(others, ["owner", "place", "barcode"], "left").select(
+        "owner", "place", "barcode", F.coalesce("applied", verdict).alias("applied"))
 
 
 def apply_changes(parsed: DataFrame, outcomes: DataFrame, medicines: DataFrame,
                   next_id: int) -> tuple[DataFrame, DataFrame]:
-    """(new medicines table, added products) from the applied changes.
+    """(changed products, added products) from the applied changes.
 
-    Deletes drop the product, the last applied update of a product sets its
+    Deleted products are marked by the column ``_gone``, the last applied update of a product sets its
     eight editable columns, and each applied add becomes a new product with a
-    new id above ``next_id``, numbered in change order.
+    new id above ``next_id``, numbered in change order. The added ones are among the changed.
     """
     applied = parsed.join(outcomes.where(F.col("outcome") == "applied").select("change_id"),
                           "change_id", "left_semi")
-    deleted = applied.where(F.col("action") == "delete").select("medicine_id")
     order = F.struct("changed_at", "change_id")
     editable = ["medicine_name", "category", "price", "stock", "supplier_id", "expiry_date",
                 "purchase_price", "barcode"]
-    last = applied.where(F.col("action") == "update").groupBy("medicine_id").agg(
-        F.max_by(F.struct(*editable), order).alias("u"))
-    kept = medicines.join(deleted, "medicine_id", "left_anti").join(last, "medicine_id", "left")
-    updated = kept.select(*[
-        F.when(F.col("u").isNotNull(), F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
-        if c in editable else F.col(c) for c in medicines.columns])
+    last = applied.where(F.col("action") != "add").groupBy("medicine_id").agg(
+        F.max_by(F.struct("action", *editable), order).alias("u"))
+    changed = medicines.join(last, "medicine_id").select(*[
+        F.col(f"u.{c}").alias(c) if c in editable else F.col(c) for c in medicines.columns],
+        (F.col("u.action") == "delete").alias(GONE))
     adds = assign_ids_in_order(applied.where(F.col("action") == "add"), "changed_at", ["change_id"],
                                F.lit(next_id), "new_id")
     added = adds.select(F.col("new_id").alias("medicine_id"), "medicine_name", "category", "price", "stock",
                         "supplier_id", "expiry_date", "purchase_price", "barcode", "minimum_stock_level",
                         "batch_number", "store_id", "change_id", "changed_at")
-    return updated.unionByName(added.drop("change_id", "changed_at")), added
+    new = added.drop("change_id", "changed_at").withColumn(GONE, F.lit(False))
+    return changed.unionByName(new), added

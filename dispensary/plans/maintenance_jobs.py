@@ -32,9 +32,9 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
     parsed = checkpoint_cut(catalog_changes.parse_changes(t.medicine_changes))
     referenced = t.invoice_items.select("medicine_id").unionByName(t.purchases.select("medicine_id"))
     outcomes = checkpoint_cut(catalog_changes.decide_changes(parsed, t.medicines, referenced))
-    medicines, added = catalog_changes.apply_changes(parsed, outcomes, t.medicines,
-                                                     max_id(t.medicines, "medicine_id") if ids_above is None
-                                                     else ids_above)
+    changed, added = catalog_changes.apply_changes(parsed, outcomes, t.medicines,
+                                                   max_id(t.medicines, "medicine_id") if ids_above is None
+                                                   else ids_above)
     announcements = added.select(
         "change_id", "store_id", new_product_message(F.col("medicine_name")).alias("message"),
         F.lit("success").alias("type"), F.col("changed_at").alias("created_at"))
@@ -43,8 +43,8 @@ def apply_medicine_changes(spark: SparkSession, location: str, out: str | None =
         outcomes.where(F.col("outcome") == "rejected").select("change_id", "reason"), "change_id")
     store = _store(spark, out, "apply_medicine_changes", location)
     version = store.publish(
-        rewritten={"medicines": medicines, "medicine_change_outcomes": outcomes,
-                   "medicine_change_quarantine": quarantine},
+        rewritten={"medicine_change_outcomes": outcomes, "medicine_change_quarantine": quarantine},
+        changed={"medicines": changed},
         appended={"notifications": notes},
         base=input_sources(spark, location, ["medicines", "notifications"]))
     return store.read("medicine_change_outcomes", version)

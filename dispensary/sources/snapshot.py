@@ -227,6 +227,10 @@ class VersionedTables:
         reader = self.spark.read.schema(ALL_SCHEMAS[name])
         return reader.parquet(*folders) if folders else self.spark.createDataFrame([], ALL_SCHEMAS[name])
 
+    def manifests(self) -> DataFrame:
+        """What every version published so far consists of."""
+        return self.spark.read.schema(MANIFEST).json(f"{self.root}/{MANIFEST_DIR}")
+
     def follow(self, most_versions: int | None = None) -> DataFrame:
         """The manifests as a stream, each version's as it is published."""
         reader = self.spark.readStream.schema(MANIFEST)

@@ -1,17 +1,43 @@
 """The product change feed against a sequential plain-Python model."""
 
+import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from dispensary.functions import windows
+from dispensary.operators import catalog_changes
 from dispensary.plans import maintenance_jobs
+from dispensary.schemas import TABLE_SCHEMAS
 from dispensary.sources.snapshot import VersionedTables
 from tests.changes_model import apply
 from tests.conftest import data_dir
 
 
+def test_contested_barcodes_large_ids_and_hot_keys(spark, monkeypatch):
+    """Made-up changes of a few products that keep taking and giving up the same barcodes."""
+    monkeypatch.setattr(windows, "BLOCK", 16)
+    chance, base = random.Random(4), 2**53 + 1
+    start = dt.datetime(2024, 1, 1)
+    products = {base + i: (1, chance.choice(["A", "B", "C", None])) for i in range(12)}
+    rows = []
+    for n in range(90):
+        action = chance.choice(["add", "update", "update", "update", "update", "delete"])
+        code = "A" if n % 3 == 0 else chance.choice(["B", "C", "D", "", None, None])
+        rows.append((base + n, start + dt.timedelta(seconds=n // 3), action, None if action == "add" else base + chance.randrange(13),
+                     1, "Name", None, "1.00", "5", None, None, None, code, None, None))
+    changes = spark.createDataFrame(rows, TABLE_SCHEMAS["medicine_changes"])
+    medicines = spark.createDataFrame([(i, s, b) for i, (s, b) in products.items()], "medicine_id long, store_id long, barcode string")
+    used = spark.createDataFrame([(base + i,) for i in range(6)], "medicine_id long")
+    found = catalog_changes.decide_changes(catalog_changes.parse_changes(changes), medicines, used).collect()
+    expected = apply([r.asDict() for r in changes.collect()], products, {base + i for i in range(6)})
+    assert {r.change_id: r.reason for r in found} == expected and len(found) == len(rows)
+    assert len(set(expected.values())) >= 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_outcomes_equal_sequential_model(spark, folder, scratch):
     location = data_dir(folder)
