@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dispensary.functions.lines import distinct_items
 from dispensary.schemas import TABLE_KEYS, TABLE_SCHEMAS
+from dispensary.sources.snapshot import checkpoint_cut
 
 CHECKED_TABLES = ["stores", "store_settings", "admins", "suppliers", "customers", "medicines",
                   "invoices", "invoice_items", "purchases", "notifications"]
@@ -41,12 +44,6 @@ LENGTH_LIMITS = {
 LENGTH_OVERRIDES = {("store_settings", "phone"): 20}
 
 
-def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
-    key = TABLE_KEYS[table]
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.lit(column).alias("column_name"), F.col(key).cast("string").alias("key_value"))
-
-
 def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
     """Missing required values and over-long text, found in one scan of the table."""
     checks = []
@@ -67,34 +64,42 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
         .select("table_name", "x.rule", "x.column_name", "key_value")
 
 
+def _values(df: DataFrame, table: str) -> DataFrame:
+    """Each row's key, unique values and references: the ``space`` a value belongs to, and the referring column."""
+    key = TABLE_KEYS[table]
+
+    def entry(space: str, column: str, refers: bool):
+        value = F.col(column).cast("string")
+        found = F.struct(F.lit(space).alias("space"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                         F.lit(refers).alias("refers"), value.alias("value"))
+        return found if column == key and not refers else F.when(value.isNotNull(), found)
+
+    entries = [entry(table, key, False), *[entry(f"{table}.{c}", c, False) for c in UNIQUE.get(table, [])],
+               *[entry(target, c, True) for t, c, target, _ in FOREIGN_KEYS if t == table]]
+    return df.select(F.col(key).cast("string").alias("key_value"), F.explode(F.array_compact(F.array(*entries))).alias("e")) \
+        .select("key_value", "e.*")
+
+
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row breaking the canonical schema, once per (table, rule, column, key).
 
-    Row-local rules share one scan per table; keys, unique values and foreign
-    keys each need one aggregation or anti-join.
+    All keys, unique values and references are counted together, in one pass
+    over each table and one shuffle: a key or unique value must be there once, and a value that is referred to
+    must be some row's key. A second pass finds the rows behind the few values that break this.
     """
-    parts = []
-    for table in CHECKED_TABLES:
-        df = tables[table]
-        key = TABLE_KEYS[table]
-        repeated = df.groupBy(key).count().where(F.col("count") > 1)
-        parts.append(_violations(repeated, table, "primary_key", key))
-        for col in UNIQUE.get(table, []):
-            shared = df.where(F.col(col).isNotNull()).groupBy(col).count().where(F.col("count") > 1)
-            rows = df.join(shared.select(col), col, "left_semi")
-            parts.append(_violations(rows, table, "unique", col))
-        row_level = _row_rules(df, table)
-        if row_level is not None:
-            parts.append(row_level)
-    for table, col, target, target_key in FOREIGN_KEYS:
-        df = tables[table]
-        keys = tables[target].select(F.col(target_key).alias(col)).distinct()
-        dangling = df.where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        parts.append(_violations(dangling, table, "foreign_key", col))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    values = functools.reduce(DataFrame.unionByName, [_values(tables[t], t) for t in CHECKED_TABLES])
+    referrer = F.when(F.col("refers"), F.struct("table_name", "column_name"))
+    counted = values.groupBy("space", "value").agg(F.count_if(~F.col("refers")).alias("n"), F.collect_set(referrer).alias("by"))
+    broken = checkpoint_cut(counted.where("n != 1"))
+    keys = broken.where((F.col("n") > 1) & F.col("space").isin(*CHECKED_TABLES)).select(
+        F.col("space").alias("table_name"), F.lit("primary_key").alias("rule"),
+        F.element_at(F.create_map(*[F.lit(x) for t in CHECKED_TABLES for x in (t, TABLE_KEYS[t])]), F.col("space")).alias("column_name"),
+        F.col("value").alias("key_value"))
+    wrong = broken.where((F.col("n") == 0) | ~F.col("space").isin(*CHECKED_TABLES)).select("space", "value")
+    rows = values.where(F.col("refers") | ~F.col("space").isin(*CHECKED_TABLES)).join(wrong, ["space", "value"], "left_semi").select(
+        "table_name", F.when(F.col("refers"), "foreign_key").otherwise("unique").alias("rule"), "column_name", "key_value")
+    local = [found for t in CHECKED_TABLES if (found := _row_rules(tables[t], t)) is not None]
+    return functools.reduce(DataFrame.unionByName, [keys, rows, *local]).distinct()
 
 
 def backfill_purchase_costs(purchases: DataFrame, medicines: DataFrame) -> DataFrame:
