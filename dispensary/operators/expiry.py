@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dispensary.functions.expressions import as_of_date, money_sum, ymd
+from dispensary.functions.expressions import as_of_date, money_sum, total_money, ymd
+from dispensary.functions.lines import distinct_items
 from dispensary.functions.ranking import top_k, top_k_per_group
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -83,3 +84,23 @@ def expiry_exposure(medicines: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
         F.count_if(expired).alias("expired_count"),
         F.count_if(critical).alias("critical_count"),
         F.count_if(upcoming).alias("upcoming_count"))
+
+
+def expiry_loss_forecast(medicines: DataFrame, items: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """The stock that will expire unsold if each product goes on selling as in the last ``days``, and what it cost.
+
+    A product that did not sell is expected to lose its whole stock; one
+    without a cost has no loss. Lines without a positive quantity do not count.
+    """
+    today = as_of_date(as_of)
+    recent = (F.col("sale_date") >= F.date_sub(today, days)) & (F.col("sale_date") < today) & (F.col("quantity") > 0)
+    sold = distinct_items(items, ["medicine_id", "quantity"], recent).groupBy("medicine_id") \
+        .agg(F.sum("quantity").cast("long").alias("sold"))
+    stocked = medicines.where((F.col("stock") > 0) & (F.col("expiry_date") >= today)) \
+        .select("medicine_id", "store_id", "expiry_date", "stock", "purchase_price")
+    until = F.datediff("expiry_date", today).cast("long")
+    forecast = stocked.join(sold, "medicine_id", "left").withColumn("sold", F.coalesce("sold", F.lit(0).cast("long"))) \
+        .withColumn("unsold", F.col("stock") - F.call_function("div", F.col("sold") * until, F.lit(days)))
+    return forecast.where(F.col("unsold") > 0).select(
+        "medicine_id", "store_id", "expiry_date", "stock", "sold", "unsold",
+        total_money(F.col("unsold") * F.col("purchase_price")).alias("loss"))

@@ -74,3 +74,9 @@ def stock_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def plan_stock_transfers(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Units nearing expiry to move to listings of the same medicine that run short."""
     return transfers.plan_stock_transfers(load_tables(spark, location).medicines, as_of)
+
+
+def expiry_loss_forecast(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
+    """Stock expected to expire unsold at its recent pace of sale, and its cost."""
+    t = load_tables(spark, location)
+    return expiry.expiry_loss_forecast(t.medicines, t.invoice_items, as_of, days)
