@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.functions.ids import max_id
-from dispensary.operators import catalog_changes, duplicate_customers, maintenance
+from dispensary.operators import catalog_changes, duplicate_customers, maintenance, recalls
 from dispensary.operators.alerts import new_product_message, notification_rows
 from dispensary.operators.expiry import DEFAULT_AS_OF
 from dispensary.sources.snapshot import VersionedTables, checkpoint_cut, input_sources, job_root
@@ -81,6 +81,17 @@ def discard_expired_stock(spark: SparkSession, location: str, as_of=DEFAULT_AS_O
     return outcome
 
 
+def recall_batches(spark: SparkSession, location: str, notices: DataFrame, out: str | None = None) -> DataFrame:
+    """Take the products named in recall notices off sale in every store, and list the customers to warn."""
+    t = load_tables(spark, location)
+    recalled = checkpoint_cut(recalls.recalled_products(t.medicines, notices))
+    store = _store(spark, out, "recall_batches", location)
+    version = store.publish(rewritten={"recall_warnings": recalls.buyers_to_warn(recalled, t.invoice_items, t.customers)},
+                            changed={"medicines": recalled.withColumn("stock", F.lit(0))},
+                            base=input_sources(spark, location, ["medicines"]))
+    return store.read("recall_warnings", version)
+
+
 def upsert_settings(spark: SparkSession, location: str, changes: DataFrame,
                     out: str | None = None) -> DataFrame:
     """Insert or overwrite store settings from a batch of changes."""
