@@ -1,6 +1,9 @@
+import random
+import time
+
 import pytest
 
-from dispensary.llm.extraction import extract, main_text
+from dispensary.llm.extraction import PARAGRAPHS, Tree, extract, main_text, points
 
 LONG = "A sentence, with several commas, goes on for a while, so that it scores well. " * 4
 
@@ -34,6 +37,13 @@ CASES = {
         f"<div><h1>T</h1><p>Lead.</p>Loose text.<div><p>{LONG * 3}</p><p>{LONG}</p></div><div><h2>E</h2><p>End.</p></div>"
         "<div>Final words.</div><div>Label</div><p><a href=1>One</a> <a href=2>Two</a></p></div>",
         "\n\n".join(["T", "Lead.", "Loose text.", (LONG * 3).strip(), LONG.strip(), "E", "End.", "Final words."])),
+    "adverts within a line": (
+        "<article><p>Text <span class='advert'>BUY <span>NOW</span></span> goes on.<i id=ad-7>Buy.<p>End.</article>",
+        "Text goes on.\n\nEnd."),
+    "lists of links with a heading": (
+        "<article><p>Text.</p><ul><li><a href=0>Menu</a></ul><h2>Sources</h2><ul><li><a href=1>One</a><li><a href=2>Two</a>"
+        "</ul><p>See also:</p><ul><li><a href=3>Three</a></ul></article>",
+        "Text.\n\nSources\n\nOne\n\nTwo\n\nSee also:\n\nThree"),
     "no markup": ("just text", "just text"),
     "nothing": ("<nav>menu</nav>", ""),
     "odd tags": ("</p></div><p>a<</p><p", "a<"),
@@ -52,3 +62,30 @@ def test_table(spark):
     found = sorted((r.page_id, r.url or "", r.text, r.n_chars) for r in extract(pages).collect())
     assert found == [(1, "u", "", 0), (1, "u", "", 0), (2, "", "é\n\né", 4), (3, "v", "", 0)]
     assert extract(pages.where("false")).collect() == []
+
+
+def test_scores_equal_those_given_block_by_block():
+    chance = random.Random(5)
+    for _ in range(200):
+        html = "".join(chance.choice(["<div>", "<div>", "</div>", "<section>", "</section>", "<p>", "<ul><li>", "</ul>", "Some text, and more. ",
+                                      "<a href=x>A link</a> "]) for _ in range(60))
+        tree = Tree(html)
+        score, letters = dict.fromkeys(tree.elements, 0.0), dict.fromkeys(tree.elements, 0)
+        for element, text, linked in tree.blocks:
+            around, level = element, 0
+            while around:
+                letters[around] += len(text)
+                if around is not element or element.tag not in PARAGRAPHS:
+                    score[around] += points(text, linked) / (1, 2, 6, 9, 12)[min(level, 4)]
+                    level += 1
+                around = around.parent
+        for e in tree.elements:
+            assert e.score == pytest.approx(score[e]) and e.letters == letters[e]
+
+
+@pytest.mark.parametrize("start", ["<div>", "<div class='promo-{}'>", "<main><div id='ad-{}'>"])
+def test_deeply_nested_pages_take_no_longer(start):
+    begun = time.process_time()
+    html = "".join(start.format("x" * (i % 99)) + "<p>Some text, and more.</p>" for i in range(50_000))
+    main_text(html)
+    assert time.process_time() - begun < 30
