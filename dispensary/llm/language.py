@@ -26,6 +26,7 @@ from dispensary.llm.common import Annotated, annotate, read_table
 UNKNOWN = "und"
 CHAIN_WORDS = 32
 EDGE_BYTES = 16  # letter pairs and triples come from this many bytes at either end of a word
+MOST_WORD_BYTES = 2 * EDGE_BYTES - 2  # longer words are cut, so that both ends together hold all of each piece
 BUCKETS = 1 << 16
 TEXTS_PER_LANGUAGE = 250
 MOST_TEXT_CHARS = 20_000
@@ -40,16 +41,24 @@ LETTER_BYTES = bytes(c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
 def words_of(text: str | None) -> list[bytes]:
-    """Lower-cased words, long ones outside ASCII in pieces; none for a text without any letter."""
+    """Lower-cased words, long ones in pieces; none for a text without any letter."""
     lower = (text or "").lower()
     if not lower.isascii():
         lower = PIECE.sub(r"\g<0> ", " ".join(lower.split()))
     found = lower.encode("utf-8", "surrogatepass").translate(LETTER_BYTES).split()
     if found and not any(w[0] < 128 for w in found) and not any(c.isalpha() for c in text):
         return []
+    if found and len(max(found, key=len)) > MOST_WORD_BYTES:
+        return [piece for w in found for piece in cut(w)]
     return found
 
 
+def cut(word: bytes) -> list[bytes]:
+    """A word in as few pieces of at most MOST_WORD_BYTES as it takes, about equally long."""
+    size = -(-len(word) // -(-len(word) // MOST_WORD_BYTES))
+    return [word[i:i + size] for i in range(0, len(word), size)]
+
+
 def features(words: list[bytes], lexicon: dict[bytes, int]) -> np.ndarray:
     """Feature numbers of each word, one row a word; 0 stands for none."""
     bound = [b"\x01" + w + b"\x02" for w in words]

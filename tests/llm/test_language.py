@@ -78,3 +78,9 @@ def test_every_language_is_in_the_training_sample(table):
     assert [t for t, label in sample if label == "en"] == ["text 0", "text 1", "text 2"]
     assert [t for t, label in sample if label == "fr"] == [("été " * 9000)[:language.MOST_TEXT_CHARS]]
     assert len({t for t, label in sample if label == "de"}) == 5 and len(sample) == 9
+
+
+def test_every_part_of_a_long_word_is_read():
+    word = "".join(chr(97 + i * i % 26) for i in range(1200))
+    assert b"".join(language.words_of(word)) == word.encode() and max(map(len, language.words_of(word))) <= 30
+    assert language.words_of("Short " + "x" * 31) == [b"short", b"x" * 16, b"x" * 15]
