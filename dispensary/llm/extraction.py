@@ -144,7 +144,7 @@ class Tree(HTMLParser):
         if any(e.article for e, _ in blocks):
             blocks = [(e, p) for e, p in blocks if e.article]
         for e, p in blocks:
-            worth[e] += p
+            worth[e] += p or 1e-9  # links alone are some of the article, too
         for e in reversed(self.elements[1:]):
             worth[e.parent] += worth[e]
         held: Counter[str] = Counter()
