@@ -2,7 +2,9 @@
 
 Every task builds suffix arrays over the words of its documents, a few million
 words at a time. Every suffix of every benchmark text is then looked up by
-binary search, which gives its longest verbatim match and where that lies. A
+binary search, which gives its longest verbatim match and where that lies. The
+search goes by stretches of 1, 2, 4, ... words, whose order numbers stand for
+them, so that long benchmark texts cost no more a word than short ones. A
 benchmark text counts as found where a whole window of its words occurs.
 
 Benchmark texts are sent to the tasks in blocks of bounded size. Words that no
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dispensary.llm.common import Annotated, annotate, read_table
@@ -24,7 +26,7 @@ from dispensary.llm.common import Annotated, annotate, read_table
 WINDOW_WORDS = 10
 BLOCK_CHARS = 16_000_000
 SHARD_BYTES = 12 << 20
-CELLS = 2_000_000  # numbers compared at once in a binary search
+LEAST_ITEM_WORDS = 5  # shorter benchmark texts occur by chance and remove no documents
 
 #: Lower-cases A-Z, keeps digits, letters and everything beyond ASCII, and turns the rest into blanks.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32
@@ -71,13 +73,16 @@ def blocks(benchmark: DataFrame, id_col: str, text_col: str, window_words: int):
         yield block_of(held, window_words)
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
+def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Places of ``text`` that hold no 0, in the order of the words that follow, up to a 0 or ``depth`` words.
 
     Ranks by one word give ranks by two, these give ranks by four, and so on.
+    Also returns the ranks of every place by 1, 2, 4, ... words, with a 0 behind
+    them; the last ones hold for any greater number as well.
     """
     places = np.flatnonzero(text)
     rank = np.concatenate([text, np.zeros(depth + 1, dtype=np.int64)])
+    ranks = [rank[:len(text) + 1].astype(np.int32)]
     order, step = np.argsort(text[places], kind="stable"), 1
     while step < depth and len(places) > 1:
         high, low = rank[places], rank[places + step]
@@ -89,80 +94,88 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         else:
             order = np.lexsort((low, high))
             new = (high[order][1:] != high[order][:-1]) | (low[order][1:] != low[order][:-1])
-        ranks = np.concatenate([[1], 1 + np.cumsum(new)])
-        rank[places[order]] = ranks
-        if ranks[-1] == len(places):
+        numbers = np.concatenate([[1], 1 + np.cumsum(new)])
+        rank[places[order]] = numbers
+        ranks.append(rank[:len(text) + 1].astype(np.int32))
+        if numbers[-1] == len(places):
             break
         step *= 2
-    return places[order]
+    return places[order], ranks
 
 
-def look_up(text: np.ndarray, suffixes: np.ndarray, wanted: np.ndarray, sizes: np.ndarray, after: bool) -> np.ndarray:
-    """For each row of ``wanted`` (its first ``sizes`` words), where it belongs among the suffixes.
-
-    That is before all suffixes that begin with it or, with ``after``, behind them.
-    """
-    ahead = np.arange(wanted.shape[1])
-    patterns = np.where(ahead < sizes[:, None], wanted, np.iinfo(np.int64).max if after else -1)
-    low, high = np.zeros(len(wanted), dtype=np.int64), np.full(len(wanted), len(suffixes), dtype=np.int64)
-    rows = np.arange(len(wanted))
-    while (low < high).any():
-        middle = (low + high) // 2
-        there = text[suffixes[np.minimum(middle, len(suffixes) - 1)][:, None] + ahead]
-        first = np.argmax(there != patterns, axis=1)
-        smaller = there[rows, first] < patterns[rows, first]
-        open_ = low < high
-        low, high = np.where(open_ & smaller, middle + 1, low), np.where(open_ & ~smaller, middle, high)
-    return low
-
-
-def longest_matches(text: np.ndarray, suffixes: np.ndarray, block: Block) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix of the benchmark texts, the words of its longest match in ``text`` and the match's place."""
-    size, place = np.zeros(len(block.words), dtype=np.int64), np.zeros(len(block.words), dtype=np.int64)
-    depth = int(block.left.max())
-    padded = np.concatenate([block.words, np.zeros(depth, dtype=np.int64)])
-    step = max(1, CELLS // depth)
-    for start in range(0, len(block.words), step):
-        some = np.arange(start, min(start + step, len(block.words)))
-        left = block.left[some]
-        wanted = padded[some[:, None] + np.arange(depth)]
-        at = look_up(text, suffixes, wanted, left, after=False)
-        for near in (at - 1, at):  # the longest match begins one of the two neighbours
-            where = suffixes[np.clip(near, 0, len(suffixes) - 1)]
-            same = (text[where[:, None] + np.arange(depth)] == wanted) & (np.arange(depth) < left[:, None])
-            length = np.where(same.all(axis=1), depth, np.argmin(same, axis=1))
-            better = length > size[some]
-            size[some[better]], place[some[better]] = length[better], where[better]
-    return size, place
+def narrow(rank: np.ndarray, suffixes: np.ndarray, ahead, low: np.ndarray, high: np.ndarray,
+           wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the suffixes from ``low`` to ``high``, which begin alike, those with rank ``wanted`` after ``ahead`` words."""
+    ends = []
+    for after in (False, True):
+        first, last = ends[0] if after else low, high
+        while (open_ := first < last).any():
+            middle = (first + last) // 2
+            there = rank[np.minimum(suffixes[np.minimum(middle, len(suffixes) - 1)] + ahead, len(rank) - 1)]
+            before = open_ & ((there <= wanted) if after else (there < wanted))
+            first, last = np.where(before, middle + 1, first), np.where(open_ & ~before, middle, last)
+        ends.append(first)
+    return ends[0], ends[1]
 
 
 class Shard:
-    """The words of some documents, with a 0 after each document, and their suffix array."""
+    """The words of some documents, with a 0 after each document, and their suffix array.
+
+    ``size`` and ``place`` are the words of each benchmark suffix's longest match
+    and where one such match lies. ``names`` are the ranks that the stretches of
+    1, 2, 4, ... words from each benchmark word on have here, 0 if they do not occur.
+    """
 
     def __init__(self, texts: list[str | None], block: Block):
         number = block.numbers.get
         found = [words_of(t) for t in texts]
         self.sizes = np.array([len(w) for w in found], dtype=np.int64)
         self.starts = np.cumsum(self.sizes + 1) - self.sizes - 1
-        depth = int(block.left.max(initial=0))
         numbers = [n for w in found for n in (*[number(x, 0) for x in w], 0)]
-        words = np.array(numbers, dtype=np.int64)
-        self.suffixes = suffix_array(words, depth)
-        self.text = np.concatenate([words, np.zeros(depth + 1, dtype=np.int64)])
-        self.matches = longest_matches(self.text, self.suffixes, block) if len(self.suffixes) else None
+        self.text = np.array(numbers, dtype=np.int64)
+        self.suffixes, self.ranks = suffix_array(self.text, int(block.left.max(initial=0)))
+        self.size = self.place = np.zeros(len(block.words), dtype=np.int64)
+        if len(self.suffixes):
+            self.match(block)
+
+    def rank(self, level: int) -> np.ndarray:
+        return self.ranks[min(level, len(self.ranks) - 1)]
+
+    def match(self, block: Block) -> None:
+        first = self.text[self.suffixes]
+        low, high = (np.searchsorted(first, block.words, side) for side in ("left", "right"))
+        size = (low < high).astype(np.int64)
+        self.names = [np.where(size > 0, block.words, 0).astype(np.int32)]
+        while True:  # stretches twice as long, of those that occur
+            half, names = 1 << len(self.names) - 1, self.names[-1]
+            at = np.flatnonzero((names > 0) & (block.left >= 2 * half))
+            at = at[names[at + half] > 0]
+            a, b = narrow(self.rank(len(self.names) - 1), self.suffixes, half, low[at], high[at], names[at + half])
+            at, a, b = (x[a < b] for x in (at, a, b))
+            if not len(at):
+                break
+            low[at], high[at], size[at] = a, b, 2 * half
+            longer = np.zeros_like(names)
+            longer[at] = self.rank(len(self.names))[self.suffixes[a]]
+            self.names.append(longer)
+        for level in range(len(self.names) - 2, -1, -1):  # and what of the next stretch still matches
+            at = np.flatnonzero((size >= 2 << level) & (block.left - size >= 1 << level))
+            at = at[self.names[level][at + size[at]] > 0]
+            a, b = narrow(self.rank(level), self.suffixes, size[at], low[at], high[at], self.names[level][at + size[at]])
+            at, a, b = (x[a < b] for x in (at, a, b))
+            low[at], high[at], size[at] = a, b, size[at] + (1 << level)
+        self.size, self.place = size, self.suffixes[np.minimum(low, len(self.suffixes) - 1)]
 
     def hits(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place, words, item) of every occurrence of a window."""
-        none = np.zeros(0, dtype=np.int64)
-        if self.matches is None:
-            return none, none, none
-        window = np.flatnonzero((block.left >= block.window) & (self.matches[0] >= block.window))
-        if not len(window):
-            return none, none, none
-        sizes = block.window[window]
-        padded = np.concatenate([block.words, np.zeros(int(sizes.max()) + 1, dtype=np.int64)])
-        wanted = padded[window[:, None] + np.arange(int(sizes.max()) + 1)]
-        low, high = (look_up(self.text, self.suffixes, wanted, sizes, after) for after in (False, True))
+        window = np.flatnonzero((block.left >= block.window) & (self.size >= block.window))
+        sizes, done = block.window[window], np.zeros(len(window), dtype=np.int64)
+        low, high = np.zeros_like(done), np.full_like(done, len(self.suffixes))
+        for level in range(int(sizes.max(initial=0)).bit_length() - 1, -1, -1):
+            at = np.flatnonzero(sizes >> level & 1)
+            low[at], high[at] = narrow(self.rank(level), self.suffixes, done[at], low[at], high[at],
+                                       self.names[level][window[at] + done[at]])
+            done[at] += 1 << level
         many = high - low
         nth = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
         return self.suffixes[np.repeat(low, many) + nth], np.repeat(sizes, many), np.repeat(block.item[window], many)
@@ -237,9 +250,7 @@ def match_report(docs: DataFrame, benchmark: DataFrame, least_words: int = WINDO
             first = np.searchsorted(block.item, np.arange(len(block.item_ids)))
             for batch in batches:
                 ids, shard = batch.column(0).to_pylist(), Shard(batch.column(1).to_pylist(), block)
-                if shard.matches is None:
-                    continue
-                size, place = shard.matches
+                size, place = shard.size, shard.place
                 kept = np.flatnonzero(size >= least_words)
                 doc = np.searchsorted(shard.starts, place[kept], "right") - 1
                 yield pa.RecordBatch.from_arrays([
@@ -255,9 +266,25 @@ def match_report(docs: DataFrame, benchmark: DataFrame, least_words: int = WINDO
         "item_id", "item_word", (-F.col("best.short")).alias("n_words"), "best.doc_id", "best.doc_word")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **how) -> DataFrame:
-    """The rows of ``docs`` in which no window of a benchmark text occurs."""
-    return scan(docs, benchmark, **how).restore(F.size("hit_items") == 0)
+def item_words(text_col: str = "text") -> Column:
+    """The number of words of a benchmark text."""
+    return F.size(F.filter(F.split(text_col, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != ""))
+
+
+def short_items(benchmark: DataFrame, least_words: int = LEAST_ITEM_WORDS, item_text_col: str = "text") -> DataFrame:
+    """The benchmark texts too short to remove documents, for a look by eye; missing and empty ones included."""
+    return benchmark.where(F.coalesce(item_words(item_text_col), F.lit(0)) < least_words)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_ITEM_WORDS,
+                      item_text_col: str = "text", **how) -> DataFrame:
+    """The rows of ``docs`` in which no window of a benchmark text occurs.
+
+    Benchmark texts of fewer than ``least_words`` words remove nothing: a single
+    common word would empty the corpus. ``short_items`` lists them.
+    """
+    long_enough = benchmark.where(item_words(item_text_col) >= least_words)
+    return scan(docs, long_enough, item_text_col=item_text_col, **how).restore(F.size("hit_items") == 0)
 
 
 def document_contamination(spark: SparkSession, location: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,7 +45,7 @@ def test_windows_equal_the_plain_search(spark, table, monkeypatch):
         monkeypatch.setattr(contamination, "BLOCK_CHARS", block_chars)
         found = contamination.scan(table(texts), benchmark, window_words=4)
         check(found.df.collect(), texts, items, 4)
-    left = contamination.drop_contaminated(table(texts), benchmark, window_words=4)
+    left = contamination.drop_contaminated(table(texts), benchmark, least_words=1, window_words=4)
     assert left.columns == table(texts).columns
     assert {r.doc_id for r in left.collect()} == {i for i, t in enumerate(texts) if not plain(t, items, 4)[1]}
 
@@ -67,7 +68,40 @@ def test_longest_matches_and_their_places(spark, table):
 def test_suffix_array_order(text):
     import numpy as np
 
-    found = contamination.suffix_array(np.array(text, dtype=np.int64), 100)
+    found, _ = contamination.suffix_array(np.array(text, dtype=np.int64), 100)
     upto = [text[i:] + [0] for i in found]
     upto = [t[:t.index(0)] for t in upto]
     assert upto == sorted(upto) and sorted(found) == [i for i, w in enumerate(text) if w]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("abc ", max_size=40), max_size=6), st.lists(st.text("abcd ", max_size=60), min_size=1, max_size=4))
+def test_longest_matches_equal_the_plain_search(texts, items):
+    block = contamination.block_of([(str(i), contamination.words_of(t)) for i, t in enumerate(items)], 3)
+    shard = contamination.Shard(texts, block)
+    own = [contamination.words_of(t) for t in texts]
+    flat = [w for t in own for w in (*t, None)]
+    at = 0
+    for item in map(contamination.words_of, items):
+        for i in range(len(item)):
+            longest = max((n for t in own for j in range(len(t)) for n in range(1, len(item) - i + 1) if t[j:j + n] == item[i:i + n]),
+                          default=0)
+            place = shard.place[at]
+            assert shard.size[at] == longest and (not longest or flat[place:place + longest] == item[i:i + longest])
+            at += 1
+
+
+def test_long_benchmark_texts_take_no_longer_a_word():
+    chance = random.Random(4)
+    item = [str(chance.randrange(5000)).encode() for _ in range(100_000)]
+    text = b" ".join(item).decode()
+    began = time.process_time()
+    shard = contamination.Shard([text, "1 2 3", text], contamination.block_of([("a", item)], 10))
+    assert shard.size.tolist() == list(range(100_000, 0, -1)) and time.process_time() - began < 30
+
+
+def test_short_benchmark_texts_remove_nothing(spark, table):
+    benchmark = spark.createDataFrame([(1, "The"), (2, None), (3, "one two, three four five"), (4, "--")], "item_id long, text string")
+    docs = table(["the cat", "One two three four five six", None])
+    assert {r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()} == {0, 2}
+    assert {r.item_id for r in contamination.short_items(benchmark).collect()} == {1, 2, 4}
