@@ -12,7 +12,7 @@ from dispensary.llm.simhash import drop_near_duplicates
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents whose language can be told."""
+    """Documents in some language; those that do not state theirs get the one their text is in."""
     return keep_identified(docs, docs)
 
 
@@ -27,8 +27,8 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, location: st
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Where the tokens of each document lie in the training sequences."""
-    return pack(docs)
+    """Where the tokens of each document lie in the training sequences, and their language."""
+    return pack(docs, carry=("lang",))
 
 
 STAGES = [

@@ -274,12 +274,16 @@ def fold(id_col: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4, F.lit(0))
 
 
-def keep_identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are in some language; only missing texts and those without any letter go.
+def keep_identified(docs: DataFrame, labelled: DataFrame, label_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that are in some language, with the predicted language where none was stated.
 
-    Without labelled texts no language can be named, but the same rows stay.
+    Only missing texts and those without any letter go. Without labelled texts
+    no language can be named, but the same rows stay.
     """
-    return identify(docs, labelled.where(fold() != 2)).restore("has_letters")
+    found = identify(docs, labelled.where(fold() != 2), label_col=label_col)
+    stated = f"in{docs.columns.index(label_col)}"
+    predicted = F.nullif(F.col("lang_pred"), F.lit(UNKNOWN))
+    return Annotated(found.df.withColumn(stated, F.coalesce(stated, predicted)), found.names).restore("has_letters")
 
 
 def document_languages(spark: SparkSession, location: str) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from bisect import bisect_left, insort
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +34,11 @@ RANK_GROUPS = 1024
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = True,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32[, token_ids]) of every whole text, ended by ``end_id``.
 
     Missing texts count as empty, so that every row of ``docs`` gives at least one piece.
+    ``carry`` names text columns of ``docs`` that each piece repeats.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_text(tokenizer))
 
@@ -44,18 +46,20 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = C
         encoder, end = word_encoder(shared.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            carried = zip(*(c.to_pylist() for c in batch.columns[2:])) if carry else repeat(())
+            for doc_id, text, more in zip(batch.column(0).to_pylist(), batch.column(1), carried):
                 ids = encoder.encode(text.as_py()) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), part)[:len(names)])
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part), *more, part)[:len(names)])
             columns = list(zip(*rows)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", token_ids binary" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + "".join(f", {c} string" for c in carry) \
+        + ", token_ids binary" * with_ids
     names = [part.split()[0] for part in schema.split(", ")]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(run, schema)
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.string()] * len(carry), pa.binary()]
+    return docs.select(F.col(id_col).cast("long"), text_col, *carry).mapInArrow(run, schema)
 
 
 def sweep(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, int, int, int, int]]:
@@ -140,9 +144,9 @@ def packed_sequences(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
         F.col("parts.doc_id").alias("doc_ids"))
 
 
-def pack(docs: DataFrame, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
-    """Where every piece of every document lies: its ids' checksum, sequence and offset."""
-    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id, capacity, with_ids=False)
+def pack(docs: DataFrame, end_id: int = 1, capacity: int = CAPACITY, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Where every piece of every document lies: its ids' checksum, sequence and offset, and the ``carry`` columns."""
+    pieces = token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id, capacity, with_ids=False, carry=carry)
     return best_fit(checkpoint_cut(pieces), capacity)
 
 

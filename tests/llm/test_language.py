@@ -84,3 +84,10 @@ def test_every_part_of_a_long_word_is_read():
     word = "".join(chr(97 + i * i % 26) for i in range(1200))
     assert b"".join(language.words_of(word)) == word.encode() and max(map(len, language.words_of(word))) <= 30
     assert language.words_of("Short " + "x" * 31) == [b"short", b"x" * 16, b"x" * 15]
+
+
+def test_missing_languages_are_filled_in(table):
+    english, german = "the cat and the dog are in the house", "der Hund und die Katze sind in dem Haus"
+    docs = table([english, german] * 20, lang=["en", "de"] * 18 + [None, None, "en", "xx"])
+    found = {r.doc_id: r.lang for r in language.keep_identified(docs, docs).collect()}
+    assert [found[i] for i in range(34, 40)] == ["en", "de", "en", "de", "en", "xx"]
