@@ -5,11 +5,16 @@ equal content, the one with the smallest id is stored and the others only refer
 to it. A response longer than a segment continues in further records, which name
 the first one as their origin. Readers group those by origin, order them by
 segment number, verify the total length and decode the framing.
+
+Every record is a gzip member of its own, so that readers can start at any of
+them, and a ``warcinfo`` record begins each file. Spark chooses the files' names.
 """
 
 from __future__ import annotations
 
 import gzip
+import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 
@@ -21,6 +26,7 @@ from dispensary.llm.common import new_folder, read_table
 
 SEGMENT_BYTES = 1 << 16
 CHUNK_BYTES = 1 << 14
+STEP_BYTES = 1 << 14
 RECORDS_PER_FILE = 512  # a file is read as one value; this keeps it at 32 MB
 END = "\r\n"
 HTTP_HEAD = END.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Transfer-Encoding: chunked", "", ""])
@@ -95,26 +101,67 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
         field(NUMBER, number, several), field(ORIGIN, origin_id, several & ~first),
         field(TOTAL, F.col("total"), several & (number * SEGMENT_BYTES >= F.col("total"))),
         field("Content-Length", F.octet_length(part)), F.lit(END))
-    segments.select(F.concat(head, part.cast("string")).alias("value")).write.option("lineSep", END * 2) \
-        .option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    info = "software: dispensary" + END + "format: WARC File Format 1.1" + END
+    info_head = END.join(["WARC/1.1", "WARC-Type: warcinfo", f"WARC-Date: {date}", "Content-Type: application/warc-fields",
+                          f"Content-Length: {len(info)}", "WARC-Record-ID: "])
+
+    def files(batches):
+        def done():
+            first = member(f"{info_head}<{uuid.uuid4().urn}>{END * 2}{info}".encode())
+            return pa.RecordBatch.from_arrays([pa.array([b"".join([first, *held])], pa.binary())], ["file"])
+
+        held = []
+        for batch in batches:
+            for record in batch.column(0):
+                held.append(member(record.as_py()))
+                if len(held) == RECORDS_PER_FILE:
+                    yield done()
+                    held = []
+        if held:
+            yield done()
+
+    # The text writer takes bytes as they are. It ends every file with a separator: an empty member, which adds nothing.
+    segments.select(F.concat(head, part.cast("string")).cast("binary").alias("record")).mapInArrow(files, "file binary") \
+        .select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1") \
+        .option("lineSep", gzip.compress(b"", mtime=0).decode("latin-1")).text(folder)
+
+
+def member(record: bytes) -> bytes:
+    """A record with its closing blank lines, compressed by itself."""
+    return gzip.compress(record + END.encode() * 2, 6, mtime=0)
+
+
+def members_of(archive: bytes) -> Iterator[bytes]:
+    """What each gzip member of a file holds, or all of a file that is not compressed."""
+    if archive[:2] != b"\x1f\x8b":
+        yield archive
+        return
+    at = memoryview(archive)
+    while at:
+        member = zlib.decompressobj(31)
+        parts = []
+        while at and not member.eof:  # a little at a time, as what is left over is copied
+            parts.append(member.decompress(at[:STEP_BYTES]))
+            at = at[min(len(at), STEP_BYTES) - len(member.unused_data):]
+        yield b"".join(parts)
 
 
 def records_of(archive: bytes) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
     """The header fields and the block of each record in a file."""
-    data = gzip.decompress(archive) if archive[:2] == b"\x1f\x8b" else archive
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        lines = data[at:end].decode("utf-8", "replace").split(END)[1:]
-        fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        start = end + 4
-        at = start + int(fields["Content-Length"])
-        yield list(fields.items()), data[start:at]
-        at += 4
+    for data in members_of(archive):
+        at = 0
+        while at < len(data):
+            end = data.index(b"\r\n\r\n", at)
+            lines = data[at:end].decode("utf-8", "replace").split(END)[1:]
+            fields = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
+            start = end + 4
+            at = start + int(fields["Content-Length"])
+            yield list(fields.items()), data[start:at]
+            at += 4
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """(fields, block) of every record in the archives of ``folder``."""
+    """(fields, block) of every record in the archives of ``folder``, but for those that describe a file."""
     kind = pa.map_(pa.string(), pa.string())
 
     def run(batches):
@@ -122,6 +169,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
             for archive in batch.column(0):
                 held, size = [], 0
                 for fields, block in records_of(archive.as_py()):
+                    if ("WARC-Type", "warcinfo") in fields:
+                        continue
                     held.append((fields, block))
                     size += len(block)
                     if size > 8 << 20:

@@ -1,4 +1,5 @@
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -45,9 +46,10 @@ def test_missing_and_repeated_segments(spark, pages, scratch):
 def test_records_follow_the_format(spark, pages, scratch):
     archives.write_archives(pages.where("page_id = 11"), f"{scratch}/w", date="2024-01-02T03:04:05Z")
     [content] = [r.content for r in spark.read.format("binaryFile").load(f"{scratch}/w").collect()]
-    import gzip
-
-    head, _, rest = gzip.decompress(content).partition(b"\r\n\r\n")
+    info, record, *end = archives.members_of(bytes(content))
+    assert info.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") and end == [b""]
+    assert gzip.decompress(content) == info + record
+    head, _, rest = record.partition(b"\r\n\r\n")
     assert head.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and b"WARC-Date: 2024-01-02T03:04:05Z" in head
     assert rest.endswith(b"\r\n\r\n4\r\nonly\r\n0\r\n\r\n\r\n\r\n")
 
@@ -55,3 +57,12 @@ def test_records_follow_the_format(spark, pages, scratch):
 def test_no_pages(spark, pages, scratch):
     archives.write_archives(pages.where("false"), f"{scratch}/w")
     assert archives.read_pages(spark, f"{scratch}/w").collect() == []
+
+
+def test_every_record_is_a_member(spark, pages, scratch):
+    archives.write_archives(pages, f"{scratch}/w")
+    files = [bytes(r.content) for r in spark.read.format("binaryFile").load(f"{scratch}/w").collect()]
+    for members in map(list, map(archives.members_of, files)):
+        assert all(len(list(archives.records_of(m))) == 1 for m in members[:-1]) and members[-1:] == [b""] * bool(members)
+    plain = b"".join(map(gzip.decompress, files))
+    assert len(list(archives.records_of(plain))) == archives.read_records(spark, f"{scratch}/w").count() + len([f for f in files if f])
