@@ -8,18 +8,14 @@ from pyspark.sql import functions as F
 from dispensary.functions.expressions import as_of_date, min_stock, trimmed
 from dispensary.functions.ranking import running_total
 from dispensary.operators.expiry import DEFAULT_AS_OF
+from dispensary.sources.snapshot import checkpoint_cut
 
-BLOCK = 100  # units; an offer meets only the needs that share a block of this many units with it
-
-
-def _spans(listings: DataFrame, order: list[str], units: Column, limit: DataFrame) -> DataFrame:
-    """Each listing's place in its item's queue of units, once for every block that it touches."""
+def _queue(listings: DataFrame, order: list[str], units: Column, limit: DataFrame, name: str) -> DataFrame:
+    """(item, start, name): where each listing's units begin in its item's queue, and the listing with their end."""
     queued = running_total(listings.withColumn("units", units.cast("long")), ["item"],
-                           [F.col(c) for c in order], F.col("units"), "end")
-    spans = queued.join(limit, "item").withColumn("start", F.col("end") - F.col("units")) \
-        .where(F.col("start") < F.col("most")).withColumn("end", F.least("end", "most"))
-    blocks = F.sequence(F.expr(f"start div {BLOCK}"), F.expr(f"(end - 1) div {BLOCK}"))
-    return spans.select("item", "medicine_id", "store_id", "start", "end", F.explode(blocks).alias("block"))
+                           [F.col(c) for c in order], F.col("units"), "end").join(limit, "item")
+    return queued.withColumn("start", F.col("end") - F.col("units")).where(F.col("start") < F.col("most")).select(
+        "item", "start", F.struct("medicine_id", "store_id", F.least("end", "most").alias("end")).alias(name))
 
 
 def plan_stock_transfers(medicines: DataFrame, as_of=DEFAULT_AS_OF, days: int = 90) -> DataFrame:
@@ -29,8 +25,9 @@ def plan_stock_transfers(medicines: DataFrame, as_of=DEFAULT_AS_OF, days: int =
     blanks at the ends. Offers (stock above the minimum, earliest expiry first)
     and needs (stock below it, lowest stock first) are each laid end to end as
     one queue of units; an offer serves the needs that lie opposite to it. The
-    queues are summed in range partitions and matched block by block, so an
-    item sold everywhere does not end up in one task.
+    queues are summed in range partitions, and so are the numbers of offers and
+    needs begun at each place, which tell the two that lie there. An item sold
+    everywhere thus does not end up in one task, however many units it has.
     """
     today = as_of_date(as_of)
     spare = F.col("stock").cast("long") - F.col("minimum")
@@ -43,12 +40,19 @@ def plan_stock_transfers(medicines: DataFrame, as_of=DEFAULT_AS_OF, days: int =
     limit = senders.groupBy("item").agg(F.sum(spare).alias("offered")) \
         .join(receivers.groupBy("item").agg(F.sum(-spare).alias("needed")), "item") \
         .select("item", F.least("offered", "needed").alias("most"))
-    given = _spans(senders, ["expiry_date", "medicine_id"], spare, limit)
-    taken = _spans(receivers, ["stock", "medicine_id"], -spare, limit)
-    g, t = given.alias("g"), taken.alias("t")
-    start, end = F.greatest("g.start", "t.start"), F.least("g.end", "t.end")
-    moved = g.join(t, ["item", "block"]).withColumn("from_unit", start).withColumn("units", end - start)
-    # Two spans may share several blocks; they count in the one where their overlap begins.
-    return moved.where((F.col("units") > 0) & (F.expr(f"from_unit div {BLOCK}") == F.col("block"))).select(
-        F.col("g.medicine_id").alias("from_medicine_id"), F.col("t.medicine_id").alias("to_medicine_id"),
-        F.col("g.store_id").alias("from_store_id"), F.col("t.store_id").alias("to_store_id"), "units")
+    offers = _queue(senders, ["expiry_date", "medicine_id"], spare, limit, "offer")
+    needs = _queue(receivers, ["stock", "medicine_id"], -spare, limit, "need")
+    places = offers.unionByName(needs, allowMissingColumns=True).groupBy("item", "start") \
+        .agg(F.max("offer").alias("offer"), F.max("need").alias("need"))  # one of each at most, as none is empty
+    # One running sum counts both: needs in its lower 31 bits, offers above them.
+    begun = F.when(F.col("offer").isNotNull(), F.lit(1 << 31)).otherwise(0) + F.col("need").isNotNull().cast("long")
+    places = checkpoint_cut(running_total(places, ["item"], [F.col("start")], begun, "begun").select(
+        "item", "start", "offer", "need", F.shiftright("begun", 31).alias("nth_offer"),
+        F.col("begun").bitwiseAND((1 << 31) - 1).alias("nth_need")))
+    moved = places.select("item", "start", "nth_offer", "nth_need") \
+        .join(places.where("offer is not null").select("item", "nth_offer", "offer"), ["item", "nth_offer"]) \
+        .join(places.where("need is not null").select("item", "nth_need", "need"), ["item", "nth_need"])
+    return moved.select(
+        F.col("offer.medicine_id").alias("from_medicine_id"), F.col("need.medicine_id").alias("to_medicine_id"),
+        F.col("offer.store_id").alias("from_store_id"), F.col("need.store_id").alias("to_store_id"),
+        (F.least("offer.end", "need.end") - F.col("start")).alias("units"))
