@@ -95,29 +95,17 @@ def _pieces(low: Column, g: int) -> Column:
         .otherwise(F.array().cast("array<string>"))
 
 
-def _field_grams(df: DataFrame, fields: list[str], lengths: list[int]) -> DataFrame:
-    """(id, field, gram) for the distinct pieces of the given lengths of each lower-cased field."""
-    parts = []
-    for i, f in enumerate(fields):
-        low = F.lower(F.col(f))
-        grams = F.array_distinct(F.concat(*[_pieces(low, g) for g in lengths]))
-        parts.append(df.where(F.col(f).isNotNull()).select(
-            "id", F.lit(i).alias("field"), F.explode(grams).alias("gram")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other: DataFrame,
                   lengths: list[int]) -> DataFrame:
     """(term, id) for every row of ``rows`` (id + fields) matching a term in any field.
 
-    Literal terms (no wildcard or escape) probe an n-gram index of the rows:
+    Literal terms (no wildcard or escape) probe the n-grams of the rows:
     a field containing the term contains its first two or three characters,
     so an equi-join on that piece finds every candidate, and the LIKE test
     confirms it. Only the piece lengths the terms need (``lengths``) are
-    indexed. Other terms (wildcards) meet the rows in a broadcast nested-loop
+    taken. ``literal`` says by a hint how it is joined: the pieces are many times
+    larger than the table they come from, and must not be broadcast on the strength of its size.
+    Other terms (wildcards) meet the rows in a broadcast nested-loop
     join; their number is bounded by the caller.
     """
     arr = F.array(*fields)
@@ -125,10 +113,9 @@ def _term_matches(rows: DataFrame, fields: list[str], literal: DataFrame, other:
     wild = rows.join(F.broadcast(other), hit).select("term", "id")
     if not lengths:
         return wild
-    index = _field_grams(rows, fields, lengths)
-    probes = index.join(literal.withColumnRenamed("probe", "gram"), "gram").select("term", "pattern", "id") \
-        .distinct().join(rows, "id")
-    found = probes.where(hit).select("term", "id")
+    grams = F.array_distinct(F.flatten(F.array_compact(F.array(*[_pieces(F.lower(F.col(f)), g) for f in fields for g in lengths]))))
+    found = rows.where(F.col("id").isNotNull()).select("*", F.explode(grams).alias("probe")) \
+        .join(literal, "probe").where(hit).select("term", "id")
     return found.unionByName(wild)
 
 
@@ -146,7 +133,8 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
     """Many search terms at once against all four entities, k hits per term and entity.
 
     Each term's pattern is built once in the JVM. Literal terms are matched
-    through an n-gram equi-join (see ``_term_matches``); terms with wildcards
+    through an n-gram equi-join (see ``_term_matches``), and are broadcast unless there are
+    more than ``MAX_TERMS_PER_PASS``; terms with wildcards
     are counted and matched in passes of at most ``MAX_TERMS_PER_PASS`` so
     their broadcast stays bounded. Invoices match on their number or on the
     buyer's name: names are matched once per customer and the hits then
@@ -161,7 +149,9 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
         .withColumn("digits", text.rlike(r"^[0-9%_\\]*$")) \
         .withColumn("probe", F.substring(text, 1, 3))
     literal = patterns.where("literal").select("term", "pattern", "probe")
-    lengths = sorted(r[0] for r in literal.select(F.length("probe")).distinct().collect())
+    counts = {r[0]: r[1] for r in literal.groupBy(F.length("probe")).count().collect()}
+    lengths = sorted(counts)
+    literal = literal.hint("broadcast" if sum(counts.values()) <= MAX_TERMS_PER_PASS else "merge")
     wild_parts = _bounded_parts(patterns.where(~F.col("literal")).select("term", "pattern"))
 
     def matches(rows, fields):
@@ -180,7 +170,7 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
 
     def ranked(entity, hits, order, label_rows):
         top = top_k_per_group(hits, ["term"], order, k)
-        return top.join(label_rows, "id").select("term", F.lit(entity).alias("entity"),
+        return top.join(label_rows.hint("merge"), "id").select("term", F.lit(entity).alias("entity"),
                                                   F.col("rank").cast("int").alias("rank"), "id", "label")
 
     prod = matches(product_rows, ["medicine_name", "barcode", "category"])
@@ -208,7 +198,8 @@ def global_search(terms: DataFrame, medicines: DataFrame, invoices: DataFrame,
     for f in first[1:]:
         inv_hits = inv_hits.unionByName(f)
     top = top_k_per_group(inv_hits.distinct(), ["term"], newest_first(), k)
-    results.append(top.join(customers.select("customer_id", "customer_name"), "customer_id", "left").select(
+    names = customers.select("customer_id", "customer_name").hint("merge")
+    results.append(top.join(names, "customer_id", "left").select(
         "term", F.lit("invoice").alias("entity"), F.col("rank").cast("int").alias("rank"), "id",
         label_or(F.col("customer_name"), "Walk-in").alias("label")))
     out = results[0]

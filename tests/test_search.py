@@ -84,3 +84,16 @@ def test_terms_are_trimmed_alike(spark):
     many = search.global_search(df, t.medicines, t.invoices, t.customers, t.suppliers).where("entity = 'product'")
     one = search.search_products(t.medicines, term)
     assert {r.id for r in many.collect()} == {r.id for r in one.collect()} != set()
+
+
+def test_global_search_broadcasts_terms_not_the_pieces_of_the_tables(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    terms = spark.createDataFrame([("tab",), ("555",)], "term string")
+    found = search.global_search(terms, t.medicines, t.invoices, t.customers, t.suppliers)
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    pieces = [i for i, line in enumerate(plan) if "Generate explode" in line]
+    assert len(pieces) == 4
+    for i in pieces:
+        join = max(j for j in range(i) if depths[j] < depths[i] and "Join" in plan[j])
+        assert "BroadcastHashJoin" in plan[join] and "BuildRight" in plan[join]
