@@ -247,7 +247,8 @@ def filter_customers(customers: DataFrame, term: str = "") -> DataFrame:
 
 # -------------------------------------------------------------- scanning
 
-GRAM = 3
+# Codes are looked up by pieces of these lengths: the longest that the code holds.
+PIECE_LENGTHS = (1, 2, 4, 8, 16, 32)
 
 
 def _grams(text: Column, lengths: list[int]) -> Column:
@@ -256,10 +257,34 @@ def _grams(text: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.concat(*[_pieces(low, g) for g in lengths]))
 
 
-def _code_grams(code: Column) -> Column:
-    """The GRAM-long pieces of a code, or the whole code when it is shorter."""
-    low = F.lower(code)
-    return F.when(F.length(low) >= GRAM, _pieces(low, GRAM)).otherwise(F.array(low))
+def _piece_length(code: Column) -> Column:
+    """The longest of ``PIECE_LENGTHS`` that fits into a code."""
+    return F.greatest(*[F.when(F.length(F.lower(code)) >= g, F.lit(g)) for g in PIECE_LENGTHS], F.lit(1))
+
+
+def scan_candidates(asked: DataFrame, catalog: DataFrame) -> DataFrame:
+    """(store_id, code, medicine_id) of the products that may hold a code in their name or barcode.
+
+    This is an equi-join on (store, n-gram): every catalogue row is
+    indexed by the distinct substrings of its name and barcode, and
+    each code looks up the one of its own pieces that is rarest in its store
+    (barcodes share long prefixes, so the first piece would match the whole
+    store). A piece is at least half as long as its code, up to 32 characters, because a store
+    has ever more products for each short one. A code with a piece absent from its store matches nothing.
+    """
+    lengths = sorted(r[0] for r in asked.select(_piece_length(F.col("code"))).distinct().collect()) or [1]
+    index = catalog.select("store_id", "medicine_id",
+                           F.explode(F.array_distinct(F.concat(
+                               _grams(F.col("medicine_name"), lengths),
+                               F.coalesce(_grams(F.col("barcode"), lengths), F.array().cast("array<string>")))))
+                           .alias("gram")).hint("merge")  # far larger than the catalogue whose size Spark goes by
+    freq = index.groupBy("store_id", "gram").agg(F.count(F.lit(1)).alias("df")).hint("merge")
+    pieces = asked.select("store_id", "code", F.explode(F.array_distinct(
+        _pieces(F.lower("code"), _piece_length(F.col("code"))))).alias("gram"))
+    rarity = F.coalesce(F.col("df"), F.lit(0))
+    probes = pieces.join(freq, ["store_id", "gram"], "left").groupBy("store_id", "code").agg(
+        F.min_by("gram", rarity).alias("gram"), F.min(rarity).alias("df")).where(F.col("df") > 0)
+    return probes.join(index, ["store_id", "gram"]).select("store_id", "code", "medicine_id")
 
 
 def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDATES) -> DataFrame:
@@ -270,31 +295,13 @@ def resolve_scans(scans: DataFrame, medicines: DataFrame, k: int = SCAN_CANDIDAT
     one match whose barcode equals the code. Each distinct code of a store is
     looked up once, however often it was scanned.
 
-    Matching is an equi-join on (store, n-gram): every catalogue row is
-    indexed by the distinct short substrings of its name and barcode, and
-    each code looks up the one of its own pieces that is rarest in its store
-    (barcodes share long prefixes, so the first piece would match the whole
-    store). A code with a piece absent from its store matches nothing. The
-    substring test then confirms each candidate. An empty code matches the
-    whole store and is answered from the store's first products.
+    ``scan_candidates`` finds the products that may match, and a substring test
+    confirms each. An empty code matches the whole store and is answered from the store's first products.
     """
     catalog = sellable_catalog(medicines).select(
         "store_id", "medicine_id", "medicine_name", "barcode")
     asked = scans.where(F.col("store_id").isNotNull() & (F.length("code") > 0)).select("store_id", "code").distinct()
-    # Piece lengths the codes need: GRAM, or the length of codes shorter than that.
-    lengths = sorted(r[0] for r in asked.select(F.least(F.length("code"), F.lit(GRAM))).distinct().collect()) or [GRAM]
-    index = catalog.select("store_id", "medicine_id",
-                           F.explode(F.array_distinct(F.concat(
-                               _grams(F.col("medicine_name"), lengths),
-                               F.coalesce(_grams(F.col("barcode"), lengths), F.array().cast("array<string>")))))
-                           .alias("gram"))
-    freq = index.groupBy("store_id", "gram").agg(F.count(F.lit(1)).alias("df"))
-    pieces = asked.select("store_id", "code", F.explode(F.array_distinct(_code_grams(F.col("code")))).alias("gram"))
-    rarity = F.coalesce(F.col("df"), F.lit(0))
-    probes = pieces.join(freq, ["store_id", "gram"], "left").groupBy("store_id", "code").agg(
-        F.min_by("gram", rarity).alias("gram"), F.min(rarity).alias("df")).where(F.col("df") > 0)
-    candidates = probes.join(index, ["store_id", "gram"]) \
-        .select("store_id", "code", "medicine_id").join(catalog.drop("store_id"), "medicine_id")
+    candidates = scan_candidates(asked, catalog).join(catalog.drop("store_id"), "medicine_id")
     matches = candidates.where(literal_contains_col(F.col("medicine_name"), F.col("code"))
                                | F.coalesce(literal_contains_col(F.col("barcode"), F.col("code")),
                                             F.lit(False)))

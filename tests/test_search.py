@@ -97,3 +97,15 @@ def test_global_search_broadcasts_terms_not_the_pieces_of_the_tables(spark):
     for i in pieces:
         join = max(j for j in range(i) if depths[j] < depths[i] and "Join" in plan[j])
         assert "BroadcastHashJoin" in plan[join] and "BuildRight" in plan[join]
+
+
+def test_scanned_barcodes_have_few_candidates_in_a_large_store(spark):
+    # Made-up products of one store.
+    n = 5000
+    catalog = spark.range(n).select(F.lit(1).cast("long").alias("store_id"), F.col("id").alias("medicine_id"),
+                                    F.lit("Alpha").alias("medicine_name"),
+                                    (8900000000000 + F.col("id") * 1000003).cast("string").alias("barcode"))
+    asked = catalog.select("store_id", F.col("barcode").alias("code"))
+    found = search.scan_candidates(asked, catalog)
+    assert found.count() < 2 * n
+    assert found.join(catalog, "medicine_id").where("code = barcode").count() == n
