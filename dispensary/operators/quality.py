@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.lines import distinct_items
 from dispensary.schemas import TABLE_KEYS, TABLE_SCHEMAS
-from dispensary.sources.snapshot import checkpoint_cut
+from dispensary.sources.tables import spread_by
 
 CHECKED_TABLES = ["stores", "store_settings", "admins", "suppliers", "customers", "medicines",
                   "invoices", "invoice_items", "purchases", "notifications"]
@@ -44,19 +44,24 @@ LENGTH_LIMITS = {
 LENGTH_OVERRIDES = {("store_settings", "phone"): 20}
 
 
-def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
-    """Missing required values and over-long text, found in one scan of the table."""
-    checks = []
-    for col in REQUIRED.get(table, []):
-        checks.append(F.when(F.col(col).isNull(), F.struct(F.lit("not_null").alias("rule"),
-                                                           F.lit(col).alias("column_name"))))
+def _violations(rows: DataFrame, table: str, rule: str, column: str) -> DataFrame:
+    return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                       F.col(TABLE_KEYS[table]).cast("string").alias("key_value"))
+
+
+def _row_rules(df: DataFrame, table: str, stores: DataFrame) -> DataFrame:
+    """Missing required values, over-long text and unknown stores, found in one scan of the table."""
+    def broken_if(condition, rule: str, column: str):
+        return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
+
+    checks = [broken_if(F.col(col).isNull(), "not_null", col) for col in REQUIRED.get(table, [])]
     for col in TABLE_SCHEMAS[table].fieldNames():
         limit = LENGTH_OVERRIDES.get((table, col), LENGTH_LIMITS.get(col))
         if limit is not None:
-            checks.append(F.when(F.length(col) > limit, F.struct(F.lit("length").alias("rule"),
-                                                               F.lit(col).alias("column_name"))))
-    if not checks:
-        return None
+            checks.append(broken_if(F.length(col) > limit, "length", col))
+    if table != "stores":
+        df = df.join(stores.select(F.col("store_id").alias("_store")).distinct(), F.col("store_id") == F.col("_store"), "left")
+        checks.append(broken_if(F.col("store_id").isNotNull() & F.col("_store").isNull(), "foreign_key", "store_id"))
     key = TABLE_KEYS[table]
     broken = df.select(key, F.array_compact(F.array(*checks)).alias("v")).where(F.size("v") > 0)
     return broken.select(F.lit(table).alias("table_name"), F.explode("v").alias("x"),
@@ -64,42 +69,33 @@ def _row_rules(df: DataFrame, table: str) -> DataFrame | None:
         .select("table_name", "x.rule", "x.column_name", "key_value")
 
 
-def _values(df: DataFrame, table: str) -> DataFrame:
-    """Each row's key, unique values and references: the ``space`` a value belongs to, and the referring column."""
-    key = TABLE_KEYS[table]
-
-    def entry(space: str, column: str, refers: bool):
-        value = F.col(column).cast("string")
-        found = F.struct(F.lit(space).alias("space"), F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                         F.lit(refers).alias("refers"), value.alias("value"))
-        return found if column == key and not refers else F.when(value.isNotNull(), found)
-
-    entries = [entry(table, key, False), *[entry(f"{table}.{c}", c, False) for c in UNIQUE.get(table, [])],
-               *[entry(target, c, True) for t, c, target, _ in FOREIGN_KEYS if t == table]]
-    return df.select(F.col(key).cast("string").alias("key_value"), F.explode(F.array_compact(F.array(*entries))).alias("e")) \
-        .select("key_value", "e.*")
+def _repeated(df: DataFrame, column: str) -> DataFrame:
+    """The values that more than one row has."""
+    return spread_by(df.select(column), column).groupBy(column).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(column)
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row breaking the canonical schema, once per (table, rule, column, key).
 
-    All keys, unique values and references are counted together, in one pass
-    over each table and one shuffle: a key or unique value must be there once, and a value that is referred to
-    must be some row's key. A second pass finds the rows behind the few values that break this.
+    Each rule reads and shuffles only the columns it is about, in their own types:
+    keys and unique values are counted, and references are joined to the keys
+    that they name. What concerns single rows, or the few stores, is found in one scan of each table.
     """
-    values = functools.reduce(DataFrame.unionByName, [_values(tables[t], t) for t in CHECKED_TABLES])
-    referrer = F.when(F.col("refers"), F.struct("table_name", "column_name"))
-    counted = values.groupBy("space", "value").agg(F.count_if(~F.col("refers")).alias("n"), F.collect_set(referrer).alias("by"))
-    broken = checkpoint_cut(counted.where("n != 1"))
-    keys = broken.where((F.col("n") > 1) & F.col("space").isin(*CHECKED_TABLES)).select(
-        F.col("space").alias("table_name"), F.lit("primary_key").alias("rule"),
-        F.element_at(F.create_map(*[F.lit(x) for t in CHECKED_TABLES for x in (t, TABLE_KEYS[t])]), F.col("space")).alias("column_name"),
-        F.col("value").alias("key_value"))
-    wrong = broken.where((F.col("n") == 0) | ~F.col("space").isin(*CHECKED_TABLES)).select("space", "value")
-    rows = values.where(F.col("refers") | ~F.col("space").isin(*CHECKED_TABLES)).join(wrong, ["space", "value"], "left_semi").select(
-        "table_name", F.when(F.col("refers"), "foreign_key").otherwise("unique").alias("rule"), "column_name", "key_value")
-    local = [found for t in CHECKED_TABLES if (found := _row_rules(tables[t], t)) is not None]
-    return functools.reduce(DataFrame.unionByName, [keys, rows, *local]).distinct()
+    found = [_row_rules(tables[t], t, tables["stores"]) for t in CHECKED_TABLES]
+    for t in CHECKED_TABLES:
+        key = TABLE_KEYS[t]
+        found.append(_violations(_repeated(tables[t], key), t, "primary_key", key))
+        for col in UNIQUE.get(t, []):
+            given = tables[t].where(F.col(col).isNotNull()).select(key, col)
+            found.append(_violations(given.join(_repeated(given, col), col, "left_semi"), t, "unique", col))
+    for t, col, target, target_key in FOREIGN_KEYS:
+        if target != "stores":
+            known = tables[target].select(F.col(target_key).alias("_known"))
+            given = tables[t].where(F.col(col).isNotNull()).select(TABLE_KEYS[t], col)
+            if target == "invoices":  # nearly as many as the lines that name them
+                known, given = spread_by(known, "_known"), spread_by(given, col)
+            found.append(_violations(given.join(known, F.col(col) == F.col("_known"), "left_anti"), t, "foreign_key", col))
+    return functools.reduce(DataFrame.unionByName, found).distinct()
 
 
 def backfill_purchase_costs(purchases: DataFrame, medicines: DataFrame) -> DataFrame:
