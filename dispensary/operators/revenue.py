@@ -14,8 +14,9 @@ row per (key, product) rather than one row per sale line.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -251,15 +252,33 @@ def _priced(lines: DataFrame, medicines: DataFrame) -> DataFrame:
         .withColumn("list_total", (F.col("quantity") * F.col("price")).cast("decimal(21,2)"))
 
 
-def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, order, k: int,
+def lines_since(lines: DataFrame, medicines: DataFrame, group_cols, newest: Column, k: int) -> DataFrame:
+    """Each group's lines that are new enough to be among its newest k of known products.
+
+    The last lines of the k products that a group sold last are k of its lines, so none of the newest k is older.
+    """
+    last_sold = lines.groupBy(*group_cols, "medicine_id").agg(F.max(newest).alias("_since")) \
+        .join(medicines.select("medicine_id"), "medicine_id", "left_semi")
+    since = top_k_per_group(last_sold, group_cols, [F.col("_since").desc()], k).where(F.col("rank") == k) \
+        .select("_since", *[F.col(c).alias(f"_{c}") for c in group_cols])
+    same_group = functools.reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group_cols], F.lit(True))
+    # One row a group; none for a group that sold fewer than k products, all of whose lines stay.
+    return lines.join(F.broadcast(since), same_group, "left") \
+        .where(F.col("_since").isNull() | (newest >= F.col("_since"))).select(*lines.columns)
+
+
+def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, newest: Column, order, k: int,
                         store_id=None) -> DataFrame:
     """The first k distinct, priced lines of each group in ``order`` (all lines when no group).
 
     ``order`` ends in the sale id, so copies of a line share a dense rank and
     only copies do. Spark applies the limit on that rank in every task before
     the shuffle, and the few lines left are then de-duplicated.
+
+    ``newest`` is what ``order`` goes by first; lines too old by it are left out before anything is sorted.
     """
     raw = _scoped(items, store_id).select("sale_id", "medicine_id", "quantity", "sale_date", "store_id")
+    raw = lines_since(raw, medicines, group_cols, newest, k)
     place = F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(*order))
     newest = _priced(raw, medicines).withColumn("rank", place).where(F.col("rank") <= k)
     return newest.dropDuplicates(["sale_id"])
@@ -267,7 +286,8 @@ def newest_priced_lines(items: DataFrame, medicines: DataFrame, group_cols, orde
 
 def recent_sales(items: DataFrame, medicines: DataFrame, k: int = 10, store_id=None) -> DataFrame:
     """The k latest lines of each store at today's list price (undated lines count as latest)."""
-    ranked = newest_priced_lines(items, medicines, ["store_id"],
+    day = F.coalesce("sale_date", F.lit(dt.date.max))
+    ranked = newest_priced_lines(items, medicines, ["store_id"], day,
                                  [F.col("sale_date").desc_nulls_first(), F.col("sale_id").desc()], k, store_id)
     return ranked.select("store_id", "rank", "sale_id", "medicine_name", "quantity", "sale_date",
                          F.col("list_total").alias("total_price"))
@@ -275,7 +295,7 @@ def recent_sales(items: DataFrame, medicines: DataFrame, k: int = 10, store_id=N
 
 def live_activity(items: DataFrame, medicines: DataFrame, k: int = 5) -> DataFrame:
     """The k newest lines across stores as activity feed entries."""
-    return activity_entries(newest_priced_lines(items, medicines, [], [F.col("sale_id").desc()], k))
+    return activity_entries(newest_priced_lines(items, medicines, [], F.col("sale_id"), [F.col("sale_id").desc()], k))
 
 
 def activity_entries(lines: DataFrame) -> DataFrame:

@@ -43,3 +43,15 @@ def test_newest_lines_past_copies_and_unknown_products(spark):
     items = spark.createDataFrame(rows_in, TABLE_SCHEMAS["invoice_items"])
     assert rows(revenue.recent_sales(items, medicines, k=10)) == rows(_brute(items, medicines, 10, True))
     assert rows(revenue.live_activity(items, medicines, k=5)) == rows(_brute(items, medicines, 5, False))
+
+
+def test_only_the_newest_lines_are_ranked(spark):
+    # Made-up lines of 50 products in two stores, one a day.
+    medicines = spark.range(50).select(F.col("id").alias("medicine_id"), F.lit("Alpha").alias("medicine_name"),
+                                       F.lit(1).cast("decimal(10,2)").alias("price"))
+    items = spark.range(20000).select(
+        F.col("id").alias("sale_id"), (F.col("id") % 50).alias("medicine_id"), F.lit(1).alias("quantity"),
+        F.date_add(F.lit(dt.date(1990, 1, 1)), (F.col("id") / 2).cast("int")).alias("sale_date"), (F.col("id") % 2).alias("store_id"))
+    newest = revenue.lines_since(items, medicines, ["store_id"], F.col("sale_date"), 10)
+    ranked = newest.groupBy("store_id").count().collect()
+    assert sorted(r["count"] for r in ranked) == [10, 10]
