@@ -97,7 +97,7 @@ def load_domain_snapshot(spark: SparkSession, location: str, out: str | None = N
     tables = {}
     for name in [*names, *waiting]:
         raw = read_raw(spark, location, name)
-        df = raw.dropDuplicates([TABLE_KEYS[name]]) if name in REDELIVERED_TABLES else raw
+        df = first_delivery(raw, TABLE_KEYS[name]) if name in REDELIVERED_TABLES else raw
         if name in TIME_ORDERED:
             # Files and row groups then cover narrow time ranges, so date filters of the
             # reports skip most of them using the Parquet min/max statistics.
