@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from dispensary.functions.expressions import as_of_date, min_stock, money_sum
 from dispensary.functions.lines import distinct_items
 from dispensary.functions.ranking import top_k_per_group
+from dispensary.sources.tables import spread_by
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 PENDING = "Pending"
@@ -113,7 +114,8 @@ def forecast_restock_demand(items: DataFrame, medicines: DataFrame, purchases: D
     """
     today = as_of_date(as_of)
     lines = distinct_items(items, ["medicine_id", "quantity", "sale_date"], F.col("sale_date") < today)
-    daily = lines.groupBy("medicine_id", "sale_date").agg(F.sum("quantity").alias("y")) \
+    # A product rarely sells twice on a day, so the days of all products are nearly as many as the lines.
+    daily = spread_by(lines, "medicine_id", "sale_date").groupBy("medicine_id", "sale_date").agg(F.sum("quantity").alias("y")) \
         .withColumn("age", F.datediff(today, F.col("sale_date")).cast("double"))
     keep = 0.5 ** (1.0 / half_life_days)
     sums = daily.groupBy("medicine_id").agg(

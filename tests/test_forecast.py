@@ -73,3 +73,15 @@ def test_restock_plan_sums_the_forecast(spark):
     got = plan.agg(F.sum("products"), F.sum("units")).first()
     assert tuple(got) == tuple(want)
     assert plan.select("supplier_id").distinct().count() == plan.count()
+
+
+def test_days_of_all_products_are_summed_up_in_small_tasks(spark):
+    items = spark.range(100).select(F.col("id").alias("sale_id"), (F.col("id") % 7).alias("medicine_id"),
+                                    F.lit(1).alias("quantity"), F.lit(dt.date(2024, 1, 1)).alias("sale_date"))
+    medicines = spark.createDataFrame([(1, "Alpha", *[None] * 10)], TABLE_SCHEMAS["medicines"])
+    purchases = spark.createDataFrame([(1, 1, 7, 5, dt.date(2024, 1, 1), None, None, 1)], TABLE_SCHEMAS["purchases"])
+    forecast = suppliers.forecast_restock_demand(items, medicines, purchases, AS_OF)
+    assert forecast.first()["sale_days"] == 1
+    plan = forecast._jdf.queryExecution().sparkPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(medicine_id" in line and "sale_date" in line]
+    assert dealt and all("REPARTITION_BY_NUM" in line for line in dealt)
