@@ -7,18 +7,49 @@ which makes a lookup per word several times faster than encoding the text.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() cuts at these, the tokenizers do not
 WHITE_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 MOST_CACHED_CHARS = 8_000_000
 
 
+# How the tokenizers prepare a text. Words of the characters in SIMPLE are prepared here in the same way, which is
+# several times faster, and only their parts are left to the tokenizer's merges.
+PREPARATION = [
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}]
+LATIN = "À-ÖØ-öø-įı-ſ"  # without İ, which becomes two characters in lower case
+SIMPLE = re.compile(f"[!-;=-~{LATIN}]+")  # < may begin a special token
+PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+")
+
+
+class Parts(dict):
+    """The ids of prepared parts of words, by part."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge = tokenizer.model.tokenize
+        shown = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: shown.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x180)}
+
+    def __missing__(self, part: str) -> bytes:
+        ids = [token.id for token in self.merge(part if part.isascii() else part.translate(self.letters))]
+        self[part] = found = struct.pack(f"<{len(ids)}I", *ids)
+        return found
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space and which drops it."""
 
@@ -26,7 +57,11 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
+        self.parts = Parts(self.tokenizer)
         self.chars = 0
+        stated = json.loads(tokenizer_json)
+        self.prepares = [stated["normalizer"], stated["pre_tokenizer"]] == PREPARATION \
+            and all("<" in token["content"] for token in stated["added_tokens"])
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit integers."""
@@ -35,13 +70,25 @@ class WordEncoder:
         words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
         if self.chars > MOST_CACHED_CHARS:
             self.known, self.chars = {}, 0
-        new = list(set(words).difference(self.known))
+            self.parts.clear()
+        new = set(words).difference(self.known)
         if new:
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-                self.chars += len(word)
+            self.learn(new)
         return b"".join(map(self.known.__getitem__, words))
 
+    def learn(self, new: set[str]) -> None:
+        others = []
+        for word in new:
+            self.chars += len(word)
+            if self.prepares and SIMPLE.fullmatch(word):
+                self.known[word] = b"".join([self.parts[part] for part in PARTS.findall(word.lower())])
+            else:
+                others.append(word)
+        if not others:
+            return
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
+
 
 @lru_cache(maxsize=2)
 def word_encoder(tokenizer_json: str) -> WordEncoder:

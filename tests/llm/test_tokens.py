@@ -103,3 +103,17 @@ def test_empty_tables(spark, table, scratch):
     assert packing.pack(docs).collect() == []
     grammar.write_token_shards(docs, f"{scratch}/none", WORD, 2)
     assert grammar.read_documents(spark, f"{scratch}/none").collect() == []
+
+
+def test_latin_words_need_only_the_merges():
+    encoder = word_encoder(tokenizer_text(WORD))
+    # Made-up words: contractions, runs of marks, digits, accents and letters that change when made small.
+    words = ["I'LL", "don't", "''s", "a,'re-b", "x86_64", "ÀÉŸ", "Straße", "ſŉĳ", "naïve!?", "¡no!", "İ", "<b>", "x²", "µ", "\x7f"]
+    for word in words:
+        assert encoder.encode(word) == library_ids(word).tobytes(), word
+    assert encoder.prepares
+    encoder.tokenizer, whole = None, encoder.tokenizer
+    encoder.known.clear()
+    encoder.learn({"Größe", "isn't", "42nd."})
+    encoder.tokenizer = whole
+    assert len(encoder.known) == 3
