@@ -31,6 +31,7 @@ def gamma_quantiles(many: int = 1 << 16) -> np.ndarray:
 
 GAMMA = gamma_quantiles()
 LOG_GAMMA = np.log(GAMMA)
+PLACE_SEEDS = np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -40,48 +41,76 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def samples(words: list[str], weights: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Value and 16-bit sample code of each word (a row) in each place (a column)."""
-    seeds = np.array([xxhash.xxh64_intdigest(w.encode("utf-8", "surrogatepass")) for w in words], dtype=np.uint64)
-    drawn = mixed(seeds[:, None] + np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    r = GAMMA[(drawn & np.uint64(0xFFFF)).astype(np.int64)]
-    log_c = LOG_GAMMA[(drawn >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64)]
-    beta = (drawn >> np.uint64(40)).astype(np.float32) / np.float32(1 << 24)
-    level = np.floor(np.log(np.array(weights, dtype=np.float32))[:, None] / r + beta)
+def draws(seeds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The random bits of words in places, and the gamma-distributed step and the shift that they stand for."""
+    drawn = mixed(seeds + places)
+    beta = (drawn >> np.uint64(40)).astype(np.float32)
+    beta /= np.float32(1 << 24)
+    return drawn, GAMMA[(drawn & np.uint64(0xFFFF)).astype(np.int64)], beta
+
+
+def draw_values(seeds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Value of each word (a row) in each place (a column); the smallest one of a text is sampled."""
+    drawn, r, beta = draws(seeds[:, None], PLACE_SEEDS)
+    value = LOG_GAMMA[(drawn >> np.uint64(16) & np.uint64(0xFFFF)).astype(np.int64)]
+    often = np.flatnonzero(weights > 1)  # the level of weight 1 is 0
+    over = -beta
+    over[often] += np.floor(np.log(weights[often])[:, None] / r[often] + beta[often])
+    over *= r
+    value -= over
+    value -= r
+    return value
+
+
+def sample_codes(seeds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """16-bit codes of the sampled words and levels: a row for each text, a column for each place."""
+    drawn, r, beta = draws(seeds, PLACE_SEEDS)
+    level = np.floor(np.log(weights) / r + beta)
     code = (drawn + level.astype(np.int64).astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-    return log_c - r * (level - beta) - r, (code >> np.uint64(48)).astype(">u2")
+    return (code >> np.uint64(48)).astype("<u2")
 
 
 class Sampler:
-    """Fingerprints texts and remembers the draws of words it has met."""
+    """Fingerprints texts and remembers the draws of words it has met.
+
+    A term is a word that occurs once in a text, or a word with its number of occurrences.
+    """
 
     def __init__(self):
-        self.rows: dict[tuple[str, int], int] = {}
+        self.rows: dict[str | tuple[str, int], int] = {}
+        self.seeds = np.zeros(0, np.uint64)
+        self.weights = np.zeros(0, np.float32)
         self.values = np.zeros((0, PLACES), np.float32)
-        self.codes = np.zeros((0, PLACES), ">u2")
 
-    def learn(self, terms: set[tuple[str, int]]) -> None:
+    def learn(self, terms: set[str | tuple[str, int]]) -> None:
         if len(self.rows) > MOST_CACHED_TERMS:
-            self.__init__()
-        new = [t for t in terms if t not in self.rows]
-        made = [samples(*zip(*new[i:i + 4096])) for i in range(0, len(new), 4096)]
-        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-        self.values = np.concatenate([self.values, *(m[0] for m in made)])
-        self.codes = np.concatenate([self.codes, *(m[1] for m in made)])
+            self.rows = {}
+        new, start = list(terms.difference(self.rows)), len(self.rows)
+        end = start + len(new)
+        if end > len(self.values):
+            self.seeds, self.weights = np.resize(self.seeds, 2 * end), np.resize(self.weights, 2 * end)
+            self.values = np.concatenate([self.values[:start], np.empty((2 * end - start, PLACES), np.float32)])
+        self.seeds[start:end] = [xxhash.xxh64_intdigest((t if isinstance(t, str) else t[0]).encode("utf-8", "surrogatepass"))
+                                 for t in new]
+        self.weights[start:end] = [1 if isinstance(t, str) else t[1] for t in new]
+        for at in range(start, end, 1024):
+            some = slice(at, min(at + 1024, end))
+            self.values[some] = draw_values(self.seeds[some], self.weights[some])
+        self.rows.update(zip(new, range(start, end)))
 
     def __call__(self, texts: list[str | None]) -> list[str]:
-        found = [list(Counter((t or "").lower().split()).items()) for t in texts]
+        found = [[w if n == 1 else (w, n) for w, n in Counter((t or "").lower().split()).items()] for t in texts]
         out = []
         for start in range(0, len(found), 256):
             some = found[start:start + 256]
             self.learn(set().union(*some))
-            for terms in some:
-                if not terms:
-                    out.append("0" * 4 * PLACES)
-                    continue
-                rows = np.fromiter(map(self.rows.__getitem__, terms), np.int64, len(terms))
-                least = rows[self.values[rows].argmin(axis=0)]
-                out.append(self.codes[least, np.arange(PLACES)].tobytes().hex())
+            least = np.zeros((len(some), PLACES), np.int64)
+            for i, terms in enumerate(some):
+                if terms:
+                    rows = np.fromiter(map(self.rows.__getitem__, terms), np.int64, len(terms))
+                    least[i] = rows[self.values[rows].argmin(axis=0)]
+            codes = sample_codes(self.seeds[least], self.weights[least]) if self.rows else least
+            out.extend(code.tobytes().hex() if terms else "0" * 4 * PLACES for code, terms in zip(codes, some))
         return out
 
 

@@ -31,3 +31,12 @@ def test_table(table):
                         weighted_sampling.likeness(F.col("fp"), F.lit("g" * 256)).alias("y")).distinct().collect()
     assert [(r.x, r.y) for r in same] == [(1.0, 0.0)]
     assert weighted_sampling.fingerprints(docs.where("false"), {"text": "fp"}).collect() == []
+
+
+def test_forgotten_words_are_drawn_alike_in_the_same_room(monkeypatch):
+    monkeypatch.setattr(weighted_sampling, "MOST_CACHED_TERMS", 3)
+    sampler = weighted_sampling.Sampler()
+    first = sampler(["one two two three", "four five"])
+    room = sampler.values
+    assert sampler(["six seven"]) != first[1:]
+    assert sampler(["one two two three", "four five"]) == first and sampler.values is room
