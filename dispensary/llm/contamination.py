@@ -15,6 +15,7 @@ and no suffix starts at them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from dispensary.llm.common import Annotated, annotate, read_table
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 16_000_000
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 LEAST_ITEM_WORDS = 5  # shorter benchmark texts occur by chance and remove no documents
 
 #: Lower-cases A-Z, keeps digits, letters and everything beyond ASCII, and turns the rest into blanks.
@@ -59,6 +60,13 @@ def block_of(items: list[tuple[str, list[bytes]]], window_words: int) -> Block:
                  np.repeat(np.minimum(sizes, window_words), sizes))
 
 
+def numbered(words: list[bytes], block: Block) -> np.ndarray:
+    """The numbers that the words have in ``block``, 0 for those it lacks, and a 0 behind them."""
+    numbers = np.zeros(len(words) + 1, dtype=np.int32)
+    numbers[:-1] = np.fromiter(map(block.numbers.get, words, repeat(0)), np.int32, len(words))
+    return numbers
+
+
 def blocks(benchmark: DataFrame, id_col: str, text_col: str, window_words: int):
     """The benchmark in blocks of bounded size, at least one; texts without words are left out."""
     held, size, given = [], 0, False
@@ -127,12 +135,10 @@ class Shard:
     """
 
     def __init__(self, texts: list[str | None], block: Block):
-        number = block.numbers.get
-        found = [words_of(t) for t in texts]
-        self.sizes = np.array([len(w) for w in found], dtype=np.int64)
+        found = [numbered(words_of(t), block) for t in texts]  # never the words of more than one text at once
+        self.sizes = np.array([len(n) - 1 for n in found], dtype=np.int64)
         self.starts = np.cumsum(self.sizes + 1) - self.sizes - 1
-        numbers = [n for w in found for n in (*[number(x, 0) for x in w], 0)]
-        self.text = np.array(numbers, dtype=np.int64)
+        self.text = np.concatenate([np.zeros(0, dtype=np.int32), *found])
         self.suffixes, self.ranks = suffix_array(self.text, int(block.left.max(initial=0)))
         self.size = self.place = np.zeros(len(block.words), dtype=np.int64)
         if len(self.suffixes):

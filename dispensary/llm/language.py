@@ -266,7 +266,7 @@ def identify(docs: DataFrame, labelled: DataFrame, text_col: str = "text", label
         return Labeller(shared.value)
 
     return annotate(docs, [text_col], "lang_pred string, score double, has_letters boolean",
-                    [pa.string(), pa.float64(), pa.bool_()], kernel, 8 << 20)
+                    [pa.string(), pa.float64(), pa.bool_()], kernel, 4 << 20)
 
 
 def fold(id_col: str = "doc_id"):

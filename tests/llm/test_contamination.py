@@ -1,6 +1,7 @@
 import random
 import re
 import time
+import tracemalloc
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -105,3 +106,16 @@ def test_short_benchmark_texts_remove_nothing(spark, table):
     docs = table(["the cat", "One two three four five six", None])
     assert {r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()} == {0, 2}
     assert {r.item_id for r in contamination.short_items(benchmark).collect()} == {1, 2, 4}
+
+
+def test_words_of_a_shard_are_not_held_at_once():
+    block = contamination.block_of([("item", [b"a", b"b", b"c"])], 10)
+    texts = [" ".join(f"w{i}x{j}" for j in range(5_000)) + " a b c" for i in range(60)]
+    tracemalloc.start()
+    try:
+        shard = contamination.Shard(texts, block)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert shard.sizes.tolist() == [5_003] * 60 and len(shard.hits(block)[0]) == 60
+    assert most < 40 * shard.sizes.sum(), most  # bytes a word
