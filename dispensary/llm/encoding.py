@@ -11,9 +11,11 @@ import json
 import os
 import re
 import struct
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 SEPARATORS = re.compile("[\x1c-\x1f]")  # str.split() cuts at these, the tokenizers do not
@@ -50,16 +52,37 @@ class Parts(dict):
         return found
 
 
+def uncached_model(stated: dict) -> BPE:
+    """The merges a tokenizer file states, without the library's own cache: no word or part is asked for twice."""
+    options = {name: value for name, value in stated.items() if name not in ("type", "vocab", "merges") and value is not None}
+    merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in stated["merges"]]
+    return BPE(stated["vocab"], merges, cache_capacity=0, **options)
+
+
+class Words(dict):
+    """The ids of words, by word; each is looked up once, and learned where it is missing."""
+
+    def __init__(self, learn: Callable[[Iterable[str]], None]):
+        super().__init__()
+        self.learn = learn
+
+    def __missing__(self, word: str) -> bytes:
+        self.learn((word,))
+        return self[word]
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer whose tokens never span white space and which drops it."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        stated = json.loads(tokenizer_json)
+        if stated["model"].get("type") == "BPE":
+            self.tokenizer.model = uncached_model(stated["model"])
+        self.known = Words(self.learn)
         self.parts = Parts(self.tokenizer)
         self.chars = 0
-        stated = json.loads(tokenizer_json)
         self.prepares = [stated["normalizer"], stated["pre_tokenizer"]] == PREPARATION \
             and all("<" in token["content"] for token in stated["added_tokens"])
 
@@ -69,18 +92,18 @@ class WordEncoder:
             return b""
         words = WHITE_SPACE.split(text) if SEPARATORS.search(text) else text.split()
         if self.chars > MOST_CACHED_CHARS:
-            self.known, self.chars = {}, 0
+            self.known.clear()
             self.parts.clear()
-        new = set(words).difference(self.known)
-        if new:
-            self.learn(new)
+            self.chars = 0
         return b"".join(map(self.known.__getitem__, words))
 
-    def learn(self, new: set[str]) -> None:
+    def learn(self, new: Iterable[str]) -> None:
         others = []
         for word in new:
             self.chars += len(word)
-            if self.prepares and SIMPLE.fullmatch(word):
+            if self.prepares and word.isascii() and word.isalpha():  # one part, as most words are
+                self.known[word] = self.parts[word.lower()]
+            elif self.prepares and SIMPLE.fullmatch(word):
                 self.known[word] = b"".join([self.parts[part] for part in PARTS.findall(word.lower())])
             else:
                 others.append(word)

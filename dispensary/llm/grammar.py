@@ -119,6 +119,16 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_rule: int) -> np.ndarra
     return symbols
 
 
+def expand_long(symbols: np.ndarray, rules: np.ndarray, lengths: np.ndarray, first_rule: int) -> np.ndarray:
+    """The same for a long sequence: each rule is expanded once, and its tokens are copied to wherever it stands."""
+    made = expand(np.arange(first_rule, first_rule + len(rules), dtype=np.uint32), rules, first_rule)
+    tokens = np.concatenate([np.arange(first_rule, dtype=np.uint32), made])
+    sizes = np.concatenate([np.ones(first_rule, np.int64), lengths])
+    size = sizes[symbols]
+    shift = (np.cumsum(sizes) - sizes)[symbols] - (np.cumsum(size) - size)
+    return tokens[np.repeat(shift, size) + np.arange(size.sum())]
+
+
 def tokens_at(shard: dict, start: int, length: int) -> np.ndarray:
     """``length`` token ids of a shard from ``start`` on, expanding only the symbols around them."""
     marks = np.frombuffer(shard["marks"], "<u8")
@@ -188,7 +198,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 rules = np.frombuffer(row["rules"], "<u4").reshape(-1, 2)
-                ids = expand(np.frombuffer(row["symbols"], "<u4"), rules, row["first_rule"])
+                ids = expand_long(np.frombuffer(row["symbols"], "<u4"), rules, np.frombuffer(row["rule_lengths"], "<u4"),
+                                  row["first_rule"])
                 ends = [*row["doc_starts"][1:], row["n_tokens"]]
                 parts = [ids[a:b].tobytes() for a, b in zip(row["doc_starts"], ends)]
                 yield pa.RecordBatch.from_arrays(

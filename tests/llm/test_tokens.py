@@ -117,3 +117,13 @@ def test_latin_words_need_only_the_merges():
     encoder.learn({"Größe", "isn't", "42nd."})
     encoder.tokenizer = whole
     assert len(encoder.known) == 3
+
+
+def test_long_sequences_are_expanded_without_going_over_them_again_and_again(monkeypatch):
+    ids = np.tile(np.arange(1, 65, dtype=np.uint32), 2_000)
+    rules, lengths, symbols = grammar.compress(ids, 100)
+    seen, plain = [], grammar.expand
+    monkeypatch.setattr(grammar, "expand", lambda symbols, *more: seen.append(len(symbols)) or plain(symbols, *more))
+    assert (grammar.expand_long(symbols, rules, lengths, 100) == ids).all()
+    assert seen == [len(rules)]
+    assert (grammar.expand_long(ids, rules[:0], lengths[:0], 100) == ids).all()
