@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from dispensary.functions.expressions import trimmed
 from dispensary.functions.lines import distinct_items
-from dispensary.sources.tables import first_delivery
+from dispensary.sources.tables import first_delivery, spread_by
+
+SHARES = 16  # that the invoices and sale lines of one customer are dealt into
 
 
 class MergedCustomers(NamedTuple):
@@ -45,6 +47,13 @@ def merge_duplicate_customers(customers: DataFrame, invoices: DataFrame, items:
         return rows.join(folded, "customer_id", "left") \
             .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*rows.columns)
 
+    def relinked_table(rows: DataFrame, key: str) -> DataFrame:
+        # The rows of one customer are dealt into shares, and these over all tasks.
+        dealt = spread_by(rows.withColumn("share", F.pmod(F.hash(key), F.lit(SHARES))), "customer_id", "share")
+        shares = folded.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+        return dealt.join(shares, ["customer_id", "share"], "left") \
+            .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*rows.columns)
+
     def references(rows: DataFrame, count: str) -> DataFrame:
         per_id = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias(count))
         return relinked(per_id).groupBy("customer_id").agg(F.sum(count).alias(count))
@@ -55,5 +64,6 @@ def merge_duplicate_customers(customers: DataFrame, invoices: DataFrame, items:
         .join(references(invoices, "invoices"), "customer_id", "left") \
         .join(references(distinct_items(items, ["customer_id"]), "sale_lines"), "customer_id", "left") \
         .fillna(0, ["invoices", "sale_lines"])
-    return MergedCustomers(outcome, kept.select(*customers.columns), relinked(invoices),
-                           relinked(first_delivery(items, "sale_id")))
+    return MergedCustomers(outcome, kept.select(*customers.columns),
+                           relinked_table(invoices, "invoice_id"),
+                           relinked_table(first_delivery(items, "sale_id"), "sale_id"))
