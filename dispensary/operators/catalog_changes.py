@@ -57,11 +57,12 @@ def parse_changes(changes: DataFrame) -> DataFrame:
     ``bad_action`` and ``bad_value`` are decided here; the remaining reasons
     depend on the catalogue at the moment of the change.
     """
-    c = first_delivery(changes, "change_id")
-    action = F.lower(_trim(F.col("action")))
-    t = {name: _trim(F.col(name)) for name in
-         ("medicine_name", "category", "price", "stock", "supplier_id", "expiry_date",
-          "purchase_price", "barcode", "minimum_stock_level", "batch_number")}
+    texts = ("medicine_name", "category", "price", "stock", "supplier_id", "expiry_date",
+             "purchase_price", "barcode", "minimum_stock_level", "batch_number")
+    c = first_delivery(changes, "change_id").withColumns(
+        {"action": F.lower(_trim(F.col("action")))} | {name: _trim(F.col(name)) for name in texts})
+    action = F.col("action")
+    t = {name: F.col(name) for name in texts}
 
     def carried_bad(text: Column, parsed: Column) -> Column:
         return text.isNotNull() & parsed.isNull()
@@ -103,8 +104,8 @@ def parse_changes(changes: DataFrame) -> DataFrame:
 
 def decide_changes(parsed: DataFrame, medicines: DataFrame, referenced_ids: DataFrame) -> DataFrame:
     """Outcome of every distinct change: applied, or rejected with the first reason."""
-    placed = running_total(parsed, [], [F.col("changed_at"), F.col("change_id")], F.lit(1), "place").select(
-        "change_id", "place", "action", "medicine_id", "store_id", "barcode", "bad_action", "bad_value")
+    needed = parsed.select("change_id", "changed_at", "action", "medicine_id", "store_id", "barcode", "bad_action", "bad_value")
+    placed = running_total(needed, [], [F.col("changed_at"), F.col("change_id")], F.lit(1), "place").drop("changed_at")
     products = medicines.select("medicine_id", F.col("store_id").alias("_store"), F.col("barcode").alias("_held"))
     named = placed.join(products.drop("_held").withColumn("_found", F.lit(True)), "medicine_id", "left") \
         .withColumn("known", F.coalesce("_found", F.lit(False)) & F.col("_store").eqNullSafe(F.col("store_id")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.ids import assign_ids, max_id
 from dispensary.operators.expiry import expiry_buckets
 from dispensary.schemas import DEFAULT_CURRENCY, DEFAULT_TAX_RATE
+from dispensary.sources.snapshot import checkpoint_cut
 from dispensary.sources.tables import first_delivery
 
 
@@ -21,19 +22,20 @@ def guarded_delete(table: DataFrame, key: str, requested: DataFrame,
     """Delete requested keys unless another table still names them.
 
     Returns (outcome per distinct requested key: 'absent', 'refused' or
-    'deleted'; the table without the deleted rows).
+    'deleted'; the table without the deleted rows). The outcome is
+    materialised, so that both results look for references only once.
     """
     ids = requested.select(F.col(requested.columns[0]).cast("long").alias(key)).distinct()
-    present = ids.join(table.select(key), key, "left_semi")
+    present = checkpoint_cut(ids.join(table.select(key), key, "left_semi"))
     named = None
     for b in blockers:
         refs = b.select(key).where(F.col(key).isNotNull())
         named = refs if named is None else named.unionByName(refs)
     blocked = present.join(named, key, "left_semi").withColumn("_blocked", F.lit(True))
-    outcome = ids.join(present.withColumn("_present", F.lit(True)), key, "left") \
-        .join(blocked, key, "left").select(
-            key, F.when(F.col("_present").isNull(), F.lit("absent"))
-            .when(F.col("_blocked"), F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome"))
+    outcome = checkpoint_cut(ids.join(present.withColumn("_present", F.lit(True)), key, "left")
+                             .join(blocked, key, "left").select(
+        key, F.when(F.col("_present").isNull(), F.lit("absent"))
+        .when(F.col("_blocked"), F.lit("refused")).otherwise(F.lit("deleted")).alias("outcome")))
     gone = outcome.where(F.col("outcome") == "deleted").select(key)
     return outcome, table.join(gone, key, "left_anti")
 
@@ -53,8 +55,8 @@ def delete_customers(customers: DataFrame, invoices: DataFrame, items: DataFrame
 def discard_expired_stock(medicines: DataFrame, items: DataFrame, purchases: DataFrame,
                           as_of) -> tuple[DataFrame, DataFrame]:
     """Delete expired in-stock products unless a sale line or purchase names them."""
-    expired = expiry_buckets(medicines, as_of).where(F.col("bucket") == "expired") \
-        .select("medicine_id", "store_id")
+    expired = checkpoint_cut(expiry_buckets(medicines, as_of).where(F.col("bucket") == "expired")
+                             .select("medicine_id", "store_id"))
     outcome, remaining = guarded_delete(medicines, "medicine_id", expired.select("medicine_id"),
                                         [items, purchases])
     return outcome.join(expired, "medicine_id").select("medicine_id", "store_id", "outcome"), remaining
