@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,7 +115,12 @@ def forecast_restock_demand(items: DataFrame, medicines: DataFrame, purchases: D
     today = as_of_date(as_of)
     lines = distinct_items(items, ["medicine_id", "quantity", "sale_date"], F.col("sale_date") < today)
     # A product rarely sells twice on a day, so the days of all products are nearly as many as the lines.
-    daily = spread_by(lines, "medicine_id", "sale_date").groupBy("medicine_id", "sale_date").agg(F.sum("quantity").alias("y")) \
+    # Sorting them takes a fraction of the memory of a hash table with an entry for each.
+    day = Window.partitionBy("medicine_id", "sale_date").orderBy("sale_date")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    daily = spread_by(lines, "medicine_id", "sale_date") \
+        .select("medicine_id", "sale_date", F.sum("quantity").over(whole_day).alias("y"), F.row_number().over(day).alias("nth")) \
+        .where("nth = 1") \
         .withColumn("age", F.datediff(today, F.col("sale_date")).cast("double"))
     keep = 0.5 ** (1.0 / half_life_days)
     sums = daily.groupBy("medicine_id").agg(
