invoice_receipts: move each sale line three times instead of four

Symptom: invoice_receipts shuffles six times as much as it reads, and its disk use would grow with that.
Evidence: Over 0.11 GB of tables it wrote 629 MB of shuffle data. Sale lines were dealt by sale id only to drop copies, then by invoice, by product and by invoice again, the last time as nested lists with a total that follows from quantity and price. Invoices were matched with customers twice.
Fix: Copies are dropped where the lines of their invoice are, as copies name the same invoice. Lines are moved flat before they are grouped, and totals are worked out afterwards. Customers are looked up for the headers only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 827 -> 790 s, shuffle 5.77 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.96 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 340 -> 306 MB; at 6 GB of input CPU 3568 -> 3278 s, shuffle 38.89 -> 26.30 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 5.77 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 520 -> 306 MB.

@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_items(items: DataFrame, cols: Sequence[str], where=None) -> DataFrame:
+def distinct_items(items: DataFrame, cols: Sequence[str], where=None, by: Sequence[str] = ()) -> DataFrame:
     """Sale lines, each ``sale_id`` once, restricted to ``cols`` and ``where``.
 
     Copies of a line are identical, so filtering and pruning before the
     de-duplication gives the same rows while letting the filter reach the
-    Parquet scan and keeping the de-duplication shuffle narrow.
+    Parquet scan and keeping the de-duplication shuffle narrow. ``by`` names the
+    columns that the next step joins or groups by (see ``first_delivery``).
     """
     from dispensary.sources.tables import first_delivery
 
     df = items
     if where is not None:
         df = df.where(where)
-    return first_delivery(df.select(*dict.fromkeys(["sale_id", *cols])), "sale_id")
+    return first_delivery(df.select(*dict.fromkeys(["sale_id", *cols])), "sale_id", by)

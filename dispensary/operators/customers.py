@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dispensary.functions.expressions import label_or
 from dispensary.functions.lines import distinct_items
 from dispensary.functions.ranking import top_k_per_group
+from dispensary.sources.tables import spread_by
 
 
 def customer_directory(customers: DataFrame) -> DataFrame:
@@ -56,12 +57,16 @@ def invoice_headers(invoices: DataFrame, customers: DataFrame) -> DataFrame:
 def invoice_lines(headers: DataFrame, items: DataFrame, medicines: DataFrame) -> DataFrame:
     """Lines of the given invoices at the captured price, with no list-price fallback."""
     lines = distinct_items(items, ["invoice_id", "medicine_id", "quantity", "price_per_unit"],
-                           F.col("invoice_id").isNotNull())
+                           F.col("invoice_id").isNotNull(), by=["invoice_id"])
     lines = lines.join(headers.select("invoice_id"), "invoice_id", "left_semi")
     joined = lines.join(medicines.select("medicine_id", "medicine_name"), "medicine_id")
     return joined.select(
         "invoice_id", "sale_id", "medicine_name", "quantity", "price_per_unit",
-        (F.col("quantity") * F.col("price_per_unit")).cast("decimal(21,2)").alias("total"))
+        line_total(F.col("quantity"), F.col("price_per_unit")).alias("total"))
+
+
+def line_total(quantity: Column, price_per_unit: Column) -> Column:
+    return (quantity * price_per_unit).cast("decimal(21,2)")
 
 
 RECEIPT_ITEM = T.StructType([
@@ -70,12 +75,17 @@ RECEIPT_ITEM = T.StructType([
 
 
 def invoice_receipts(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """One nested receipt per invoice; the subtotal is rebuilt from total and a positive discount."""
-    grouped = lines.groupBy("invoice_id").agg(F.array_sort(F.collect_list(F.struct(
-        "sale_id", "medicine_name", "quantity", "price_per_unit", "total"))).alias("sorted"))
+    """One nested receipt per invoice; the subtotal is rebuilt from total and a positive discount.
+
+    The lines' totals follow from quantity and price, so they are worked out once the lines are in place.
+    """
+    dealt = spread_by(lines.select("invoice_id", "sale_id", "medicine_name", "quantity", "price_per_unit"), "invoice_id")
+    grouped = dealt.groupBy("invoice_id").agg(F.array_sort(F.collect_list(F.struct(
+        "sale_id", "medicine_name", "quantity", "price_per_unit"))).alias("sorted"))
     items = F.coalesce(F.transform("sorted", lambda r: F.struct(
         r["medicine_name"].alias("medicine_name"), r["quantity"].alias("quantity"),
-        r["price_per_unit"].alias("price_per_unit"), r["total"].alias("total"))),
+        r["price_per_unit"].alias("price_per_unit"),
+        line_total(r["quantity"], r["price_per_unit"]).alias("total"))),
         F.array().cast(T.ArrayType(RECEIPT_ITEM)))
     joined = headers.join(grouped, "invoice_id", "left")
     subtotal = F.when(F.col("discount") > 0, F.col("total_amount") + F.col("discount"))

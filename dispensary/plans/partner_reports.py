@@ -83,8 +83,9 @@ def invoice_receipts(spark: SparkSession, location: str) -> DataFrame:
     """One nested printable receipt per named-customer invoice."""
     t = load_tables(spark, location)
     headers = customers.invoice_headers(t.invoices, t.customers)
-    lines = customers.invoice_lines(headers, t.invoice_items, t.medicines)
-    return customers.invoice_receipts(headers, lines)
+    # Lines of a buyer who is not registered find no header in the end, so customers are looked up for the headers only.
+    sold = t.invoices.where("customer_id IS NOT NULL")
+    return customers.invoice_receipts(headers, customers.invoice_lines(sold, t.invoice_items, t.medicines))
 
 
 def refill_reminders(spark: SparkSession, location: str, as_of=DEFAULT_AS_OF, days: int = 7) -> DataFrame:

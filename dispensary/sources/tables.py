@@ -8,6 +8,8 @@ columns or types differ fails instead of being coerced.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,9 +81,12 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def first_delivery(df: DataFrame, key: str) -> DataFrame:
+def first_delivery(df: DataFrame, key: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per key of a feed whose repeated deliveries are identical copies.
 
+    Copies are equal in every column, so they also meet when the rows are dealt by the columns ``by``
+    that the next step joins or groups by, which then needs no shuffle of its own.
+
     Tables read from a published snapshot carry a mark on the key column and
     are returned as they are, which saves the shuffle a de-duplication costs.
     """
@@ -89,8 +94,8 @@ def first_delivery(df: DataFrame, key: str) -> DataFrame:
         return df
     # The rows of a task are sorted, which holds each of them once and can spill. Grouping by a key that
     # hardly repeats would build two hash tables with an entry for every row, several times as large.
-    nth = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    return spread_by(df, key).withColumn("_nth", nth).where("_nth = 1").drop("_nth")
+    nth = F.row_number().over(Window.partitionBy(*dict.fromkeys([*by, key])).orderBy(key))
+    return spread_by(df, *(by or [key])).withColumn("_nth", nth).where("_nth = 1").drop("_nth")
 
 
 class Tables:
