merge_duplicate_customers: relink sale lines with one shuffle

Symptom: merge_duplicate_customers shuffles five times as much as it reads.
Evidence: Over 0.10 GB of tables it wrote 503 MB of shuffle data. Whole sale lines were dealt out twice, by sale id to drop copies and by customer to relink them, and their ids a third time to count each customer's lines.
Fix: Copies of a line name the same customer, so they are dropped where that customer's lines are relinked. References are counted in the tables just written, which hold each line once. For that, a table to publish can be given as a function of those written before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 922 -> 752 s, shuffle 5.26 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.32 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 3766 -> 3083 s, shuffle 33.31 -> 18.33 GB, spill 0.00 -> 0.00 GB, read 8.40 -> 7.73 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 951 -> 812 s, shuffle 5.16 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -15,22 +15,34 @@ SHARES = 16  # that the invoices and sale lines of one customer are dealt into
 
 
 class MergedCustomers(NamedTuple):
-    """The outcome per kept customer, and the three tables after the merge."""
+    """The kept customers with how many records each had, and the three tables after the merge."""
 
-    outcome: DataFrame
+    kept: DataFrame
     customers: DataFrame
     invoices: DataFrame
     invoice_items: DataFrame
 
+    def outcome(self, invoices: DataFrame, items: DataFrame) -> DataFrame:
+        """The outcome per kept customer, with its references counted in the merged ``invoices`` and ``items``.
+
+        Once these tables are written, counting needs one column of them and relinks nothing again.
+        """
+        def references(rows: DataFrame, count: str) -> DataFrame:
+            return rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias(count))
+
+        return self.kept.join(references(invoices, "invoices"), "customer_id", "left") \
+            .join(references(distinct_items(items, ["customer_id"]), "sale_lines"), "customer_id", "left") \
+            .fillna(0, ["invoices", "sale_lines"])
+
 
 def merge_duplicate_customers(customers: DataFrame, invoices: DataFrame, items: DataFrame) -> MergedCustomers:
     """Fold the records of one buyer into that with the lowest id, and point invoices and sale lines to it.
 
     A buyer is known by store and name, ignoring case and blanks at the ends;
     records without either stay alone. The buyer's phone is the latest
-    registered one that is not empty. References are counted per customer
-    before they meet the folded ids, so a buyer with a third of all invoices
-    is no hot key.
+    registered one that is not empty. The rows of one customer are dealt into
+    shares before they meet the folded ids, so a buyer with a third of all
+    invoices is no hot key.
     """
     name = F.lower(trimmed(F.col("customer_name")))
     known = F.col("store_id").isNotNull() & (F.coalesce(name, F.lit("")) != "")
@@ -43,27 +55,20 @@ def merge_duplicate_customers(customers: DataFrame, invoices: DataFrame, items:
     folded = keyed.join(buyers.where(F.col("merged") > 1).select("store_id", "buyer", "kept_id"), ["store_id", "buyer"]) \
         .where(F.col("customer_id") != F.col("kept_id")).select("customer_id", "kept_id")
 
-    def relinked(rows: DataFrame) -> DataFrame:
-        return rows.join(folded, "customer_id", "left") \
-            .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*rows.columns)
+    def in_shares(rows: DataFrame, key: str) -> DataFrame:
+        return rows.withColumn("share", F.pmod(F.hash(key), F.lit(SHARES)))
 
-    def relinked_table(rows: DataFrame, key: str) -> DataFrame:
-        # The rows of one customer are dealt into shares, and these over all tasks.
-        dealt = spread_by(rows.withColumn("share", F.pmod(F.hash(key), F.lit(SHARES))), "customer_id", "share")
+    def relinked_table(dealt: DataFrame) -> DataFrame:
         shares = folded.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
         return dealt.join(shares, ["customer_id", "share"], "left") \
-            .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*rows.columns)
-
-    def references(rows: DataFrame, count: str) -> DataFrame:
-        per_id = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias(count))
-        return relinked(per_id).groupBy("customer_id").agg(F.sum(count).alias(count))
+            .withColumn("customer_id", F.coalesce("kept_id", "customer_id")).select(*dealt.drop("share").columns)
 
+    # Copies of a sale line name the same customer, so they are dropped where that customer's rows are relinked.
+    lines = in_shares(items, "sale_id")
+    once = first_delivery(lines, "sale_id", by=["customer_id", "share"])
+    once = spread_by(once, "customer_id", "share") if once is lines else once
     kept = customers.join(buyers.select(F.col("kept_id").alias("customer_id"), "latest_phone", "merged"), "customer_id") \
         .withColumn("phone", F.coalesce("latest_phone", "phone"))
-    outcome = kept.select("customer_id", "phone", "merged") \
-        .join(references(invoices, "invoices"), "customer_id", "left") \
-        .join(references(distinct_items(items, ["customer_id"]), "sale_lines"), "customer_id", "left") \
-        .fillna(0, ["invoices", "sale_lines"])
-    return MergedCustomers(outcome, kept.select(*customers.columns),
-                           relinked_table(invoices, "invoice_id"),
-                           relinked_table(first_delivery(items, "sale_id"), "sale_id"))
+    return MergedCustomers(kept.select("customer_id", "phone", "merged"), kept.select(*customers.columns),
+                           relinked_table(spread_by(in_shares(invoices, "invoice_id"), "customer_id", "share")),
+                           relinked_table(once))

@@ -135,6 +135,7 @@ def merge_duplicate_customers(spark: SparkSession, location: str, out: str | Non
     merged = duplicate_customers.merge_duplicate_customers(t.customers, t.invoices, t.invoice_items)
     store = _store(spark, out, "merge_duplicate_customers", location)
     version = store.publish(rewritten={"customers": merged.customers, "invoices": merged.invoices,
-                                       "invoice_items": merged.invoice_items, "customer_merges": merged.outcome},
+                                       "invoice_items": merged.invoice_items,
+                                       "customer_merges": lambda read: merged.outcome(read("invoices"), read("invoice_items"))},
                             once=["invoice_items"])
     return store.read("customer_merges", version)

@@ -22,7 +22,7 @@ same snapshot. One writer per root is assumed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from dispensary.schemas import ALL_SCHEMAS, TABLE_KEYS
-from dispensary.sources.tables import table_path
+from dispensary.sources.tables import mark_unique, table_path
 
 MANIFEST_DIR = "_manifests"
 MANIFEST = ("version long, table_name string, paths array<string>, once boolean, changes array<string>, "
@@ -160,13 +160,14 @@ class VersionedTables:
             raise KeyError(f"{name} is not published under {self.root}")
         return read_source(self.spark, name, source)
 
-    def publish(self, rewritten: dict[str, DataFrame] | None = None,
+    def publish(self, rewritten: dict[str, DataFrame | Callable[[Callable[[str], DataFrame]], DataFrame]] | None = None,
                 appended: dict[str, DataFrame] | None = None,
                 base: dict[str, Source] | None = None, version: int | None = None,
                 once: Iterable[str] = (), changed: dict[str, DataFrame] | None = None) -> int:
         """Write a new version and publish it; returns the version number.
 
-        ``rewritten`` tables replace their previous files, ``appended`` ones
+        ``rewritten`` tables replace their previous files; one given as a function is worked out from
+        those written before it, which the function reads by name. ``appended`` ones
         add files to them, and ``changed`` ones give new rows, or new contents of rows with the
         same key (rows whose column ``_gone`` is true are deleted); other tables of ``base``
         (default: the latest version) carry over unchanged. ``once`` names rewritten tables that hold
@@ -181,8 +182,14 @@ class VersionedTables:
             known = before[name].paths if name in before else []
             current[name] = source._replace(added=[p for p in source.paths if p not in known])
         data = f"{self.root}/data/v={version:08d}"
+
+        def written(name: str) -> DataFrame:
+            rows = read_source(self.spark, name, current[name])
+            return mark_unique(rows, TABLE_KEYS[name]) if name in once else rows
+
         for name, df in (rewritten or {}).items():
             path = f"{data}/{name}"
+            df = df(written) if callable(df) else df
             df.write.mode("overwrite").parquet(path)
             current[name] = Source([path], name in once or (name in current and current[name].once),
                                    added=[] if name in current else [path])

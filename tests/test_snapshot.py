@@ -25,6 +25,13 @@ def test_versions_carry_over_and_append(spark, scratch):
     assert store.latest_version() == 2
 
 
+def test_a_table_is_worked_out_from_those_written_with_it(spark, scratch):
+    store = VersionedTables(spark, scratch)
+    store.publish(rewritten={"t": spark.range(3), "sizes": lambda read: read("t").groupBy().count()})
+    store.publish(rewritten={"t": spark.range(5), "sizes": lambda read: read("t").groupBy().count()})
+    assert [store.read("sizes", version).first()[0] for version in (1, 2)] == [3, 5]
+
+
 def test_changed_rows_replace_and_delete_and_folders_are_merged(spark, scratch):
     store, schema = VersionedTables(spark, scratch), TABLE_SCHEMAS["customers"]
     expected = {i: "old" for i in range(5)}
